@@ -27,3 +27,8 @@ def map_concurrently(
         return [future.result() for future in running]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run unrelated actions at the same time and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -29,18 +29,19 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def finite(name: str) -> str:
-    """The column as a double, with null in place of NaN and both infinities."""
+def finite(name: str, otherwise: str = "NULL") -> str:
+    """The column as a double, with ``otherwise`` in place of null, NaN and both infinities."""
     value = f"double({quoted(name)})"
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return f"IF(abs({value}) < double('inf'), {value}, {otherwise})"
 
 
-def leading_bits(name: str, bits: int) -> str:
-    """The nearest double with ``bits`` significant bits: a histogram bucket that keeps order.
+def magnitude_bucket(name: str, bits: int) -> str:
+    """A histogram bucket that keeps order: values share one if their leading ``bits`` agree.
 
-    Buckets widen with magnitude, so no range has to be known beforehand. This is Veltkamp's
-    splitting, which is much cheaper than a logarithm; the clamp keeps its product finite.
+    Buckets widen with magnitude, so no range has to be known beforehand. The rounding is Veltkamp's
+    splitting, which is much cheaper than a logarithm; the clamp keeps its product finite. Dividing
+    by pi refills the low bits, on which Spark's fast aggregation map relies.
     """
     value = f"greatest(least(double({quoted(name)}), 1e290D), -1e290D)"
     stretched = f"({value} * {2 ** (53 - bits) + 1}D)"
-    return f"({stretched} - ({stretched} - {value}))"
+    return f"(({stretched} - ({stretched} - {value})) / pi())"

@@ -87,12 +87,12 @@ LOGISTIC = Family(
     name="logistic",
     learner=LogisticRegression,
     grid=grid(penalty=("l1", "l2"), c=(10.0, 1.0, 0.1)),
-    fixed={"standardization": False, "maxIter": 500, "tol": 1e-6},
+    fixed={"standardization": False, "maxIter": 500, "tol": 1e-4},
     translate=_penalty,
 )
 
 # For weights that are reported or stored untuned: iterate until nothing improves any more.
-CONVERGED_LOGISTIC = LOGISTIC.with_fixed(tol=1e-12)
+CONVERGED_LOGISTIC = LOGISTIC.with_fixed(tol=1e-9)
 BASELINE = replace(CONVERGED_LOGISTIC, grid=grid(penalty=["l2"], c=[1.0]))
 
 BOOSTED_BY_DEPTH = Family(

@@ -1,13 +1,15 @@
 """A logistic model kept as a table of weights, which scores rows with plain column arithmetic."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql_text import double_literal
+from riskloom.models.fitting import DeployableModel
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.preparation import filled, rescaled
+from riskloom.sources.small_tables import small_table
 
 INTERCEPT = "intercept"
 MAX_TERMS = 1_000
@@ -42,6 +44,23 @@ class Scorecard:
             terms=tuple(sorted(Term(*row) for row in rows if row.feature != INTERCEPT)),
         )
 
+    @classmethod
+    def from_model(cls, model: DeployableModel) -> "Scorecard":
+        """Restate a trained logistic model, with its preparation, as a scorecard."""
+        weights = model.classifier.coefficients.toArray().tolist()
+        terms = [
+            Term(feature.name, feature.median, feature.minimum, feature.maximum, weight)
+            for feature, weight in zip(model.preparation.features, weights, strict=True)
+            if feature.value_count
+        ]
+        return cls(model.classifier.intercept, tuple(sorted(terms)))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that ``from_table`` reads."""
+        terms = [*self.terms, Term(INTERCEPT, 1.0, 0.0, 1.0, self.intercept)]
+        schema = "feature string, fill_value double, low double, high double, weight double"
+        return small_table(spark, map(astuple, terms), schema)
+
     @property
     def features(self) -> list[str]:
         """The names of the inputs."""

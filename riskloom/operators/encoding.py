@@ -4,6 +4,7 @@ Values are compared exactly, so case, spaces and Unicode form all matter.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -60,19 +61,17 @@ class Vocabulary:
         max_indicators: int = MAX_INDICATORS,
     ) -> "Vocabulary":
         """Find every value of the columns in one pass. None is dropped for being rare."""
-        found = distinct_categories(frame, columns).limit(max_indicators + 1).collect()
+        found = category_counts(frame, columns).take(max_indicators + 1)
         if len(found) > max_indicators:
             raise TooManyCategoriesError(
                 f"{', '.join(columns)} hold over {max_indicators} values; "
                 "drop identifiers and free text, or code them with factorize()."
             )
-        pairs = []
-        for column in columns:
-            values = sorted(row.category for row in found if row.column_name == column)
-            pairs += [(column, value) for value in values]
-            if indicate_missing:
-                pairs.append((column, None))
-        return cls(tuple(columns), tuple(_name_indicators(pairs, taken=frame.columns)))
+        missing = [(column, None) for column in columns if indicate_missing]
+        by_frequency = [row[:2] for row in sorted(found, key=lambda row: (-row.row_count, row[:2]))]
+        names = _indicator_names([*missing, *by_frequency], taken=frame.columns)
+        pairs = sorted([*sorted(by_frequency), *missing], key=lambda pair: columns.index(pair[0]))
+        return cls(tuple(columns), tuple(Indicator(*pair, names[pair]) for pair in pairs))
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace the text columns by their indicators. An unknown value gives only zeros."""
@@ -100,9 +99,10 @@ class Vocabulary:
         return cls(tuple(column for column, _, _ in rows), tuple(indicators))
 
 
-def distinct_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """List the non-null values of text columns as ``(column_name, category)``."""
-    return category_cells(frame, columns).where("category IS NOT NULL").distinct()
+def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the non-null values of text columns as ``(column_name, category, row_count)``."""
+    present = category_cells(frame, columns).where("category IS NOT NULL")
+    return present.groupBy("column_name", "category").agg(F.expr("count(1) AS row_count"))
 
 
 def appearance_codes(frame: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -168,19 +168,22 @@ def _join_codes(frame: DataFrame, columns: Sequence[str], codes: DataFrame) -> D
     return frame
 
 
-def _name_indicators(
+def _indicator_names(
     pairs: Iterable[tuple[str, str | None]], taken: Iterable[str]
-) -> Iterable[Indicator]:
-    """Name indicators ``column_value``, numbering those that Spark would take for the same name."""
-    used = {_case_blind(name) for name in taken}
+) -> dict[tuple[str, str | None], str]:
+    """Name each ``(column, value)`` ``column_value``.
+
+    Spark ignores case in names. Of two that clash, the earlier pair keeps the plain name and the
+    other gets a checksum of its value, so a stray spelling never takes over an established column.
+    """
+    used, names = {_case_blind(name) for name in taken}, {}
     for column, value in pairs:
-        wanted = _UNSAFE_IN_NAMES.sub("_", f"{column}_{MISSING_SUFFIX if value is None else value}")
-        name, attempt = wanted, 1
+        name = _UNSAFE_IN_NAMES.sub("_", f"{column}_{MISSING_SUFFIX if value is None else value}")
         while _case_blind(name) in used:
-            attempt += 1
-            name = f"{wanted}__{attempt}"
+            name += f"_{zlib.crc32((value or '').encode()) & 0xFFFF:04x}"
         used.add(_case_blind(name))
-        yield Indicator(column, value, name)
+        names[column, value] = name
+    return names
 
 
 def _case_blind(name: str) -> str:

@@ -1,7 +1,4 @@
-"""Joins that attach per-key results to a table."""
-
-from collections.abc import Iterable
-from functools import reduce
+"""Choose a join strategy from a measured size rather than from an estimate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +8,6 @@ from riskloom.workspace import checkpoint
 MAX_BROADCAST_ROWS = 200_000
 
 
-def attach_blocks(root: DataFrame, key: str, blocks: Iterable[DataFrame]) -> DataFrame:
-    """Left-join blocks that hold one row per ``key``; rows without a match get nulls.
-
-    A block that was just grouped by ``key`` is already partitioned for the join, so only ``root``
-    is shuffled for it, and only once.
-    """
-    return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, root)
-
-
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup table and mark it for broadcast if it turns out to be short."""
     stored = checkpoint(lookup)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import leading_bits, quoted
+from riskloom.functions.sql_text import magnitude_bucket, quoted
 from riskloom.operators.ranking import ROWS_PER_RANGE, running_total
 from riskloom.sources.small_tables import small_table
 
@@ -55,7 +55,7 @@ def approximate_roc_auc(
     Only pairs in the same bucket can be misjudged, each by a half, so the histogram also proves its
     own error bound. Scores so crowded that it exceeds the tolerance are ranked exactly.
     """
-    buckets = scored.groupBy(F.expr(f"{leading_bits(score, _SCORE_BITS)} AS level")).agg(
+    buckets = scored.groupBy(F.expr(f"{magnitude_bucket(score, _SCORE_BITS)} AS level")).agg(
         *_class_counts(label), F.expr(f"min({quoted(score)}) < max({quoted(score)}) AS mixed")
     )
     *estimate, worst_error = (

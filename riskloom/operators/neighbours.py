@@ -134,10 +134,10 @@ class _Search:
         return self._search_cells(rows, [*self.keys, "_reach"])
 
     def merge(self, home: DataFrame, away: DataFrame) -> DataFrame:
-        """Keep each row's nearest finds from all the cells it searched."""
-        extra = self._best(away).groupBy(*self.keys).agg(F.expr("collect_list(other) AS _extra"))
+        """Keep each row's nearest finds; every cell that it searched has sent at most a few."""
+        extra = away.groupBy(*self.keys).agg(F.expr("flatten(collect_list(_found)) AS _extra"))
         both = "sort_array(concat(_found, coalesce(_extra, array())))"
-        joined = home.join(extra, self.keys, "left")
+        joined = home.join(extra.hint("merge"), self.keys, "left")
         return joined.withColumn("_found", F.expr(f"slice({both}, 1, {self.wanted})"))
 
     def reach_for(self, home: DataFrame, recall: float) -> float:
@@ -146,7 +146,12 @@ class _Search:
         finds = self.away(trial, home, 1.0).unionByName(
             trial.selectExpr(*map(quoted, self.keys), "0D AS _reach", "_found")
         )
-        neighbours = self._best(finds).where("_rank > 1")
+        rank = f"row_number() OVER (PARTITION BY {self.key_list} ORDER BY distance, _reach) AS _rank"
+        neighbours = (
+            finds.selectExpr(*map(quoted, self.keys), "_reach", "explode(_found.distance) AS distance")
+            .selectExpr("_reach", rank)
+            .where(f"_rank BETWEEN 2 AND {self.wanted}")
+        )
         reach = neighbours.selectExpr(f"coalesce(percentile(_reach, {recall}), 1D)").first()[0]
         logger.info("A recall of %.2f takes %.2f of each search radius", recall, reach)
         return reach
@@ -270,13 +275,6 @@ class _Search:
         spread = rows.repartition(max(math.ceil(self.cell_goal), 1), "_cell", "_task")
         return spread.groupBy("_cell", "_task").applyInArrow(search, schema)
 
-    def _best(self, finds: DataFrame) -> DataFrame:
-        """One row per searching row and ``other`` row among its nearest finds, with its ``_rank``."""
-        order = ", ".join(f"other.{quoted(name)}" for name in ["distance", *self.keys])
-        rank = f"row_number() OVER (PARTITION BY {self.key_list} ORDER BY {order}) AS _rank"
-        others = finds.selectExpr(*map(quoted, self.keys), "_reach", "explode(_found) AS other")
-        return others.selectExpr("*", rank).where(f"_rank <= {self.wanted}")
-
     def _sampled(self, fraction: float) -> str:
         """A condition that picks about that fraction of the rows, the same ones every time."""
         ticket = f"shiftrightunsigned(xxhash64('cells', {self.key_list}), 11)"

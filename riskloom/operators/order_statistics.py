@@ -1,23 +1,27 @@
 """Exact values at given ranks, found without sorting or shuffling the rows.
 
 One pass builds a coarse histogram per group and finds the bucket that holds each wanted rank. Every
-further pass splits only those buckets, ``_SPLIT`` ways, until the value is known. A billion values
-typically take three scans, and only bucket counts cross the network. Repeated values cost nothing:
-a bucket whose least and greatest value agree is settled, however many rows it holds.
+further pass splits only those buckets, thousands of ways, until so few values are left in them that
+they can be fetched. A billion values typically take three scans, and only bucket counts are
+shuffled. Repeated values cost nothing: a bucket whose least and greatest value agree is settled,
+however many rows it holds.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import leading_bits
+from riskloom.functions.sql_text import magnitude_bucket
 from riskloom.sources.small_tables import small_table
 
 Number = int | float
 
-_COARSE_BITS = 6
+MAX_FETCHED_VALUES = 250_000
+
+_COARSE_BITS = 7
 _SPLIT = 4096
 
 
@@ -31,19 +35,23 @@ class RankedValues:
     at_rank: list[Number | None]
 
 
-def values_at_ranks(values: DataFrame, ranks: Sequence[str]) -> dict[int, RankedValues]:
+def values_at_ranks(
+    values: DataFrame, ranks: Sequence[str], max_fetched: int = MAX_FETCHED_VALUES
+) -> dict[int, RankedValues]:
     """Find the values at the given ranks in each group.
 
     Args:
         values: Columns ``group`` (int) and ``value`` (bigint, or finite double), without nulls.
             Groups are few, such as columns or classes, but may be of any size.
         ranks: Zero-based ascending ranks, as SQL expressions of the group's size ``n``.
+        max_fetched: The most values that the last pass may fetch, over all groups.
     """
-    coarse = _histogram(values, ["group"], leading_bits("value", _COARSE_BITS)).selectExpr(
+    whole = "PARTITION BY group ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    coarse = _histogram(values, ["group"], magnitude_bucket("value", _COARSE_BITS)).selectExpr(
         "*",
-        "sum(size) OVER (PARTITION BY group) AS n",
-        "min(low) OVER (PARTITION BY group) AS minimum",
-        "max(high) OVER (PARTITION BY group) AS maximum",
+        f"sum(size) OVER ({whole}) AS n",
+        f"min(low) OVER ({whole}) AS minimum",
+        f"max(high) OVER ({whole}) AS maximum",
     )
     wanted = ", ".join(f"bigint({rank})" for rank in ranks)
     buckets = _holding_rank(coarse.selectExpr("*", f"posexplode(array({wanted})) AS (slot, rank)"))
@@ -60,20 +68,36 @@ def values_at_ranks(values: DataFrame, ranks: Sequence[str]) -> dict[int, Ranked
                 found[row.group].at_rank[row.slot] = row.high
             else:
                 unsettled.append(row)
-        buckets = _split_buckets(values, unsettled) if unsettled else []
+        if sum(row.size for row in unsettled) <= max_fetched:
+            for row, value in zip(unsettled, _fetch(values, unsettled), strict=True):
+                found[row.group].at_rank[row.slot] = value
+            break
+        finer = f"int((value - start) / (stop - start) * {_SPLIT})"
+        inside = _inside(values, unsettled)
+        buckets = _holding_rank(_histogram(inside, ["group", "slot", "rank"], finer))
     return found
 
 
-def _split_buckets(values: DataFrame, buckets: Sequence[Row]) -> list[Row]:
+def _inside(values: DataFrame, buckets: Sequence[Row]) -> DataFrame:
+    """The values in each bucket, with the bucket's search and its ends, ``start`` and ``stop``."""
     value_type = values.schema["value"].dataType.simpleString()
     searches = small_table(
         values.sparkSession,
         [(row.group, row.slot, row.rank, row.low, row.high) for row in buckets],
         f"group int, slot int, rank bigint, start {value_type}, stop {value_type}",
     )
-    inside = values.join(F.broadcast(searches), "group").where("value BETWEEN start AND stop")
-    bucket = f"int((value - start) / (stop - start) * {_SPLIT})"
-    return _holding_rank(_histogram(inside, ["group", "slot", "rank"], bucket))
+    return values.join(F.broadcast(searches), "group").where("value BETWEEN start AND stop")
+
+
+def _fetch(values: DataFrame, buckets: Sequence[Row]) -> list[Number]:
+    """The value at the wanted rank of each of these small buckets."""
+    if not buckets:
+        return []
+    fetched = _inside(values, buckets).select("group", "slot", "value").toArrow()
+    group, slot, value = (column.to_numpy() for column in fetched.columns)
+    return [
+        np.sort(value[(group == row.group) & (slot == row.slot)])[row.rank].item() for row in buckets
+    ]
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:

@@ -16,7 +16,7 @@ _SCHEMA = "feature string, value_count bigint, median_value double, min_value do
 
 def filled(name: str, fill_value: float) -> str:
     """SQL for a column as a double, with ``fill_value`` where it is null, NaN or infinite."""
-    return f"coalesce({finite(name)}, {double_literal(fill_value)})"
+    return finite(name, otherwise=double_literal(fill_value))
 
 
 def rescaled(value: str, low: float, high: float) -> str:

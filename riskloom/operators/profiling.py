@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from riskloom.functions.numeric import percent_label
 from riskloom.functions.sql_text import aliased, finite, quoted, text_literal
-from riskloom.operators.columns import category_cells, columns_of_type, nan_to_null
+from riskloom.operators.columns import columns_of_type, nan_to_null
+from riskloom.operators.encoding import category_counts
 from riskloom.operators.ranking import number_rows
 
 MEDIAN_RANK_ERROR = 0.0005
@@ -85,12 +86,7 @@ def mark_repeats(frame: DataFrame, column: str, order: str) -> DataFrame:
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the non-null values of text columns and rank them, most frequent first."""
-    counts = (
-        category_cells(frame, columns)
-        .where("category IS NOT NULL")
-        .groupBy("column_name", "category")
-        .agg(F.expr("count(1) AS row_count"))
-    )
+    counts = category_counts(frame, columns)
     ranked = number_rows(counts, "count_rank", [F.desc("row_count"), "category"], ["column_name"])
     return ranked.withColumn("count_rank", F.expr("int(count_rank)"))
 

@@ -99,8 +99,9 @@ def oversample(
         uniform_fraction("id", "neighbour", seed),
         uniform_fraction("id", "gap", seed),
     ).toDF("row_id", "position", "pick", "gap")
+    # Spark underrates rows that hold arrays, so it is kept from broadcasting the bases.
     synthetic = (
-        draws.join(number_rows(bases, "position", ["base_id"]), "position")
+        draws.join(number_rows(bases, "position", ["base_id"]).hint("merge"), "position")
         .selectExpr("*", "neighbours[int(pick * size(neighbours))] AS partner")
         .selectExpr(
             "true AS synthetic",

@@ -9,7 +9,8 @@ from riskloom.operators.columns import numeric_columns
 from riskloom.operators.preparation import Preparation
 from riskloom.plans.catalog import KEY, LABEL
 from riskloom.plans.feature_matrix import LABELLED_TABLE, build_feature_tables, read_feature_table
-from riskloom.sources.tables import write_table
+from riskloom.sources.csv_files import write_csv
+from riskloom.sources.tables import table_path
 from riskloom.workspace import scratch_path
 
 CLEANED_TABLE = "features_cleaned"
@@ -22,9 +23,10 @@ def clean(table: DataFrame) -> DataFrame:
 
 
 def refuse_gaps(table: DataFrame) -> DataFrame:
-    """Pass the table through, failing the job that consumes it at the first row with a null."""
+    """Pass the table through, failing the job that consumes it at the first row with a gap."""
     values = ", ".join(map(quoted, table.columns))
-    complete = f"size(array_compact(array({values}))) = {len(table.columns)}"
+    # The search gives null, rather than false, if it fails among values of which one is null.
+    complete = f"array_contains(array({values}), double('nan')) IS FALSE"
     complaint = f"concat('A value is still missing for application ', {KEY})"
     return table.where(f"assert_true({complete}, {complaint}) IS NULL")
 
@@ -32,7 +34,8 @@ def refuse_gaps(table: DataFrame) -> DataFrame:
 def write_cleaned_table(spark: SparkSession, feature_folder: str, output_folder: str) -> DataFrame:
     """Clean the written labelled feature table, export it as headed CSV and return it as stored."""
     cleaned = clean(read_feature_table(spark, feature_folder, LABELLED_TABLE))
-    return write_table(refuse_gaps(cleaned), output_folder, CLEANED_TABLE, "csv")
+    path = table_path(output_folder, CLEANED_TABLE, "csv")
+    return write_csv(refuse_gaps(cleaned), path, all_finite=True)
 
 
 def export_cleaned_table(spark: SparkSession, folder: str) -> DataFrame:

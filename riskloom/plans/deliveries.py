@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently
 from riskloom.plans.applications import with_payment_rate
 from riskloom.sources import csv_lines
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_table, write_table, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 ACCEPTED_TABLE = "applications_accepted"
@@ -55,9 +54,7 @@ def ingest_lines(lines: DataFrame, output_folder: str, cap: int | None = None) -
         ACCEPTED_TABLE: records.where("accepted").select("file_name", "line_id", *DELIVERY_LAYOUT),
         REJECTED_TABLE: records.where("NOT accepted").select(*csv_lines.LINE_COLUMNS),
     }
-    map_concurrently(
-        lines.sparkSession, lambda name: write_table(outputs[name], output_folder, name), outputs
-    )
+    write_tables(outputs, output_folder)
     return records.drop("line")
 
 

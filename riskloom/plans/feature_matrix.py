@@ -2,26 +2,21 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import run_concurrently
 from riskloom.functions.sql_text import aliased, quoted
-from riskloom.operators.columns import numeric_columns, require_columns
-from riskloom.operators.joins import attach_blocks
-from riskloom.operators.narrowing import cast_columns, narrowest_types
+from riskloom.operators.columns import numeric_columns, require_columns, stack_tables
+from riskloom.operators.narrowing import narrowest_types
+from riskloom.operators.packing import PackedTable
 from riskloom.operators.rollup import statistics
 from riskloom.plans import applications, histories
-from riskloom.plans.catalog import (
-    CREDIT_KEY,
-    HISTORY_TABLES,
-    KEY,
-    LABEL,
-    LOAN_KEY,
-    SOURCE_TABLES,
-)
-from riskloom.sources.tables import read_tables, table_path, write_table
+from riskloom.plans.catalog import CREDIT_KEY, KEY, LABEL, LOAN_KEY, SCHEMAS, SOURCE_TABLES
+from riskloom.sources.tables import first_rows, read_tables, table_path, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -91,12 +86,11 @@ class FeatureLayout:
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """The two tables as written, their layout and each block's ``(rows, columns)``."""
+    """The two tables as written, and their layout."""
 
     labelled: DataFrame
     unlabelled: DataFrame
     layout: FeatureLayout
-    block_shapes: dict[str, tuple[int, int]]
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -108,31 +102,80 @@ def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return sources
 
 
+def plan_blocks(
+    sources: Mapping[str, DataFrame], indicate_missing: bool = True
+) -> tuple[dict[str, DataFrame], FeatureLayout]:
+    """Learn all categories, then declare the application block and the five history blocks.
+
+    ``indicate_missing`` gives each history category a column for missing values.
+    """
+    train, test, credits, reports, previous, loans, payments, cards = map(sources.get, SOURCE_TABLES)
+    stacked = applications.stack_applications(train, test)
+    learn = partial(histories.learn_categories, indicate_missing=indicate_missing)
+    form, vocabulary, *history_blocks = run_concurrently(
+        train.sparkSession,
+        lambda: applications.form_features(stacked),
+        lambda: applications.form_vocabulary(applications.without_unknown_gender(stacked)),
+        lambda: histories.bureau_block(credits, reports, learn(credits), learn(reports)),
+        lambda: histories.previous_block(previous, learn(previous)),
+        lambda: histories.pos_cash_block(loans, learn(loans)),
+        lambda: histories.installment_block(payments, learn(payments)),
+        lambda: histories.credit_card_block(cards, learn(cards)),
+    )
+    form_types = dict(form.dtypes) | _declared_number_types()
+    layout = FeatureLayout(
+        form={name: form_types[name] for name in numeric_columns(form, exclude=(KEY, LABEL))},
+        blocks={
+            "bureau_features": list(histories.BUREAU_MEASURES),
+            "previous_features": list(histories.PREVIOUS_MEASURES),
+            "pos_cash_features": list(histories.POS_CASH_MEASURES),
+            "installment_features": list(histories.INSTALLMENT_MEASURES),
+            "credit_card_features": list(histories.card_measures(cards)),
+        },
+    )
+    named = dict(zip(layout.blocks, history_blocks, strict=True))
+    return {"application_features": vocabulary.encode(form), **named}, layout
+
+
+def block_shapes(blocks: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and columns of each block. Counting reads only the key column of its source."""
+    return stack_tables(
+        block.selectExpr(
+            f"'{name}' AS block", "count(1) AS row_count", f"{len(block.columns)} AS column_count"
+        )
+        for name, block in blocks.items()
+    )
+
+
 def build_feature_tables(
-    spark: SparkSession, input_folder: str, output_folder: str, indicate_missing: bool = True
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    indicate_missing: bool = True,
+    trial_rows: int | None = None,
 ) -> FeatureTables:
     """Join the history blocks to the applications and write the labelled and unlabelled rows.
 
     Both tables share one narrowed schema and replace those of an earlier run. An application
-    without rows in a history has nulls throughout that block, counts included.
-    ``indicate_missing`` gives each history category a column for missing values.
+    without rows in a history has nulls throughout that block, counts included. ``trial_rows`` reads
+    only the start of each source, which cuts histories short: it is for trying the job out.
     """
     sources = read_sources(spark, input_folder)
-    blocks, layout = _plan_blocks(spark, sources, indicate_missing)
-    # Counting a block reads only the key column of its source.
-    sizes = map_concurrently(spark, lambda block: (block.count(), len(block.columns)), blocks.values())
-    shapes = dict(zip(blocks, sizes, strict=True))
-    for name, (rows, columns) in shapes.items():
-        logger.info("Block %s has %d rows and %d columns", name, rows, columns)
-
-    root, *history_blocks = blocks.values()
-    matrix = checkpoint(attach_blocks(root, KEY, history_blocks))
-    narrowed = cast_columns(matrix, narrowest_types(matrix))
-    parts = {LABELLED_TABLE: f"{LABEL} IS NOT NULL", UNLABELLED_TABLE: f"{LABEL} IS NULL"}
-    labelled, unlabelled = map_concurrently(
-        spark, lambda name: write_table(narrowed.where(parts[name]), output_folder, name), parts
+    if trial_rows is not None:
+        sources = {name: first_rows(table, trial_rows) for name, table in sources.items()}
+    blocks, layout = plan_blocks(sources, indicate_missing)
+    matrix, shapes = run_concurrently(
+        spark, lambda: _join_blocks(blocks), lambda: block_shapes(blocks).collect()
     )
-    return FeatureTables(labelled, unlabelled, layout, shapes)
+    for shape in shapes:
+        logger.info("Block %s has %d rows and %d columns", *shape)
+
+    narrowed = matrix.unpack(narrowest_types(matrix))
+    tables = {
+        LABELLED_TABLE: narrowed.where(f"{LABEL} IS NOT NULL"),
+        UNLABELLED_TABLE: narrowed.where(f"{LABEL} IS NULL"),
+    }
+    return FeatureTables(*write_tables(tables, output_folder), layout)
 
 
 def read_feature_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -152,44 +195,21 @@ def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return tables.layout.compact(tables.labelled.union(tables.unlabelled), identity)
 
 
-def _plan_blocks(
-    spark: SparkSession, sources: Mapping[str, DataFrame], indicate_missing: bool
-) -> tuple[dict[str, DataFrame], FeatureLayout]:
-    """Learn all categories, then declare the application block and the five history blocks."""
-    stacked = applications.stack_applications(
-        sources["application_train"], sources["application_test"]
-    )
-    credits, reports, previous, loans, payments, cards = (sources[name] for name in HISTORY_TABLES)
-
-    def learn(history: DataFrame):
-        return histories.learn_categories(history, indicate_missing)
-
-    steps = {
-        "form": lambda: applications.form_features(stacked),
-        "vocabulary": lambda: applications.form_vocabulary(
-            applications.without_unknown_gender(stacked)
-        ),
-        "bureau_features": lambda: histories.bureau_block(
-            credits, reports, learn(credits), learn(reports)
-        ),
-        "previous_features": lambda: histories.previous_block(previous, learn(previous)),
-        "pos_cash_features": lambda: histories.pos_cash_block(loans, learn(loans)),
-        "installment_features": lambda: histories.installment_block(payments, learn(payments)),
-        "credit_card_features": lambda: histories.credit_card_block(cards, learn(cards)),
-    }
-    results = map_concurrently(spark, lambda step: step(), steps.values())
-    planned = dict(zip(steps, results, strict=True))
-    form, vocabulary = planned.pop("form"), planned.pop("vocabulary")
+def feature_block_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows and columns each feature block will have, without computing any feature."""
+    blocks, _ = plan_blocks(read_sources(spark, folder))
+    return block_shapes(blocks)
 
-    form_types = dict(form.dtypes)
-    layout = FeatureLayout(
-        form={name: form_types[name] for name in numeric_columns(form, exclude=(KEY, LABEL))},
-        blocks={
-            "bureau_features": list(histories.BUREAU_MEASURES),
-            "previous_features": list(histories.PREVIOUS_MEASURES),
-            "pos_cash_features": list(histories.POS_CASH_MEASURES),
-            "installment_features": list(histories.INSTALLMENT_MEASURES),
-            "credit_card_features": list(histories.card_measures(cards)),
-        },
-    )
-    return {"application_features": vocabulary.encode(form), **planned}, layout
+
+def _declared_number_types() -> dict[str, str]:
+    """The types of the known form fields, which CSV inference may have judged differently."""
+    fields = T.StructType.fromDDL(SCHEMAS["application_train"])
+    return {f.name: f.dataType.simpleString() for f in fields if isinstance(f.dataType, T.NumericType)}
+
+
+def _join_blocks(blocks: Mapping[str, DataFrame]) -> PackedTable:
+    root, *history_blocks = blocks.values()
+    matrix = PackedTable.of(root, KEY)
+    for block in history_blocks:
+        matrix = matrix.left_join(block, KEY)
+    return replace(matrix, frame=checkpoint(matrix.frame))

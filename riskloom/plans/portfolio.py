@@ -13,6 +13,7 @@ from riskloom.plans.catalog import KEY, LABEL
 from riskloom.sources.tables import read_table, write_table
 from riskloom.workspace import scratch_path
 
+SCORECARD_TABLE = "saved_model"
 SCORED_TABLE = "portfolio_scored"
 DEFAULTERS_TABLE = "predicted_defaulters"
 
@@ -22,11 +23,16 @@ SPOT_CHECK_IDS = (100002, 100099)
 
 def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
     """Load the saved model with its feature list."""
-    return Scorecard.from_table(read_table(spark, folder, "saved_model"))
+    return Scorecard.from_table(read_table(spark, folder, SCORECARD_TABLE))
+
+
+def save_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> DataFrame:
+    """Store a scorecard where ``load_scorecard`` finds it."""
+    return write_table(scorecard.to_table(spark).coalesce(1), folder, SCORECARD_TABLE)
 
 
 def score_applications(applications: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Score application forms as they were submitted."""
+    """Score application forms as they were submitted, or rows of a feature table."""
     return scorecard.score(with_payment_rate(applications))
 
 
@@ -49,16 +55,20 @@ def outcome_breakdown(judged: DataFrame) -> DataFrame:
     return tally.selectExpr("*", "applications / sum(applications) OVER () AS share")
 
 
-def write_portfolio_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def write_portfolio_report(
+    applications: DataFrame, scorecard: Scorecard, output_folder: str
+) -> DataFrame:
     """Write the scored portfolio and its predicted defaulters; return the outcome breakdown."""
-    portfolio = write_table(_judged(spark, input_folder), output_folder, SCORED_TABLE)
+    portfolio = write_table(judge_outcomes(applications, scorecard), output_folder, SCORED_TABLE)
     write_table(expected_defaults(portfolio), output_folder, DEFAULTERS_TABLE)
     return outcome_breakdown(portfolio)
 
 
 def portfolio_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the reporting job in a scratch folder."""
-    return write_portfolio_report(spark, folder, scratch_path(spark, "portfolio"))
+    applications = read_table(spark, folder, "application_train")
+    scorecard = load_scorecard(spark, folder)
+    return write_portfolio_report(applications, scorecard, scratch_path(spark, "portfolio"))
 
 
 def score_new_applications(spark: SparkSession, folder: str) -> DataFrame:

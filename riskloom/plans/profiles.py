@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import text_literal
 from riskloom.operators import profiling
 from riskloom.operators.columns import fan_out, numeric_columns, stack_tables, text_columns
-from riskloom.operators.encoding import MISSING_SUFFIX, distinct_categories
-from riskloom.operators.narrowing import cast_columns, narrowest_types
+from riskloom.operators.encoding import MISSING_SUFFIX, category_counts
+from riskloom.operators.narrowing import narrowest_types
+from riskloom.operators.packing import PackedTable
 from riskloom.operators.ranking import number_rows
 from riskloom.plans.applications import (
     read_applications,
@@ -74,9 +75,8 @@ def history_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     def categories(_: str, table: DataFrame) -> DataFrame:
         names = text_columns(table)
         missing = [(name, None) for name in names]
-        return distinct_categories(table, names).union(
-            small_table(spark, missing, "column_name string, category string")
-        )
+        present = category_counts(table, names).drop("row_count")
+        return present.union(small_table(spark, missing, "column_name string, category string"))
 
     numbered = number_rows(
         _per_table(spark, folder, HISTORY_TABLES, categories),
@@ -137,8 +137,9 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def narrow_numeric_types(spark: SparkSession, folder: str) -> DataFrame:
     """Store the training applications in their narrowest types, and list the types chosen."""
     applications = read_table(spark, folder, "application_train")
-    narrow = narrowest_types(applications)
-    write_table(cast_columns(applications, narrow), scratch_path(spark, "narrow"), "applications")
+    packed = PackedTable.of(applications, KEY)
+    narrow = narrowest_types(packed)
+    write_table(packed.unpack(narrow), scratch_path(spark, "narrow"), "applications")
     source = dict(applications.dtypes)
     return small_table(
         spark,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
 from riskloom.functions import payloads
 from riskloom.functions.sql_text import aliased, quoted, text_literal
 from riskloom.models.scorecard import Scorecard
@@ -11,7 +10,7 @@ from riskloom.operators.columns import fan_out
 from riskloom.plans.catalog import KEY
 from riskloom.plans.model_inputs import read_examples
 from riskloom.plans.portfolio import load_scorecard
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_table, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 RESPONSES_TABLE = "responses"
@@ -81,10 +80,9 @@ def once_per_call(results: DataFrame) -> DataFrame:
     return results.distinct()
 
 
-def write_responses(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def write_responses(calls: DataFrame, scorecard: Scorecard, output_folder: str) -> DataFrame:
     """Write a JSON response per valid call, set the others aside, and return all answers."""
-    calls = read_table(spark, input_folder, "scoring_calls")
-    answered = answer_requests(calls, load_scorecard(spark, input_folder))
+    answered = answer_requests(calls, scorecard)
     faulty_body = "IF(valid, NULL, request_body) AS request_body"
     answers = checkpoint(once_per_call(answered.selectExpr("call_id", *ANSWER_COLUMNS, faulty_body)))
     body = payloads.response_body("prediction", "probability_0", "probability_1")
@@ -92,13 +90,14 @@ def write_responses(spark: SparkSession, input_folder: str, output_folder: str)
         RESPONSES_TABLE: answers.where("valid").selectExpr("call_id", f"{body} AS response_body"),
         INVALID_TABLE: answers.where("NOT valid").select("call_id", "error", "request_body"),
     }
-    map_concurrently(spark, lambda name: write_table(outputs[name], output_folder, name), outputs)
+    write_tables(outputs, output_folder)
     return answers.drop("request_body")
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged requests into a scratch folder."""
-    return write_responses(spark, folder, scratch_path(spark, "responses"))
+    calls = read_table(spark, folder, "scoring_calls")
+    return write_responses(calls, load_scorecard(spark, folder), scratch_path(spark, "responses"))
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,15 +24,17 @@ _SIGNS_AS_LATIN_1 = _WINDOWS_SIGNS.encode("cp1252").decode("latin-1")
 _OUTSIDE_WINDOWS = rf"[^\x00-\x7F\xA0-\xFF{_WINDOWS_SIGNS}]"
 
 
-def write_csv(frame: DataFrame, path: str, encoding: str = "UTF-8") -> DataFrame:
+def write_csv(
+    frame: DataFrame, path: str, encoding: str = "UTF-8", all_finite: bool = False
+) -> DataFrame:
     """Write a folder of headed CSV files over an earlier one, and return the table as stored.
 
     Null and NaN become empty fields, infinities ``inf`` and ``-inf``, and characters that the
-    encoding lacks ``?``.
+    encoding lacks ``?``. Promising that numbers are ``all_finite`` saves looking at each of them.
     """
+    floating = [] if all_finite else columns.columns_of_type(frame, columns.FLOATING_TYPES)
     spelled = {
-        name: f"replace(string(nanvl({quoted(name)}, NULL)), 'Infinity', 'inf')"
-        for name in columns.columns_of_type(frame, columns.FLOATING_TYPES)
+        name: f"replace(string(nanvl({quoted(name)}, NULL)), 'Infinity', 'inf')" for name in floating
     }
     if _is_windows(encoding):
         for name in columns.text_columns(frame):
@@ -40,43 +42,39 @@ def write_csv(frame: DataFrame, path: str, encoding: str = "UTF-8") -> DataFrame
             spelled[name] = _translated(encodable, _WINDOWS_SIGNS, _SIGNS_AS_LATIN_1)
     writer = columns.with_expressions(frame, spelled).write.options(**_DIALECT)
     writer.csv(path, mode="overwrite", encoding=_charset(encoding), lineSep="\n")
-    return read_csv_columns(frame.sparkSession, path, frame.schema, encoding, line_end="\n")
+    may_break_lines = bool(columns.text_columns(frame))
+    return _scan(
+        frame.sparkSession, path, encoding, frame.schema, multiLine=may_break_lines, lineSep="\n"
+    )
 
 
 def read_csv_columns(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | str,
+    schema: str,
     encoding: str = "UTF-8",
     line_end: str | None = None,
 ) -> DataFrame:
-    """Read the columns of ``schema`` by their header names. Only empty fields are missing.
+    """Read just the columns of ``schema``, by their header names. Only empty fields are missing.
 
     Naming the files' ``line_end`` keeps other line breaks inside quoted text as they are.
     """
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = _read_text_fields(spark, path, encoding, multi_line=True, line_end=line_end)
-    columns.require_columns(text, path, fields.names)
-    typed = {}
-    for field in fields:
-        value = quoted(field.name)
-        typed[field.name] = f"CAST(IF({value} = '', NULL, {value}) AS {field.dataType.simpleString()})"
-    return text.selectExpr(*aliased(typed))
+    wanted = {field.name: field for field in T.StructType.fromDDL(schema)}
+    untyped = _scan(spark, path, encoding, None, multiLine=True, lineSep=line_end)
+    columns.require_columns(untyped, path, wanted)
+    typed = T.StructType([wanted.get(field.name, field) for field in untyped.schema])
+    table = _scan(spark, path, encoding, typed, multiLine=True, lineSep=line_end, mode="FAILFAST")
+    return table.selectExpr(*map(quoted, wanted))
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "UTF-8",
-    text_columns: Collection[str] = (),
-    multi_line: bool = True,
+    spark: SparkSession, path: str, encoding: str = "UTF-8", text_columns: Collection[str] = ()
 ) -> DataFrame:
     """Read delivered CSV files, lower-casing the header and inferring types from all rows.
 
-    All of ``csv_fields.MISSING_SPELLINGS`` are missing. Pass ``multi_line=False`` if no field holds
-    a line break: Spark can then share one large file among many tasks.
+    All of ``csv_fields.MISSING_SPELLINGS`` are missing. ``text_columns`` stay text whatever they hold.
     """
-    raw = _read_text_fields(spark, path, encoding, multi_line, line_end=None)
+    raw = _scan(spark, path, encoding, None, multiLine=_has_quoted_line_breaks(spark, path))
     cleared = {name.lower(): csv_fields.without_missing(quoted(name)) for name in raw.columns}
     text = raw.selectExpr(*aliased(cleared))
     unknown = [name for name in text.columns if name not in text_columns]
@@ -89,19 +87,24 @@ def read_csv(
     return columns.with_expressions(text, typed)
 
 
-def _read_text_fields(
-    spark: SparkSession, path: str, encoding: str, multi_line: bool, line_end: str | None
+def _scan(
+    spark: SparkSession, path: str, encoding: str, schema: T.StructType | None, **options
 ) -> DataFrame:
-    reader = spark.read.options(**_DIALECT)
-    text = reader.csv(path, encoding=_charset(encoding), multiLine=multi_line, lineSep=line_end)
+    reader = spark.read.options(**_DIALECT, positiveInf="inf", negativeInf="-inf")
+    table = reader.csv(path, schema, encoding=_charset(encoding), **options)
     if not _is_windows(encoding):
-        return text
-    to_signs = str.maketrans(_SIGNS_AS_LATIN_1, _WINDOWS_SIGNS)
+        return table
     decoded = {
-        name.translate(to_signs): _translated(quoted(name), _SIGNS_AS_LATIN_1, _WINDOWS_SIGNS)
-        for name in text.columns
+        name: _translated(quoted(name), _SIGNS_AS_LATIN_1, _WINDOWS_SIGNS)
+        for name in columns.text_columns(table)
     }
-    return text.selectExpr(*aliased(decoded))
+    return columns.with_expressions(table, decoded)
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Files with records that span lines cannot be shared among tasks, so it pays to find out."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
 
 
 def _is_windows(encoding: str) -> bool:

@@ -1,14 +1,13 @@
 """Find a named table in a folder, whether it is stored as Parquet or as headed CSV."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
 from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv, write_csv
-
-FORMATS = ("parquet", "csv")
+from riskloom.workspace import checkpoint
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -41,6 +40,13 @@ def read_tables(
     return dict(zip(names, frames, strict=True))
 
 
+def first_rows(table: DataFrame, count: int) -> DataFrame:
+    """The first rows of a freshly read table in file order, for a trial run."""
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    earliest = table.selectExpr("*", f"{place} AS _place").orderBy("_place").limit(count)
+    return checkpoint(earliest.drop("_place"))
+
+
 def write_table(frame: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write a table over its earlier version and return it as stored."""
     path = table_path(folder, name, file_format)
@@ -48,3 +54,9 @@ def write_table(frame: DataFrame, folder: str, name: str, file_format: str = "pa
         return write_csv(frame, path)
     frame.write.format(file_format).save(path, mode="overwrite")
     return frame.sparkSession.read.format(file_format).schema(frame.schema).load(path)
+
+
+def write_tables(frames: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Write several Parquet tables by name at the same time, and return them as stored."""
+    spark = next(iter(frames.values())).sparkSession
+    return map_concurrently(spark, lambda name: write_table(frames[name], folder, name), frames)

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -36,6 +37,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Euclidean distance of every row to every other, by brute force."""
+    squares = (np.square(rows[:, [axis]] - others[:, axis]) for axis in range(rows.shape[1]))
+    return np.sqrt(sum(squares))
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def assert_same_table(
     actual: pa.Table, expected: pa.Table, relative: float = 1e-9, absolute: float = 1e-9
 ) -> None:
