@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from riskloom.functions.sql_text import quoted, text_literal
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
-_ONE_ENTRY_OBJECT = r'\A\{"(?:[^"\\]++|\\.)*+":([^,"}]++)\}\z'
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PROBABILITY_PAIR = rf"\A\[ *+\[ *+({_NUMBER}) ++({_NUMBER}) *+\] *+\]\z"
 
@@ -24,7 +23,7 @@ def whole_object(text: str, schema: str) -> str:
     """Parse text that must be one JSON object and nothing more; null if it is anything else.
 
     ``from_json`` stops after the first value and salvages what it can of a broken one. So the text
-    is put in an array before a seal made from its own hash, and counts only if that seal comes next.
+    is put in an array before a seal made from its own hash, and counts only if the seal follows.
     """
     seal = f"string(xxhash64({text}))"
     envelope = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
@@ -47,13 +46,14 @@ def record_members(record: str, features: Sequence[str]) -> str:
     return whole_object(record, f"struct<{fields}>")
 
 
-def member_number(member: str) -> str:
-    """The number in a JSON value, bare or in a one-entry object; null for anything else.
-
-    Writing the value back as JSON leaves the quotes on a quoted number, so the cast refuses it.
-    """
-    bare = f"regexp_replace(to_json({member}), {text_literal(_ONE_ENTRY_OBJECT)}, '$1')"
-    return f"try_cast({bare} AS double)"
+def member_numbers(members: str, features: Sequence[str]) -> str:
+    """An array of each feature's number, bare or in a one-entry object; null for all else."""
+    values = f"array({', '.join(f'{members}.{quoted(name)}' for name in features)})"
+    contents = "coalesce(map_values(try_cast(value AS map<string, variant>)), array(value))"
+    # The cast alone would also take a quoted number or a boolean.
+    is_number = "size(held) = 1 AND schema_of_variant(get(held, 0)) NOT IN ('STRING', 'BOOLEAN')"
+    number = f"IF({is_number}, try_cast(get(held, 0) AS double), NULL)"
+    return f"transform(transform({values}, value -> {contents}), held -> {number})"
 
 
 def request_bodies(key: str, features: Sequence[str]) -> dict[str, str]:

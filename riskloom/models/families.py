@@ -44,6 +44,8 @@ class Family:
 
     def parameters(self, settings: Settings, counts: ClassCounts) -> dict[str, Any]:
         """All estimator parameters for fitting ``settings`` to rows with these class counts."""
+        if not counts.total:
+            raise ValueError(f"There are no labelled rows to fit the {self.name} model to")
         return {**self.fixed, **self.translate(settings, counts)}
 
     def with_fixed(self, **parameters: Any) -> "Family":
@@ -72,7 +74,7 @@ def _depth_and_leaf_weight(settings: Settings, _: ClassCounts) -> dict[str, Any]
 
 
 def _weighting_and_sampling(settings: Settings, counts: ClassCounts) -> dict[str, Any]:
-    parameters: dict[str, Any] = {"subsamplingRate": _ROW_SAMPLE if settings["row_sampled"] else 1.0}
+    parameters = {"subsamplingRate": _ROW_SAMPLE if settings["row_sampled"] else 1.0}
     if settings["class_weighted"] and counts.zeros != counts.ones:
         parameters["weightCol"] = "class_weight"
     return parameters
@@ -116,6 +118,6 @@ FOREST = Family(
     name="forest",
     learner=RandomForestClassifier,
     grid=grid(min_split_rows=(2, 4)),
-    fixed={"numTrees": TREES, "maxDepth": 16, "featureSubsetStrategy": "sqrt", "seed": DEFAULT_SEED},
+    fixed={"numTrees": TREES, "maxDepth": 16, "seed": DEFAULT_SEED},
     translate=_smallest_split,
 )

@@ -15,7 +15,9 @@ from riskloom.operators.preparation import Preparation
 from riskloom.operators.resampling import ROW_KEY, ClassCounts
 from riskloom.workspace import checkpoint
 
-VALUES_PER_TASK = 500_000
+MIN_VALUES_PER_TASK = 1_000_000
+MAX_VALUES_PER_TASK = 16_000_000
+_TASKS_BEFORE_GROWING = 64
 
 # Declaring both classes saves MLlib a scan, and keeps a model two-class if one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -24,10 +26,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def task_count(examples: DataFrame) -> int:
     """Partitions for fitting to about these examples.
 
-    A fit is hundreds of short passes, so more tasks than the data warrants only slow it down.
+    A fit is hundreds of short passes, so more tasks than the data warrants only slow it down. The
+    number ignores the size of the cluster, which must not affect a model.
     """
     values = examples.selectExpr("coalesce(sum(size(features)), 0)").first()[0]
-    return max(math.ceil(values / VALUES_PER_TASK), 1)
+    small_tasks = min(values / MIN_VALUES_PER_TASK, _TASKS_BEFORE_GROWING)
+    return math.ceil(max(small_tasks, values / MAX_VALUES_PER_TASK, 1))
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ import pyarrow as pa
 
 LEAF = -1
 
-_ROWS_PER_BLOCK = 256
-_QUERIES_PER_STEP = 8192
+_ROWS_PER_BLOCK = 512
+_QUERIES_PER_STEP = 16_384
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -133,36 +133,53 @@ def nearest(
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _shortlist(queries, radius, points, tree, blocks, k) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that may be among the nearest, judged by matrix products with a margin for rounding."""
-    query_norm, point_norm = (np.einsum("ij,ij->i", each, each) for each in (queries, points))
+def _shortlist(
+    queries: np.ndarray,
+    radius: np.ndarray,
+    points: np.ndarray,
+    tree: SplitTree,
+    blocks: Mapping[int, np.ndarray],
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that may be among the nearest, judged by matrix products with a margin for rounding.
+
+    ``bound`` is each query's squared radius. It shrinks whenever a block holds ``k`` nearer points.
+    """
+    query_norm, point_norm = _squared_norms(queries), _squared_norms(points)
     margin = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (query_norm.max() + point_norm.max())
     bound = np.square(radius) + margin
-    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    extended = np.column_stack([queries, np.ones(len(queries)), query_norm])
+    pairs = []
 
     def compare(asking: np.ndarray, block: np.ndarray) -> None:
-        partial = queries[asking] @ (-2 * points[block].T)
-        partial += point_norm[block]
-        close = partial <= (bound[asking] - query_norm[asking])[:, None]
-        if len(busy := np.flatnonzero(np.count_nonzero(close, axis=1) >= k)):
-            kth = np.partition(partial[busy], k - 1)[:, k - 1] + margin
-            close[busy] = partial[busy] <= kth[:, None]
-            bound[asking[busy]] = kth + query_norm[asking[busy]]
-        row, column = np.divmod(np.flatnonzero(close), len(block))
-        pairs.append((asking[row], block[column], partial[row, column] + query_norm[asking[row]]))
+        other = np.vstack([-2 * points[block].T, point_norm[block], np.ones(len(block))])
+        squared = extended[asking] @ other
+        row, column = np.divmod(np.flatnonzero(squared <= bound[asking, None]), len(block))
+        if len(busy := np.flatnonzero(np.bincount(row) >= k)):
+            bound[asking[busy]] = np.partition(squared[busy], k - 1)[:, k - 1] + margin
+        close = squared[row, column] <= bound[asking[row]]
+        row, column = row[close], column[close]
+        pairs.append((asking[row], block[column], squared[row, column]))
 
     home = tree.cell_of(queries)
     for cell, asking in _groups(home):
         compare(asking, blocks[cell])
-    rows, cells, gaps = tree.cells_within(queries, np.sqrt(bound))
-    for cell, at in _groups(cells):
-        asking = rows[at]
-        compare(asking[(home[asking] != cell) & (gaps[at] ** 2 <= bound[asking])], blocks[cell])
+    rows, cells, _ = tree.cells_within(queries, np.sqrt(bound))
+    elsewhere = cells != home[rows]
+    rows = rows[elsewhere]
+    for cell, at in _groups(cells[elsewhere]):
+        near, members = queries[rows[at]], points[blocks[cell]]
+        to_box = _squared_norms(near - np.clip(near, members.min(axis=0), members.max(axis=0)))
+        compare(rows[at][to_box <= bound[rows[at]]], blocks[cell])
     query, point, squared = map(np.concatenate, zip(*pairs, strict=True))
     still_close = squared <= bound[query]
     return query[still_close], point[still_close]
 
 
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 def _even_split(points: np.ndarray, least: int) -> tuple[int, float] | None:
     """The ``(axis, cut)`` nearest the middle of the most spread-out axis that can be cut at all."""
     for axis in np.argsort(-points.var(axis=0), kind="stable"):

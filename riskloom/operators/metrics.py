@@ -39,7 +39,7 @@ def confusion(
 def roc_auc(
     scored: DataFrame, label: str, score: str, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
-    """One row: ``positives``, ``negatives`` and the exact ``roc_auc``, null without both classes."""
+    """One row: ``positives``, ``negatives`` and the exact ``roc_auc``, null if either is 0."""
     levels = scored.groupBy(F.expr(f"{quoted(score)} AS level")).agg(*_class_counts(label))
     ranked = running_total(
         levels, F.col("negative"), "negative_so_far", ["level"], rows_per_range=rows_per_range

@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ MAX_CELLS = 1 << 20
 
 TRIAL_ROWS = 1_000
 
+_CELLS_BEFORE_GROWING = 16
 _SAMPLES_PER_CELL = 64
 _CELLS_PER_SPLIT = 256
 
@@ -68,7 +70,7 @@ def nearest_neighbours(
         carry: Further columns to report for each neighbour, which saves joining them on.
         recall: The share of true neighbours to find. Below 1, rows visit only the nearer of the
             cells in reach: as many as a trial on ``TRIAL_ROWS`` rows shows that share to need.
-        cell_rows: Rows per cell; by default chosen from the data and the cluster.
+        cell_rows: Rows per cell; by default chosen from the size of the data.
 
     Returns:
         The input with an array of ``(distance, *keys, *carry)``, nearest first.
@@ -78,7 +80,8 @@ def nearest_neighbours(
     if search.cell_goal > 1:
         found = checkpoint(found)
         reach = search.reach_for(found, recall) if recall < 1 else 1.0
-        found = search.merge(found, search.away(found, found, reach))
+        if reach > 0:
+            found = search.merge(found, search.away(found, found, reach))
 
     itself = " AND ".join(f"other.{quoted(key)} = {quoted(key)}" for key in keys)
     others = f"slice(filter(_found, other -> NOT ({itself})), 1, {k}) AS neighbours"
@@ -105,8 +108,8 @@ class _Search:
         self.rows, self.width = points.selectExpr(
             "count(1)", "coalesce(max(size(features)), 1)"
         ).first()
-        per_core = max(self.rows // self.spark.sparkContext.defaultParallelism, MIN_CELL_ROWS)
-        self.cell_rows = cell_rows or min(per_core, MAX_CELL_ROWS, MAX_CELL_VALUES // self.width)
+        even_share = max(self.rows // _CELLS_BEFORE_GROWING, MIN_CELL_ROWS)
+        self.cell_rows = cell_rows or min(even_share, MAX_CELL_ROWS, MAX_CELL_VALUES // self.width)
         self.cell_goal = min(self.rows / self.cell_rows, MAX_CELLS)
         self.tree = self._cut_space(points)
         self.placed = points.withColumn("_cell", self._cell_in(self.tree))
@@ -119,8 +122,7 @@ class _Search:
         )
         rows = self._to_one_task(rows, self.crowded)
         if self.crowded:
-            first_copies = self._first_copies(self._offers(self.placed))
-            rows = stack_tables([rows, self._to_all_tasks(first_copies, self.crowded)])
+            rows = stack_tables([rows, self._to_all_tasks(self._first_copies, self.crowded)])
         return self._search_cells(rows, self.placed.columns)
 
     def away(self, asking: DataFrame, home: DataFrame, reach: float) -> DataFrame:
@@ -128,7 +130,7 @@ class _Search:
         busy = self._busy_cells(asking, reach)
         offers = self._offers(home)
         if self.crowded:
-            offers = offers.where(f"NOT {self._in_crowd()}").union(self._first_copies(offers))
+            offers = offers.where(f"NOT {self._in_crowd()}").union(self._first_copies)
         visits = self._to_one_task(self._visits(asking, reach), busy)
         rows = stack_tables([visits, self._to_all_tasks(offers, busy)])
         return self._search_cells(rows, [*self.keys, "_reach"])
@@ -146,10 +148,10 @@ class _Search:
         finds = self.away(trial, home, 1.0).unionByName(
             trial.selectExpr(*map(quoted, self.keys), "0D AS _reach", "_found")
         )
-        rank = f"row_number() OVER (PARTITION BY {self.key_list} ORDER BY distance, _reach) AS _rank"
+        nearest_first = f"PARTITION BY {self.key_list} ORDER BY _distance, _reach"
         neighbours = (
-            finds.selectExpr(*map(quoted, self.keys), "_reach", "explode(_found.distance) AS distance")
-            .selectExpr("_reach", rank)
+            finds.selectExpr("*", "explode(_found.distance) AS _distance")
+            .selectExpr("_reach", f"row_number() OVER ({nearest_first}) AS _rank")
             .where(f"_rank BETWEEN 2 AND {self.wanted}")
         )
         reach = neighbours.selectExpr(f"coalesce(percentile(_reach, {recall}), 1D)").first()[0]
@@ -170,8 +172,9 @@ class _Search:
         waves = math.ceil(math.log(max(self.cell_goal, 1), _CELLS_PER_SPLIT))
         tree, shared = SplitTree.grow(np.empty((0, width)), most, least), None
         for wave in range(1, waves + 1):
-            sample = points.where(self._sampled(self.cell_goal ** (wave / waves) * most / self.rows))
-            by_cell = sample.select(self._cell_in(shared).alias("_cell"), "features").groupBy("_cell")
+            sample_rows = self.cell_goal ** (wave / waves) * most
+            sample = points.where(self._sampled(sample_rows / self.rows)).select("features")
+            by_cell = sample.withColumn("_cell", self._cell_in(shared)).groupBy("_cell")
             subtrees = sorted(by_cell.applyInArrow(divide, schema).collect())
             tree = tree.graft({cell: SplitTree(*map(np.array, rest)) for cell, *rest in subtrees})
             shared = self.spark.sparkContext.broadcast(astuple(tree))
@@ -211,11 +214,12 @@ class _Search:
         needed = dict.fromkeys(["_cell", "features", *self.reported])
         return placed.selectExpr(*map(quoted, needed), "true AS _offered")
 
-    def _first_copies(self, offers: DataFrame) -> DataFrame:
+    @cached_property
+    def _first_copies(self) -> DataFrame:
         """The offers in crowded cells, without the copies of a vector that can never be nearest."""
         copy = f"row_number() OVER (PARTITION BY features ORDER BY {self.key_list}) AS _copy"
-        numbered = offers.where(self._in_crowd()).selectExpr("*", copy)
-        return numbered.where(f"_copy <= {self.wanted}").drop("_copy")
+        numbered = self._offers(self.placed).where(self._in_crowd()).selectExpr("*", copy)
+        return checkpoint(numbered.where(f"_copy <= {self.wanted}").drop("_copy"))
 
     def _in_crowd(self) -> str:
         return f"_cell IN ({', '.join(map(str, self.crowded))})" if self.crowded else "false"
@@ -272,7 +276,9 @@ class _Search:
             return answers.take(np.unique(query)).cast(arrow_schema)
 
         # A fixed count keeps Spark from merging partitions that are small in bytes but not in work.
-        spread = rows.repartition(max(math.ceil(self.cell_goal), 1), "_cell", "_task")
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = min(3 * self.cell_goal, max(8 * cores, self.cell_goal / 16))
+        spread = rows.repartition(max(int(partitions), 1), "_cell", "_task")
         return spread.groupBy("_cell", "_task").applyInArrow(search, schema)
 
     def _sampled(self, fraction: float) -> str:

@@ -7,23 +7,30 @@ shuffled. Repeated values cost nothing: a bucket whose least and greatest value
 however many rows it holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import magnitude_bucket
+from riskloom.functions.sql_text import magnitude_bucket, quoted
 from riskloom.sources.small_tables import small_table
 
 Number = int | float
 
 MAX_FETCHED_VALUES = 250_000
 
-_COARSE_BITS = 7
 _SPLIT = 4096
 
+# An estimate starts from finer buckets, which nearly always settle it in the first pass.
+_COARSE_BITS = 7
+_FINE_BITS = 10
+
+_WHOLE_GROUP = (
+    "PARTITION BY group ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+)
+
 
 @dataclass(frozen=True)
 class RankedValues:
@@ -42,40 +49,80 @@ def values_at_ranks(
 
     Args:
         values: Columns ``group`` (int) and ``value`` (bigint, or finite double), without nulls.
-            Groups are few, such as columns or classes, but may be of any size.
+            Groups are few, such as classes, but may be of any size.
         ranks: Zero-based ascending ranks, as SQL expressions of the group's size ``n``.
         max_fetched: The most values that the last pass may fetch, over all groups.
     """
-    whole = "PARTITION BY group ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    coarse = _histogram(values, ["group"], magnitude_bucket("value", _COARSE_BITS)).selectExpr(
+    buckets = _first_pass(values, ranks, _COARSE_BITS)
+    return _narrow_down(buckets, lambda _: values, len(ranks), 0.0, max_fetched)
+
+
+def column_values_at_ranks(
+    frame: DataFrame, columns: Sequence[str], ranks: Sequence[str], rank_error: float = 0.0
+) -> dict[str, RankedValues]:
+    """Like ``values_at_ranks`` over the finite values of each column that has any.
+
+    A value may be off by ``rank_error`` times the number of values in its rank. Later passes read
+    only the columns that are not yet settled.
+    """
+
+    def read(positions: Sequence[int]) -> DataFrame:
+        cells = ", ".join(f"double({quoted(columns[position])})" for position in positions)
+        return (
+            frame.selectExpr(f"array({cells}) AS cells")
+            .selectExpr("posexplode_outer(cells) AS (cell, value)")
+            .where("abs(value) < double('inf')")
+            .selectExpr(f"array({', '.join(map(str, positions))})[cell] AS group", "value")
+        )
+
+    if not columns:
+        return {}
+    bits = _FINE_BITS if rank_error else _COARSE_BITS
+    buckets = _first_pass(read(range(len(columns))), ranks, bits)
+    found = _narrow_down(buckets, read, len(ranks), rank_error, MAX_FETCHED_VALUES)
+    return {columns[position]: ranked for position, ranked in found.items()}
+
+
+def _first_pass(values: DataFrame, ranks: Sequence[str], bits: int) -> list[Row]:
+    """Start one search per group and ``slot`` in ``ranks``."""
+    histogram = _histogram(values, ["group"], magnitude_bucket("value", bits)).selectExpr(
         "*",
-        f"sum(size) OVER ({whole}) AS n",
-        f"min(low) OVER ({whole}) AS minimum",
-        f"max(high) OVER ({whole}) AS maximum",
+        f"sum(size) OVER ({_WHOLE_GROUP}) AS n",
+        f"min(low) OVER ({_WHOLE_GROUP}) AS minimum",
+        f"max(high) OVER ({_WHOLE_GROUP}) AS maximum",
     )
     wanted = ", ".join(f"bigint({rank})" for rank in ranks)
-    buckets = _holding_rank(coarse.selectExpr("*", f"posexplode(array({wanted})) AS (slot, rank)"))
-    found = {
-        row.group: RankedValues(row.n, row.minimum, row.maximum, [None] * len(ranks))
-        for row in buckets
-    }
-    while buckets:
+    return _holding_rank(histogram.selectExpr("*", f"posexplode(array({wanted})) AS (slot, rank)"))
+
+
+def _narrow_down(
+    buckets: list[Row],
+    read_groups: Callable[[Sequence[int]], DataFrame],
+    slots: int,
+    rank_error: float,
+    max_fetched: int,
+) -> dict[int, RankedValues]:
+    found = {b.group: RankedValues(b.n, b.minimum, b.maximum, [None] * slots) for b in buckets}
+    while True:
         unsettled = []
-        for row in buckets:
-            if row.rank == 0 or row.low == row.high:
-                found[row.group].at_rank[row.slot] = row.low
-            elif row.rank == row.size - 1:
-                found[row.group].at_rank[row.slot] = row.high
+        for bucket in sorted(buckets, key=lambda row: (row.group, row.slot)):
+            ranked = found[bucket.group]
+            leeway = rank_error * ranked.count
+            if bucket.rank <= leeway or bucket.low == bucket.high:
+                ranked.at_rank[bucket.slot] = bucket.low
+            elif bucket.size - 1 - bucket.rank <= leeway:
+                ranked.at_rank[bucket.slot] = bucket.high
             else:
-                unsettled.append(row)
-        if sum(row.size for row in unsettled) <= max_fetched:
-            for row, value in zip(unsettled, _fetch(values, unsettled), strict=True):
-                found[row.group].at_rank[row.slot] = value
-            break
+                unsettled.append(bucket)
+        if not unsettled:
+            return found
+        inside = _inside(read_groups(sorted({bucket.group for bucket in unsettled})), unsettled)
+        if sum(bucket.size for bucket in unsettled) <= max_fetched:
+            for bucket, value in zip(unsettled, _fetch(inside, unsettled), strict=True):
+                found[bucket.group].at_rank[bucket.slot] = value
+            return found
         finer = f"int((value - start) / (stop - start) * {_SPLIT})"
-        inside = _inside(values, unsettled)
         buckets = _holding_rank(_histogram(inside, ["group", "slot", "rank"], finer))
-    return found
 
 
 def _inside(values: DataFrame, buckets: Sequence[Row]) -> DataFrame:
@@ -89,15 +136,12 @@ def _inside(values: DataFrame, buckets: Sequence[Row]) -> DataFrame:
     return values.join(F.broadcast(searches), "group").where("value BETWEEN start AND stop")
 
 
-def _fetch(values: DataFrame, buckets: Sequence[Row]) -> list[Number]:
-    """The value at the wanted rank of each of these small buckets."""
-    if not buckets:
-        return []
-    fetched = _inside(values, buckets).select("group", "slot", "value").toArrow()
-    group, slot, value = (column.to_numpy() for column in fetched.columns)
-    return [
-        np.sort(value[(group == row.group) & (slot == row.slot)])[row.rank].item() for row in buckets
-    ]
+def _fetch(inside: DataFrame, buckets: Sequence[Row]) -> list[Number]:
+    """The value at the wanted rank of each bucket; they are listed by group and slot."""
+    fetched = inside.select("group", "slot", "value").toArrow()
+    values = fetched.sort_by([(name, "ascending") for name in fetched.column_names])["value"]
+    sizes = np.array([bucket.size for bucket in buckets])
+    return values.take(sizes.cumsum() - sizes + [bucket.rank for bucket in buckets]).to_pylist()
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import aliased, double_literal, finite, quoted
-from riskloom.operators.order_statistics import values_at_ranks
+from riskloom.operators.order_statistics import column_values_at_ranks
 from riskloom.sources.small_tables import load_rows, save_rows, small_table
 
 _MIDDLE_RANKS = ("(n - 1) div 2", "n div 2")
-_SCHEMA = "feature string, value_count bigint, median_value double, min_value double, max_value double"
+_SCHEMA = (
+    "feature string, value_count bigint, median_value double, min_value double, max_value double"
+)
 
 
 def filled(name: str, fill_value: float) -> str:
@@ -51,23 +53,17 @@ class Preparation:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Preparation":
         """Learn the statistics of all the columns together, in two or three scans."""
-        packed = ", ".join(f"double({quoted(name)})" for name in columns)
-        values = (
-            frame.selectExpr(f"array({packed}) AS cells")
-            .selectExpr("posexplode_outer(cells) AS (group, value)")
-            .where("abs(value) < double('inf')")
-        )
-        found = values_at_ranks(values, _MIDDLE_RANKS)
-
-        def describe(position: int, name: str) -> FeatureStatistics:
-            if position not in found:
+        found = column_values_at_ranks(frame, columns, _MIDDLE_RANKS)
+
+        def describe(name: str) -> FeatureStatistics:
+            if name not in found:
                 return FeatureStatistics(name)
-            ranked = found[position]
+            ranked = found[name]
             lower, upper = ranked.at_rank
             median = lower if lower == upper else lower / 2 + upper / 2
             return FeatureStatistics(name, ranked.count, median, ranked.minimum, ranked.maximum)
 
-        return cls(tuple(describe(position, name) for position, name in enumerate(columns)))
+        return cls(tuple(map(describe, columns)))
 
     @property
     def names(self) -> list[str]:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.numeric import percent_label
-from riskloom.functions.sql_text import aliased, finite, quoted, text_literal
+from riskloom.functions.sql_text import aliased, quoted, text_literal
 from riskloom.operators.columns import columns_of_type, nan_to_null
 from riskloom.operators.encoding import category_counts
+from riskloom.operators.order_statistics import column_values_at_ranks
 from riskloom.operators.ranking import number_rows
+from riskloom.sources.small_tables import small_table
 
-MEDIAN_RANK_ERROR = 0.0005
+MEDIAN_RANK_ERROR = 0.0009
 
 _COLUMN_KINDS = {
     "integer_columns": T.IntegralType,
@@ -34,25 +36,28 @@ def shape(frame: DataFrame) -> DataFrame:
 
 def missing_counts(frame: DataFrame) -> DataFrame:
     """Per column, count the rows in which it is null or NaN, and the others."""
-    return _per_column(
-        nan_to_null(frame),
-        {name: quoted(name) for name in frame.columns},
-        "count(1) - count({0}) AS missing_count, count({0}) AS value_count",
+    counts = ", ".join(f"count({quoted(name)})" for name in frame.columns)
+    names = ", ".join(map(text_literal, frame.columns))
+    return (
+        nan_to_null(frame)
+        .selectExpr("count(1) AS rows", f"map_from_arrays(array({names}), array({counts})) AS held")
+        .selectExpr("rows", "explode_outer(held) AS (column_name, value_count)")
+        .selectExpr("column_name", "rows - value_count AS missing_count", "value_count")
     )
 
 
 def approximate_medians(
     frame: DataFrame, columns: Sequence[str], rank_error: float = MEDIAN_RANK_ERROR
 ) -> DataFrame:
-    """Per column, count the finite values and estimate their median in a single scan.
+    """Per column, count the finite values and estimate their median, usually in a single scan.
 
-    The estimate's rank is within ``rank_error`` of the middle, as a share of the values.
+    The estimate's rank is always within ``rank_error`` of the middle, as a share of the values.
     """
-    median = f"percentile_approx({{0}}, 0.5, {int(1 / rank_error)})"
-    return _per_column(
-        frame,
-        {name: finite(name) for name in columns},
-        f"count({{0}}) AS value_count, {median} AS median_value",
+    found = column_values_at_ranks(frame, columns, ["n div 2"], rank_error)
+    return small_table(
+        frame.sparkSession,
+        [(c, found[c].count, *found[c].at_rank) if c in found else (c, 0, None) for c in columns],
+        "column_name string, value_count bigint, median_value double",
     )
 
 
@@ -101,12 +106,3 @@ def class_shares(frame: DataFrame, label: str) -> DataFrame:
         F.expr("100D * rows / total AS percentage"),
         percent_label("rows", "total").alias("label"),
     )
-
-
-def _per_column(frame: DataFrame, values: dict[str, str], aggregates: str) -> DataFrame:
-    """Aggregate all columns at once into a row each; ``{0}`` stands for the column's value."""
-    rows = ", ".join(
-        f"struct({text_literal(name)} AS column_name, {aggregates.format(value)})"
-        for name, value in values.items()
-    )
-    return frame.selectExpr(f"array({rows}) AS profile").selectExpr("inline_outer(profile)")

@@ -57,7 +57,7 @@ class ClassCounts:
         return min(self.zeros, self.ones)
 
     def shortfall(self, ratio: float) -> int:
-        """Synthetic rows that bring the rarer class to ``ratio`` of the other. They need two parents."""
+        """Rows that the rarer class lacks to ``ratio`` of the other; 0 without two parents."""
         goal = int(ratio * (self.total - self.rare))
         return max(goal - self.rare, 0) if self.rare >= 2 else 0
 
@@ -91,7 +91,9 @@ def oversample(
     rare = examples.where(f"label = {counts.rare_label}").selectExpr(
         "row_id AS base_id", "label", "features"
     )
-    bases = nearest_neighbours(rare, ["base_id"], SMOTE_NEIGHBOURS, carry=["features"], recall=recall)
+    bases = nearest_neighbours(
+        rare, ["base_id"], SMOTE_NEIGHBOURS, carry=["features"], recall=recall
+    )
     new_ids = examples.sparkSession.range(1, needed + 1, 1, -(-needed // _DRAWS_PER_TASK))
     draws = new_ids.select(
         "id",
@@ -171,7 +173,8 @@ def oversample_and_unlink(
 ) -> DataFrame:
     """Oversample to parity, and keep the rows that are not part of a Tomek link."""
     rows = checkpoint(oversample(examples, 1.0, seed, recall))
-    linked = tomek_links(rows, ROW_KEY, recall).selectExpr("inline(array(one, zero))", "false AS kept")
+    links = tomek_links(rows, ROW_KEY, recall)
+    linked = links.selectExpr("inline(array(one, zero))", "false AS kept")
     return rows.join(linked, list(ROW_KEY), "left").fillna({"kept": True})
 
 

@@ -69,7 +69,8 @@ def segment_statistics(spec: Spec, status: str, segments: Mapping[str, str]) ->
             covered = f"IF({inside}, {quoted(column)}, NULL)"
             for statistic in wanted:
                 result = _STATISTICS[statistic].format(value=covered, rows=rows)
-                measures[measure_name(prefix, column, statistic)] = f"IF({rows} > 0, {result}, NULL)"
+                name = measure_name(prefix, column, statistic)
+                measures[name] = f"IF({rows} > 0, {result}, NULL)"
     return measures
 
 

@@ -62,7 +62,8 @@ FROM kept, known
 NEW_APPLICATION_INDICATORS = f"""
 WITH known AS ({_value_lists("application_train")})
 SELECT sk_id_curr,
-    {" || ".join(f"{_flags(c)} || [({c} IS NULL)::INTEGER]" for c in FORM_CATEGORIES)} AS indicators,
+    {" || ".join(f"{_flags(c)} || [({c} IS NULL)::INTEGER]" for c in FORM_CATEGORIES)}
+        AS indicators,
     (4 - list_sum(indicators))::INTEGER AS unseen_values
 FROM application_test, known
 """

@@ -17,7 +17,7 @@ CLEANED_TABLE = "features_cleaned"
 
 
 def clean(table: DataFrame) -> DataFrame:
-    """Put each feature's median in place of null, NaN and infinity; drop features without a value."""
+    """Put each feature's median in place of null, NaN and infinity, and drop empty features."""
     preparation = Preparation.fit(table, numeric_columns(table, exclude=(KEY, LABEL)))
     return preparation.fill(table, keep=(KEY, LABEL))
 
@@ -39,7 +39,7 @@ def write_cleaned_table(spark: SparkSession, feature_folder: str, output_folder:
 
 
 def export_cleaned_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and clean the features in a scratch folder; show the export without category columns."""
+    """Build and clean features in a scratch folder; show the export without category columns."""
     scratch = scratch_path(spark, "cleaned")
     layout = build_feature_tables(spark, folder, scratch).layout
     cleaned = write_cleaned_table(spark, scratch, scratch)

@@ -72,7 +72,7 @@ def csv_ingest_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The type that each delivered file suggests for each column, which exposes drifting senders."""
+    """The type that each delivered file suggests for each column, to expose faulty senders."""
     return csv_lines.infer_types(read_table(spark, folder, "application_csv"), DELIVERY_LAYOUT)
 
 

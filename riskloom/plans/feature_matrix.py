@@ -15,7 +15,16 @@ from riskloom.operators.narrowing import narrowest_types
 from riskloom.operators.packing import PackedTable
 from riskloom.operators.rollup import statistics
 from riskloom.plans import applications, histories
-from riskloom.plans.catalog import CREDIT_KEY, KEY, LABEL, LOAN_KEY, SCHEMAS, SOURCE_TABLES
+from riskloom.plans.catalog import (
+    APPLICATION_TABLES,
+    CREDIT_KEY,
+    HISTORY_TABLES,
+    KEY,
+    LABEL,
+    LOAN_KEY,
+    SCHEMAS,
+    SOURCE_TABLES,
+)
 from riskloom.sources.tables import first_rows, read_tables, table_path, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
@@ -109,7 +118,8 @@ def plan_blocks(
 
     ``indicate_missing`` gives each history category a column for missing values.
     """
-    train, test, credits, reports, previous, loans, payments, cards = map(sources.get, SOURCE_TABLES)
+    train, test = map(sources.get, APPLICATION_TABLES)
+    credits, reports, previous, loans, payments, cards = map(sources.get, HISTORY_TABLES)
     stacked = applications.stack_applications(train, test)
     learn = partial(histories.learn_categories, indicate_missing=indicate_missing)
     form, vocabulary, *history_blocks = run_concurrently(
@@ -204,7 +214,8 @@ def feature_block_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def _declared_number_types() -> dict[str, str]:
     """The types of the known form fields, which CSV inference may have judged differently."""
     fields = T.StructType.fromDDL(SCHEMAS["application_train"])
-    return {f.name: f.dataType.simpleString() for f in fields if isinstance(f.dataType, T.NumericType)}
+    numbers = [field for field in fields if isinstance(field.dataType, T.NumericType)]
+    return {field.name: field.dataType.simpleString() for field in numbers}
 
 
 def _join_blocks(blocks: Mapping[str, DataFrame]) -> PackedTable:

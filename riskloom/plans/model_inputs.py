@@ -32,7 +32,7 @@ def as_examples(labelled: DataFrame, preparation: Preparation) -> DataFrame:
 
 
 def read_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, Preparation]:
-    """The labelled applications as examples of the deployed features, and how they were prepared."""
+    """The labelled applications as examples of the deployed features, and their preparation."""
     labelled = with_payment_rate(read_labelled(spark, folder))
     preparation = Preparation.fit(labelled, MODEL_FEATURES)
     return as_examples(labelled, preparation), preparation

@@ -7,7 +7,6 @@ from riskloom.functions.outcomes import outcome_columns
 from riskloom.functions.sql_text import text_literal
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators import metrics
-from riskloom.operators.columns import fan_out
 from riskloom.plans.applications import with_known_outcome, with_payment_rate
 from riskloom.plans.catalog import KEY, LABEL
 from riskloom.sources.tables import read_table, write_table
@@ -85,11 +84,11 @@ def score_applicant_range(
     scorecard = load_scorecard(spark, folder)
     found = read_table(spark, folder, "application_train").where(F.col(KEY).between(first, last))
     scored = score_applications(found, scorecard)
-    inputs = [
-        {"feature": text_literal(name), "scaled_value": value, "predicted": "predicted"}
-        for name, value in scorecard.scaled_inputs(scored).items()
-    ]
-    return fan_out(scored, [KEY], inputs)
+    inputs = ", ".join(
+        f"{text_literal(name)}, {value}" for name, value in scorecard.scaled_inputs(scored).items()
+    )
+    one_per_row = f"explode(CAST(map({inputs}) AS map<string, double>)) AS (feature, scaled_value)"
+    return scored.selectExpr(KEY, one_per_row, "predicted")
 
 
 def predicted_defaulters(spark: SparkSession, folder: str) -> DataFrame:

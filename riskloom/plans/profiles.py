@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
 from riskloom.functions.sql_text import text_literal
 from riskloom.operators import profiling
 from riskloom.operators.columns import fan_out, numeric_columns, stack_tables, text_columns
@@ -60,7 +61,7 @@ def history_repeat_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approximate_history_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimated median of every numeric history column other than the ids, from one scan."""
+    """An estimated median of every numeric history column other than the ids."""
 
     def medians(_: str, table: DataFrame) -> DataFrame:
         amounts = [name for name in numeric_columns(table) if not name.startswith("sk_id_")]
@@ -98,7 +99,8 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
     The keys of all tables are counted in one grouping, which takes the place of five outer joins.
     """
-    tables = read_tables(spark, folder, [name for name in SOURCE_TABLES if name != "bureau_balance"])
+    with_applicant = [name for name in SOURCE_TABLES if name != "bureau_balance"]
+    tables = read_tables(spark, folder, with_applicant)
     stacked = stack_applications(tables.pop("application_train"), tables.pop("application_test"))
     keyed = {"applications": without_unknown_gender(stacked), **tables}
     origins = {name: number for number, name in enumerate(keyed)}
@@ -154,7 +156,8 @@ def _per_table(
     names: Sequence[str],
     report: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
-    return stack_tables(
-        report(name, table).selectExpr(f"{text_literal(name)} AS table_name", "*")
-        for name, table in read_tables(spark, folder, names).items()
-    )
+    def titled(name: str) -> DataFrame:
+        rows = report(name, read_table(spark, folder, name))
+        return rows.selectExpr(f"{text_literal(name)} AS table_name", "*")
+
+    return stack_tables(map_concurrently(spark, titled, names))

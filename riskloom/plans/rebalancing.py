@@ -22,7 +22,7 @@ def defaulter_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approximate_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Five close neighbours of every application by all numeric features; nearly all are nearest."""
+    """Five close neighbours of each application by all numeric features, nearly all the nearest."""
     labelled = read_labelled(spark, folder)
     return _neighbour_pairs(as_examples(labelled, prepare_all_features(labelled)), NEIGHBOUR_RECALL)
 
@@ -36,7 +36,7 @@ def tomek_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edited_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Per application, how many of its three nearest neighbours ended alike, and whether all did."""
+    """Per application, how many of its three nearest neighbours ended alike, and if all did."""
     examples, _ = read_examples(spark, folder)
     edited = resampling.edit_by_neighbours(examples, ["row_id"]).drop("features")
     return edited.withColumnsRenamed({"row_id": KEY, "label": LABEL})

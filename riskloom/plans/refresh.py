@@ -56,4 +56,5 @@ class StoredPosCashBlock:
 
 def _summarise(statements: DataFrame, delivery: int) -> DataFrame:
     span = dict.fromkeys(_DELIVERY_SPAN, f"{delivery}L")
-    return incremental.partial_results(statements, KEY, POS_CASH_SPEC).selectExpr("*", *aliased(span))
+    partial = incremental.partial_results(statements, KEY, POS_CASH_SPEC)
+    return partial.selectExpr("*", *aliased(span))

@@ -26,8 +26,7 @@ def answer_requests(calls: DataFrame, scorecard: Scorecard) -> DataFrame:
     A request is valid if its record gives every model feature a finite number. Any other gets an
     ``error`` in place of a score, and never fails the job.
     """
-    numbers = [payloads.member_number(f"_members.{quoted(name)}") for name in scorecard.features]
-    inputs = [f"_inputs[{position}]" for position in range(len(numbers))]
+    inputs = [f"_inputs[{position}]" for position in range(len(scorecard.features))]
     faults = " ".join(
         f"WHEN (abs({value}) < double('inf')) IS NOT TRUE "
         f"THEN {text_literal(f'{name} is not given as one finite number')}"
@@ -41,7 +40,7 @@ def answer_requests(calls: DataFrame, scorecard: Scorecard) -> DataFrame:
     parsed = (
         calls.selectExpr("*", f"{payloads.request_record('request_body')} AS _record")
         .selectExpr("*", f"{payloads.record_members('_record', scorecard.features)} AS _members")
-        .selectExpr("*", f"array({', '.join(numbers)}) AS _inputs")
+        .selectExpr("*", f"{payloads.member_numbers('_members', scorecard.features)} AS _inputs")
         .selectExpr("*", f"{error} AS error")
     )
     return scorecard.score_scaled(parsed, inputs).selectExpr(
@@ -59,9 +58,10 @@ def read_responses(calls: DataFrame) -> DataFrame:
 
     The class is ``remote_prediction``; its probabilities are ``remote_0`` and ``remote_1``.
     """
+    members = payloads.response_members("response_body")
     return (
         calls.selectExpr("*", f"status_code <=> {HTTP_OK} AS succeeded")
-        .selectExpr("*", f"IF(succeeded, {payloads.response_members('response_body')}, NULL) AS _said")
+        .selectExpr("*", f"IF(succeeded, {members}, NULL) AS _said")
         .selectExpr(
             "*",
             f"{payloads.response_class('_said')} AS remote_prediction",
@@ -75,7 +75,7 @@ def read_responses(calls: DataFrame) -> DataFrame:
 def once_per_call(results: DataFrame) -> DataFrame:
     """Drop the results of calls that were logged again.
 
-    A repeat is an exact copy, so it is cheapest to drop once the bulky bodies have been parsed away.
+    A repeat is an exact copy, so it is cheapest to drop once the bulky bodies are parsed away.
     """
     return results.distinct()
 
@@ -84,7 +84,8 @@ def write_responses(calls: DataFrame, scorecard: Scorecard, output_folder: str)
     """Write a JSON response per valid call, set the others aside, and return all answers."""
     answered = answer_requests(calls, scorecard)
     faulty_body = "IF(valid, NULL, request_body) AS request_body"
-    answers = checkpoint(once_per_call(answered.selectExpr("call_id", *ANSWER_COLUMNS, faulty_body)))
+    answers = answered.selectExpr("call_id", *ANSWER_COLUMNS, faulty_body)
+    answers = checkpoint(once_per_call(answers))
     body = payloads.response_body("prediction", "probability_0", "probability_1")
     outputs = {
         RESPONSES_TABLE: answers.where("valid").selectExpr("call_id", f"{body} AS response_body"),
@@ -125,7 +126,7 @@ def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remote_local_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Count calls by the remote service's class and the saved model's; -1 stands for no decision."""
+    """Count calls by the remote service's class and the saved model's; -1 means no decision."""
     calls = read_responses(read_table(spark, folder, "scoring_calls"))
     decisions = answer_requests(calls, load_scorecard(spark, folder)).selectExpr(
         "call_id",

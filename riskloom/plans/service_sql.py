@@ -13,7 +13,7 @@ WITH calls AS (
 ), terms AS (
     SELECT call_id, sent_at, feature, weight, (record -> ('$."' || feature || '"')) AS member,
         if(len(json_keys(member)) = 1, (member -> '$.*')[1], member) AS bare,
-        CASE WHEN feature = 'intercept' THEN 1
+        CASE WHEN feature = 'intercept' AND json_type(record) = 'OBJECT' THEN 1
             WHEN json_type(bare) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(bare AS DOUBLE)
         END AS number
     FROM records, saved_model

@@ -34,7 +34,8 @@ def write_csv(
     """
     floating = [] if all_finite else columns.columns_of_type(frame, columns.FLOATING_TYPES)
     spelled = {
-        name: f"replace(string(nanvl({quoted(name)}, NULL)), 'Infinity', 'inf')" for name in floating
+        name: f"replace(string(nanvl({quoted(name)}, NULL)), 'Infinity', 'inf')"
+        for name in floating
     }
     if _is_windows(encoding):
         for name in columns.text_columns(frame):
@@ -72,7 +73,7 @@ def read_csv(
 ) -> DataFrame:
     """Read delivered CSV files, lower-casing the header and inferring types from all rows.
 
-    All of ``csv_fields.MISSING_SPELLINGS`` are missing. ``text_columns`` stay text whatever they hold.
+    All of ``csv_fields.MISSING_SPELLINGS`` are missing, and ``text_columns`` always stay text.
     """
     raw = _scan(spark, path, encoding, None, multiLine=_has_quoted_line_breaks(spark, path))
     cleared = {name.lower(): csv_fields.without_missing(quoted(name)) for name in raw.columns}

@@ -65,7 +65,7 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def infer_types(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file and column, count the values of all intact records and find a type that holds them."""
+    """Per file and column, count the values of intact records and find a type that holds them."""
     texts = _text_names(layout)
     levels = {text: f"IF(intact, {csv_fields.type_level(text)}, NULL)" for text in texts.values()}
     summaries = [

@@ -47,7 +47,9 @@ def first_rows(table: DataFrame, count: int) -> DataFrame:
     return checkpoint(earliest.drop("_place"))
 
 
-def write_table(frame: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+def write_table(
+    frame: DataFrame, folder: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Write a table over its earlier version and return it as stored."""
     path = table_path(folder, name, file_format)
     if file_format == "csv":

@@ -12,7 +12,13 @@ from riskloom.plans.catalog import SCHEMAS
 from riskloom.plans.portfolio import load_scorecard
 from riskloom.plans.service import answer_requests, read_responses
 from riskloom.sources.tables import table_path
-from riskloom.streaming.runner import RunningJob, append_rows, read_stream, upsert_rows
+from riskloom.streaming.runner import (
+    RunningJob,
+    append_rows,
+    first_arrivals,
+    read_stream,
+    upsert_rows,
+)
 from riskloom.workspace import scratch_path
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
@@ -30,7 +36,7 @@ def start_request_scoring(
     answers = answer_requests(calls, scorecard).selectExpr(
         "call_id", "sent_at", "valid", "prediction", "probability_1 AS probability"
     )
-    return append_rows(answers.dropDuplicates(["call_id"]), output_folder, interval)
+    return append_rows(first_arrivals(answers, ["call_id"]), output_folder, interval)
 
 
 def start_daily_counts(
@@ -40,7 +46,7 @@ def start_daily_counts(
     decisions = read_responses(calls).selectExpr(
         "call_id", f"{_UTC_DAY} AS call_date", "succeeded", "remote_prediction"
     )
-    days = decisions.dropDuplicates(["call_id"]).groupBy("call_date")
+    days = first_arrivals(decisions, ["call_id"]).groupBy("call_date")
     counts = days.agg(
         F.expr("count(1) AS calls"),
         F.expr("count_if(NOT succeeded) AS failed_calls"),

@@ -7,7 +7,7 @@ from riskloom.operators.rollup import measure_name, roll_up
 from riskloom.plans.catalog import KEY, SCHEMAS
 from riskloom.plans.histories import INSTALLMENT_MEASURES, with_lateness
 from riskloom.sources.tables import table_path
-from riskloom.streaming.runner import RunningJob, read_stream, upsert_rows
+from riskloom.streaming.runner import RunningJob, first_arrivals, read_stream, upsert_rows
 from riskloom.workspace import scratch_path
 
 _VERSION = "num_instalment_version"
@@ -27,8 +27,9 @@ def start_installment_features(
     A stream cannot count distinct values. So every schedule version that is new for an applicant
     adds one marker row, and markers and payments are counted apart.
     """
-    versions = payments.where(f"{_VERSION} IS NOT NULL").select(KEY, _VERSION).dropDuplicates()
-    rows = stack_tables([with_lateness(payments), versions.selectExpr(KEY, "true AS _marker")])
+    versions = payments.where(f"{_VERSION} IS NOT NULL").select(KEY, _VERSION)
+    markers = first_arrivals(versions, versions.columns).selectExpr(KEY, "true AS _marker")
+    rows = stack_tables([with_lateness(payments), markers])
     counts = {
         measure_name("instal", _VERSION, "nunique"): "count(_marker)",
         "instal_count": "count_if(_marker IS NULL)",

@@ -4,9 +4,10 @@ A job keeps its progress and its table under one output folder. Starting it agai
 resumes it. Unless given an ``interval``, it works through the files that are there and then stops.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +39,21 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let through the first row of each key, however much later its copies come.
+
+    A stream's ``dropDuplicates`` shuffles every row. Copies are therefore thinned out first, batch
+    by batch, so that one key that makes up much of the input does not swamp a task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_row = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from by_row.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 def append_rows(rows: DataFrame, output_folder: str, interval: str | None = None) -> RunningJob:
     """Start adding a stream's rows to a Parquet table."""
     path = f"{output_folder}/table"
@@ -56,4 +72,6 @@ def upsert_rows(
 
 def _writer(rows: DataFrame, output_folder: str, interval: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{output_folder}/progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)

@@ -10,7 +10,17 @@ import pyarrow.parquet as pq
 from riskloom.plans.catalog import MODEL_FEATURES
 from tests.support import INF, NAN, read_arrow
 
-AWKWARD_TEXT = ["a.b`c", "${env:HOME}", "it's \\ \"x\"", "two\nlines", "cr\r\nlf", " 😀 ", "～", "İ", "i"]
+AWKWARD_TEXT = [
+    "a.b`c",
+    "${env:HOME}",
+    "it's \\ \"x\"",
+    "two\nlines",
+    "cr\r\nlf",
+    " 😀 ",
+    "～",
+    "İ",
+    "i",
+]
 
 _RECORD = dict.fromkeys(MODEL_FEATURES, 0.5)
 _REQUESTS = [
@@ -97,7 +107,10 @@ ODD_ROWS = {
     ]
     * 2,
     "application_csv": [
-        *({"line_id": 10**15 * n - 5, "file_name": "odd.csv", "line": x} for n, x in enumerate(_LINES)),
+        *(
+            {"line_id": 10**15 * n - 5, "file_name": "odd.csv", "line": line}
+            for n, line in enumerate(_LINES)
+        ),
         {"line_id": -9, "file_name": "only broken.csv", "line": '"'},
         {"line_id": -8, "file_name": "short.csv", "line": "1"},
     ],

@@ -62,7 +62,8 @@ def test_types_are_inferred_past_missing_spellings_and_line_breaks(spark, tmp_pa
 
 
 def test_a_windows_dictionary_is_decoded_and_audited(spark, tmp_path, caplog):
-    text = 'entry_id,table_name,column_name,description\n2,t,a,"café €, “x”\ny"\n1,,a, b \n3,t,,\n4,t,"",\n'
+    header = "entry_id,table_name,column_name,description"
+    text = f'{header}\n2,t,a,"café €, “x”\ny"\n1,,a, b \n3,t,,\n4,t,"",\n'
     (tmp_path / "notes.csv").write_bytes(text.encode("cp1252"))
     with caplog.at_level("INFO", "riskloom"):
         entries = dictionary.read_dictionary(spark, str(tmp_path / "notes.csv"))
@@ -78,7 +79,8 @@ def test_a_windows_dictionary_is_decoded_and_audited(spark, tmp_path, caplog):
 
 def test_windows_export_writes_the_right_bytes(spark, tmp_path):
     text = "é€Ÿ\x81\x80工😀"
-    write_csv(small_table(spark, [(text,)], "t string").coalesce(1), str(tmp_path / "out"), "cp1252")
+    table = small_table(spark, [(text,)], "t string")
+    write_csv(table.coalesce(1), str(tmp_path / "out"), "cp1252")
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_bytes() == f"t\n{text}\n".encode("cp1252", errors="replace")
 

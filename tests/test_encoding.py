@@ -39,8 +39,9 @@ def test_too_many_values_stop_the_fit_rather_than_lose_some(spark):
 
 @pytest.mark.parametrize("max_inline_codes", [100, 1], ids=["inlined", "joined"])
 def test_codes_follow_first_appearance(spark, max_inline_codes):
-    rows = [(1, 1, "a", None), (0, 9, "a", None), (0, 3, "z", None), (0, 4, None, None), (1, 0, "Z", None)]
-    table = small_table(spark, rows, "part int, id int, c string, empty string")
+    rows = [(1, 1, "a"), (0, 9, "a"), (0, 3, "z"), (0, 4, None), (1, 0, "Z")]
+    table = small_table(spark, rows, "part int, id int, c string")
+    table = table.selectExpr("*", "string(NULL) AS empty")
     assert rows_of(factorize(table, ["c", "empty"], ["part", "id"], max_inline_codes)) == [
         (0, 3, 0, -1),
         (0, 4, -1, -1),

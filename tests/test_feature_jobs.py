@@ -54,7 +54,8 @@ def test_category_shares_are_written_as_columns(built_features, folder):
 
 
 def test_block_shapes_add_up_to_the_written_table(spark, folder, built_features):
-    shapes = {row.block: row for row in feature_matrix.feature_block_shapes(spark, folder).collect()}
+    report = feature_matrix.feature_block_shapes(spark, folder)
+    shapes = {row.block: row for row in report.collect()}
     repeated_keys = len(shapes) - 1
     width = sum(shape.column_count for shape in shapes.values()) - repeated_keys
     assert width == len(built_features[1].labelled.columns)
@@ -62,7 +63,9 @@ def test_block_shapes_add_up_to_the_written_table(spark, folder, built_features)
     assert shapes["bureau_features"].row_count == len(applicants)
 
 
-def test_csv_sources_with_extra_columns_replace_an_earlier_run(spark, built_features, tmp_path, caplog):
+def test_csv_sources_with_extra_columns_replace_an_earlier_run(
+    spark, built_features, tmp_path, caplog
+):
     source = data_folder("sf0.001")
     for name in SOURCE_TABLES:
         table = read_arrow(source, name)
@@ -87,7 +90,8 @@ def test_csv_sources_with_extra_columns_replace_an_earlier_run(spark, built_feat
 
 def test_a_missing_column_stops_the_job_before_it_writes(spark, folder, tmp_path):
     source = shutil.copytree(folder, tmp_path / "in")
-    pq.write_table(read_arrow(folder, "bureau").drop_columns("amt_annuity"), source / "bureau.parquet")
+    incomplete = read_arrow(folder, "bureau").drop_columns("amt_annuity")
+    pq.write_table(incomplete, source / "bureau.parquet")
     with pytest.raises(MissingColumnsError, match="bureau.*amt_annuity"):
         feature_matrix.build_feature_tables(spark, str(source), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

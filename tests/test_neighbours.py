@@ -46,7 +46,7 @@ def search(spark, points: np.ndarray, k: int, **options) -> list[list[tuple[floa
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.sampled_from(KINDS), st.integers(1, 900), st.integers(1, 7), st.integers(0, 99))
+@given(st.sampled_from(KINDS), st.integers(1, 2500), st.integers(1, 7), st.integers(0, 99))
 def test_search_within_a_cell_is_exact(kind, size, k, seed):
     points, queries = cloud(kind, size, seed), cloud(kind, 50, seed + 1)
     apart = distances(queries, points)

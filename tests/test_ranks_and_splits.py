@@ -30,7 +30,7 @@ INTEGERS = [
 
 
 @pytest.mark.parametrize("max_fetched", [0, 250_000], ids=["splitting", "fetching"])
-@pytest.mark.parametrize("kind, groups", [("double", DOUBLES), ("long", INTEGERS)], ids=["double", "long"])
+@pytest.mark.parametrize("kind, groups", [("double", DOUBLES), ("long", INTEGERS)])
 def test_values_at_ranks_equal_a_sort(spark, kind, groups, max_fetched):
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
     table = small_table(spark, rows, f"group int, value {kind}")
@@ -60,13 +60,15 @@ def test_rows_are_numbered_without_groups(spark):
 
 
 def test_top_k_breaks_ties_by_name_and_puts_nulls_last(spark):
-    table = small_table(spark, [("b", 1), ("a", 1), ("c", None), ("d", 2)], "name string, score int")
+    rows = [("b", 1), ("a", 1), ("c", None), ("d", 2)]
+    table = small_table(spark, rows, "name string, score int")
     assert rows_of(top_k(table, "score", "name", 2, "rank")) == [("a", 1, 2), ("d", 2, 1)]
 
 
 @pytest.mark.parametrize("size", [0, 1, 10, 5001])
 def test_exactly_thirty_percent_rounded_up_are_held_out(spark, size):
-    assert with_holdout(spark.range(size), "id").where("held_out").count() == math.ceil(3 * size / 10)
+    held_out = with_holdout(spark.range(size), "id").where("held_out")
+    assert held_out.count() == math.ceil(3 * size / 10)
 
 
 def test_the_holdout_is_even_and_depends_only_on_ids_and_seed(spark):

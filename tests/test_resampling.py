@@ -57,7 +57,8 @@ def test_rows_stay_after_oversampling_only_if_three_neighbours_agree(spark, fold
     table = in_key_order(rebalancing.smote_enn(spark, folder))
     labels = table.target.to_numpy()
     assert labels.mean() == 0.5
-    assert table.kept.tolist() == (labels[nearest_others(table, 3)] == labels[:, None]).all(1).tolist()
+    agreeing = labels[nearest_others(table, 3)] == labels[:, None]
+    assert table.kept.tolist() == agreeing.all(axis=1).tolist()
 
 
 @pytest.mark.parametrize("query", [rebalancing.random_undersample, rebalancing.smote_undersample])

@@ -13,7 +13,7 @@ ALL_STATISTICS = ("min", "max", "mean", "sum", "var", "nunique", "size")
 
 
 def test_statistics_skip_missing_values_but_not_infinities(spark):
-    groups = {1: [None, NAN], 2: [5.0], 3: [1.0, INF], 4: [INF, -INF], 5: [1.0, 3.0, 3.0, 5.0, None]}
+    groups = {1: [None, NAN], 2: [5], 3: [1, INF], 4: [INF, -INF], 5: [1, 3, 3, 5, None]}
     rows = [(key, value) for key, values in groups.items() for value in values]
     table = small_table(spark, rows, "key int, v double")
     assert rows_of(roll_up(table, "key", statistics({"v": ALL_STATISTICS}))) == [
@@ -28,7 +28,8 @@ def test_statistics_skip_missing_values_but_not_infinities(spark):
 def test_an_empty_segment_is_null_but_one_with_only_gaps_sums_to_zero(spark):
     rows = [(1, "Active", 100.0), (1, "Closed", 300.0), (2, "Active", None), (3, "active", 50.0)]
     table = small_table(spark, rows, "key int, state string, v double")
-    block = roll_up(table, "key", segment_statistics({"v": ["sum", "size"]}, "state", {"a": "Active"}))
+    measures = segment_statistics({"v": ["sum", "size"]}, "state", {"a": "Active"})
+    block = roll_up(table, "key", measures)
     assert block.columns == ["key", "a_v_sum", "a_v_size"]
     assert rows_of(block) == [(1, 100.0, 1), (2, 0.0, 1), (3, None, None)]
 
@@ -45,10 +46,12 @@ def test_category_statistics_equal_those_of_explicit_indicators(spark):
 
 
 def test_merged_partial_results_equal_one_rollup(spark):
-    table = spark.range(200).selectExpr("id", "id % 7 AS key", "IF(id % 7 * (id % 3) > 0, id, NULL) v")
+    with_gaps = "IF(id % 7 > 0 AND id % 3 > 0, id, NULL) AS v"
+    table = spark.range(200).selectExpr("id", "id % 7 AS key", with_gaps)
     spec = {"v": ("min", "max", "mean", "sum", "size")}
     early, late = (
-        incremental.partial_results(table.where(part), "key", spec) for part in ("id < 5", "id >= 5")
+        incremental.partial_results(table.where(part), "key", spec)
+        for part in ("id < 5", "id >= 5")
     )
     merged = roll_up(early.union(late), "key", incremental.merging_measures(spec))
     assert_same_table(

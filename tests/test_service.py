@@ -100,9 +100,9 @@ def test_written_responses_decode_to_the_answers(spark, folder, tmp_path):
     answers = service.write_responses(calls, load_scorecard(spark, folder), str(tmp_path))
     written = read_table(spark, str(tmp_path), service.RESPONSES_TABLE)
     decoded = service.read_responses(written.selectExpr("*", "200 AS status_code"))
-    assert rows_of(decoded.select("call_id", "remote_prediction", "remote_0", "remote_1")) == rows_of(
-        answers.where("valid").select("call_id", "prediction", "probability_0", "probability_1")
-    )
+    given = answers.where("valid").select("call_id", "prediction", "probability_0", "probability_1")
+    read_back = decoded.select("call_id", "remote_prediction", "remote_0", "remote_1")
+    assert rows_of(read_back) == rows_of(given)
     set_aside = read_table(spark, str(tmp_path), service.INVALID_TABLE)
     assert rows_of(set_aside.select("call_id", "error")) == rows_of(
         answers.where("NOT valid").select("call_id", "error")
@@ -110,7 +110,7 @@ def test_written_responses_decode_to_the_answers(spark, folder, tmp_path):
 
 
 def test_every_request_shape_carries_the_prepared_values(spark, folder):
-    vectors = {row[0]: row.features for row in model_inputs.model_input_vectors(spark, folder).collect()}
+    vectors = dict(model_inputs.model_input_vectors(spark, folder).drop("target").collect())
     requests = service.encode_requests(spark, folder).collect()
     assert len(requests) == 4 * len(vectors)
     for key, shape, body in requests:

@@ -49,7 +49,8 @@ def test_penalised_fits_are_optimal(spark, larger_folder):
         weights = np.array(weights)
         margin = points @ weights + intercept
         size = np.abs(weights).sum() if penalty == "l1" else weights @ weights / 2
-        assert objective == pytest.approx(c * (np.logaddexp(0, margin) - labels * margin).sum() + size)
+        loss = (np.logaddexp(0, margin) - labels * margin).sum()
+        assert objective == pytest.approx(c * loss + size)
 
         residual = 1 / (1 + np.exp(-margin)) - labels
         slope = c * residual @ points
@@ -66,7 +67,7 @@ def test_the_baseline_is_calibrated_saved_and_reported(spark, larger_folder, tmp
     fitted, unseen = scored[~scored.held_out], scored[scored.held_out]
     assert fitted.probability.mean() == pytest.approx(fitted.target.mean(), abs=1e-6)
     assert pairwise_auc(unseen.target.to_numpy(), unseen.probability.to_numpy()) > 0.65
-    assert "held out" in caplog.text and (tmp_path / "models/logistic_standard").is_dir()
+    assert "held-out F2" in caplog.text and (tmp_path / "models/logistic_standard").is_dir()
 
 
 def test_a_tuned_model_scores_only_real_rows_and_finds_defaults(spark, larger_folder):
