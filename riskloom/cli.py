@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.scorecard import Scorecard
 from riskloom.plans import (
     cleaning,
     decisions,
@@ -170,10 +171,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     settings = SESSION_SETTINGS | dict(setting.split("=", 1) for setting in args.conf)
     with SparkSession.builder.appName("riskloom").config(map=settings).getOrCreate() as spark:
-        summary = args.job(spark, args)
+        try:
+            summary = args.job(spark, args)
+        except (FileExistsError, FileNotFoundError, ValueError) as error:
+            raise SystemExit(f"riskloom: {error}") from error
         if summary is not None:
             summary.show(SHOWN_ROWS, truncate=60)
 
 
-def _scorecard(spark: SparkSession, args: Arguments):
+def _scorecard(spark: SparkSession, args: Arguments) -> Scorecard:
     return portfolio.load_scorecard(spark, args.model or args.input)

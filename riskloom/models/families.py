@@ -114,10 +114,11 @@ BOOSTED_BY_WEIGHTING = Family(
 )
 
 # The depth limit keeps the size of a forest bounded, however many rows it is fitted to.
+# Remembering the node that each row has reached saves walking all trees again at every level.
 FOREST = Family(
     name="forest",
     learner=RandomForestClassifier,
     grid=grid(min_split_rows=(2, 4)),
-    fixed={"numTrees": TREES, "maxDepth": 16, "seed": DEFAULT_SEED},
+    fixed={"numTrees": TREES, "maxDepth": 16, "cacheNodeIds": True, "seed": DEFAULT_SEED},
     translate=_smallest_split,
 )

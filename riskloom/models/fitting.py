@@ -15,9 +15,8 @@ from riskloom.operators.preparation import Preparation
 from riskloom.operators.resampling import ROW_KEY, ClassCounts
 from riskloom.workspace import checkpoint
 
-MIN_VALUES_PER_TASK = 1_000_000
+MIN_VALUES_PER_TASK = 200_000
 MAX_VALUES_PER_TASK = 16_000_000
-_TASKS_BEFORE_GROWING = 64
 
 # Declaring both classes saves MLlib a scan, and keeps a model two-class if one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -26,12 +25,11 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def task_count(examples: DataFrame) -> int:
     """Partitions for fitting to about these examples.
 
-    A fit is hundreds of short passes, so more tasks than the data warrants only slow it down. The
-    number ignores the size of the cluster, which must not affect a model.
+    A fit is hundreds of passes, and in each every task sends statistics of the model's size. So
+    tasks grow in size as well as in number. The cluster plays no part: it must not affect a model.
     """
     values = examples.selectExpr("coalesce(sum(size(features)), 0)").first()[0]
-    small_tasks = min(values / MIN_VALUES_PER_TASK, _TASKS_BEFORE_GROWING)
-    return math.ceil(max(small_tasks, values / MAX_VALUES_PER_TASK, 1))
+    return math.ceil(max(math.sqrt(values / MIN_VALUES_PER_TASK), values / MAX_VALUES_PER_TASK, 1))
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+Extent = tuple[np.ndarray, np.ndarray]
+
 LEAF = -1
 
 _ROWS_PER_BLOCK = 512
-_QUERIES_PER_STEP = 16_384
+_QUERY_VALUES_PER_STEP = 400_000
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -61,10 +62,12 @@ class SplitTree:
             cells[rows] = self.left[node] + (points[rows, self.axis[node]] > self.cut[node])
         return cells
 
-    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+    def cells_within(
+        self, points: np.ndarray, radius: np.ndarray, extent: Extent
+    ) -> tuple[np.ndarray, ...]:
         """``(point, cell, distance to it)`` for every cell that a point's radius reaches."""
         limit = np.square(radius) * _ROUNDING_MARGIN
-        low, high = self._extent
+        low, high = extent
         rows = np.arange(len(points))
         node, gap, reached = np.zeros_like(rows), np.zeros(len(rows)), []
         while True:
@@ -80,8 +83,7 @@ class SplitTree:
             node = np.concatenate([left + (value > cut), (left + (value <= cut))[cross]])
             rows, gap = np.concatenate([rows, rows[cross]]), np.concatenate([gap, far_gap[cross]])
 
-    @cached_property
-    def _extent(self) -> tuple[np.ndarray, np.ndarray]:
+    def extent(self) -> Extent:
         """Where each node's region starts and ends along the axis that the node cuts."""
         size = len(self.axis)
         low, high, parent = np.full(size, -np.inf), np.full(size, np.inf), np.zeros(size, int)
@@ -120,9 +122,9 @@ def nearest(
     """
     tree = SplitTree.grow(points, _ROWS_PER_BLOCK, k)
     blocks = {cell: _first_copies(points, rows, k) for cell, rows in _groups(tree.cell_of(points))}
-    found = []
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(start, start + _QUERIES_PER_STEP)
+    found, step_size = [], max(_QUERY_VALUES_PER_STEP // points.shape[1], 1)
+    for start in range(0, len(queries), step_size):
+        step = slice(start, start + step_size)
         query, point = _shortlist(queries[step], radius[step], points, tree, blocks, k)
         query += start
         distance = np.sqrt(np.square(queries[query] - points[point]).cumsum(axis=1)[:, -1])
@@ -164,7 +166,7 @@ def _shortlist(
     home = tree.cell_of(queries)
     for cell, asking in _groups(home):
         compare(asking, blocks[cell])
-    rows, cells, _ = tree.cells_within(queries, np.sqrt(bound))
+    rows, cells, _ = tree.cells_within(queries, np.sqrt(bound), tree.extent())
     elsewhere = cells != home[rows]
     rows = rows[elsewhere]
     for cell, at in _groups(cells[elsewhere]):

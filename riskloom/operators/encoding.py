@@ -39,6 +39,11 @@ class Indicator:
     value: str | None
     name: str
 
+    @property
+    def label(self) -> str:
+        """``column_value`` as it stands, for reports; unlike ``name``, it need not be unique."""
+        return _label(self.column, self.value)
+
     @property
     def condition(self) -> str:
         """SQL that is true where the indicator is 1 and false everywhere else."""
@@ -178,7 +183,7 @@ def _indicator_names(
     """
     used, names = {_case_blind(name) for name in taken}, {}
     for column, value in pairs:
-        name = _UNSAFE_IN_NAMES.sub("_", f"{column}_{MISSING_SUFFIX if value is None else value}")
+        name = _UNSAFE_IN_NAMES.sub("_", _label(column, value))
         while _case_blind(name) in used:
             name += f"_{zlib.crc32((value or '').encode()) & 0xFFFF:04x}"
         used.add(_case_blind(name))
@@ -186,5 +191,9 @@ def _indicator_names(
     return names
 
 
+def _label(column: str, value: str | None) -> str:
+    return f"{column}_{MISSING_SUFFIX if value is None else value}"
+
+
 def _case_blind(name: str) -> str:
     return name.replace("İ", "I").upper().casefold()

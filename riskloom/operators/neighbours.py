@@ -88,6 +88,11 @@ def nearest_neighbours(
     return found.selectExpr(*map(quoted, points.columns), others)
 
 
+def _regular_cell_rows(rows: int, width: int) -> int:
+    even_share = max(rows // _CELLS_BEFORE_GROWING, MIN_CELL_ROWS)
+    return max(min(even_share, MAX_CELL_ROWS, MAX_CELL_VALUES // width), rows // MAX_CELLS)
+
+
 class _Search:
     """The stages of one search for the ``wanted`` nearest rows, which include the row itself.
 
@@ -108,9 +113,8 @@ class _Search:
         self.rows, self.width = points.selectExpr(
             "count(1)", "coalesce(max(size(features)), 1)"
         ).first()
-        even_share = max(self.rows // _CELLS_BEFORE_GROWING, MIN_CELL_ROWS)
-        self.cell_rows = cell_rows or min(even_share, MAX_CELL_ROWS, MAX_CELL_VALUES // self.width)
-        self.cell_goal = min(self.rows / self.cell_rows, MAX_CELLS)
+        self.cell_rows = cell_rows or _regular_cell_rows(self.rows, self.width)
+        self.cell_goal = self.rows / self.cell_rows
         self.tree = self._cut_space(points)
         self.placed = points.withColumn("_cell", self._cell_in(self.tree))
         self.crowded = self._busy_cells(self.placed)
@@ -174,17 +178,20 @@ class _Search:
         for wave in range(1, waves + 1):
             sample_rows = self.cell_goal ** (wave / waves) * most
             sample = points.where(self._sampled(sample_rows / self.rows)).select("features")
+            # Later samples grow with the table, and the copies of a vector would meet in one task.
+            sample = sample if wave == 1 else sample.distinct()
             by_cell = sample.withColumn("_cell", self._cell_in(shared)).groupBy("_cell")
             subtrees = sorted(by_cell.applyInArrow(divide, schema).collect())
             tree = tree.graft({cell: SplitTree(*map(np.array, rest)) for cell, *rest in subtrees})
-            shared = self.spark.sparkContext.broadcast(astuple(tree))
+            shared = self.spark.sparkContext.broadcast((astuple(tree), tree.extent()))
         return shared
 
     def _cell_in(self, tree: Broadcast | None) -> Column:
         width = self.width
 
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(SplitTree(*tree.value).cell_of(as_matrix(vectors, width)))
+            nodes, _ = tree.value
+            return pa.array(SplitTree(*nodes).cell_of(as_matrix(vectors, width)))
 
         return F.expr("0L") if tree is None else F.arrow_udf(cell_of, "long")("features")
 
@@ -194,8 +201,9 @@ class _Search:
 
         @F.arrow_udf("array<struct<cell: long, away: double>>")
         def cells_within(vectors: pa.Array, radius: pa.Array) -> pa.Array:
-            tree = SplitTree(*shared.value)
-            rows, cell, away = tree.cells_within(as_matrix(vectors, width), radius.to_numpy())
+            nodes, extent = shared.value
+            points = as_matrix(vectors, width)
+            rows, cell, away = SplitTree(*nodes).cells_within(points, radius.to_numpy(), extent)
             order = np.argsort(rows, kind="stable")
             return as_lists(rows[order], len(vectors), {"cell": cell[order], "away": away[order]})
 

@@ -101,9 +101,11 @@ def oversample(
         uniform_fraction("id", "neighbour", seed),
         uniform_fraction("id", "gap", seed),
     ).toDF("row_id", "position", "pick", "gap")
-    # Spark underrates rows that hold arrays, so it is kept from broadcasting the bases.
+    positions = number_rows(rare.select("base_id"), "position", ["base_id"])
+    # Spark underrates tables that come from arrays, so it is kept from broadcasting either one.
     synthetic = (
-        draws.join(number_rows(bases, "position", ["base_id"]).hint("merge"), "position")
+        draws.join(positions.hint("merge"), "position")
+        .join(bases.hint("merge"), "base_id")
         .selectExpr("*", "neighbours[int(pick * size(neighbours))] AS partner")
         .selectExpr(
             "true AS synthetic",

@@ -56,14 +56,23 @@ def statistics(spec: Spec, prefix: str = "") -> Measures:
     }
 
 
-def segment_statistics(spec: Spec, status: str, segments: Mapping[str, str]) -> Measures:
-    """Repeat ``spec`` for each ``{prefix: value}`` over the rows whose ``status`` is that value.
+def mark_segments(frame: DataFrame, status: str, segments: Mapping[str, str]) -> DataFrame:
+    """For each ``{prefix: value}``, flag the rows whose ``status`` is exactly that value."""
+    flags = {
+        _segment_flag(prefix): f"{quoted(status)} <=> {text_literal(value)}"
+        for prefix, value in segments.items()
+    }
+    return frame.selectExpr("*", *aliased(flags))
+
+
+def segment_statistics(spec: Spec, prefixes: Iterable[str]) -> Measures:
+    """Repeat ``spec`` over the rows of each segment that ``mark_segments`` has flagged.
 
     A key without any row in a segment gets null for all of that segment's measures, sums included.
     """
     measures = {}
-    for prefix, value in segments.items():
-        inside = f"{quoted(status)} = {text_literal(value)}"
+    for prefix in prefixes:
+        inside = quoted(_segment_flag(prefix))
         rows = _count_where(inside)
         for column, wanted in spec.items():
             covered = f"IF({inside}, {quoted(column)}, NULL)"
@@ -104,3 +113,7 @@ def segments_as_rows(block: DataFrame, key: str, spec: Spec, prefixes: Iterable[
 
 def _count_where(condition: str) -> str:
     return f"count(IF({condition}, 1, NULL))"
+
+
+def _segment_flag(prefix: str) -> str:
+    return f"_in_{prefix}"

@@ -8,9 +8,9 @@ from riskloom.functions.sql_text import quoted
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.preparation import Preparation
 from riskloom.plans.catalog import KEY, LABEL
-from riskloom.plans.feature_matrix import LABELLED_TABLE, build_feature_tables, read_feature_table
+from riskloom.plans.feature_matrix import LABELLED_TABLE, build_feature_tables
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import read_table, table_path
 from riskloom.workspace import scratch_path
 
 CLEANED_TABLE = "features_cleaned"
@@ -33,7 +33,7 @@ def refuse_gaps(table: DataFrame) -> DataFrame:
 
 def write_cleaned_table(spark: SparkSession, feature_folder: str, output_folder: str) -> DataFrame:
     """Clean the written labelled feature table, export it as headed CSV and return it as stored."""
-    cleaned = clean(read_feature_table(spark, feature_folder, LABELLED_TABLE))
+    cleaned = clean(read_table(spark, feature_folder, LABELLED_TABLE))
     path = table_path(output_folder, CLEANED_TABLE, "csv")
     return write_csv(refuse_gaps(cleaned), path, all_finite=True)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.applications import with_payment_rate
 from riskloom.sources import csv_lines
-from riskloom.sources.tables import read_table, write_table, write_tables
+from riskloom.sources.tables import read_spread_out, read_table, write_table, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 ACCEPTED_TABLE = "applications_accepted"
@@ -67,13 +67,14 @@ def ingest_files(
 
 def csv_ingest_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the delivered lines into a scratch folder, and show what became of each."""
-    lines = read_table(spark, folder, "application_csv")
+    lines = read_spread_out(spark, folder, "application_csv")
     return ingest_lines(lines, scratch_path(spark, "ingest")).drop("file_name")
 
 
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that each delivered file suggests for each column, to expose faulty senders."""
-    return csv_lines.infer_types(read_table(spark, folder, "application_csv"), DELIVERY_LAYOUT)
+    lines = read_spread_out(spark, folder, "application_csv")
+    return csv_lines.infer_types(lines, DELIVERY_LAYOUT)
 
 
 def csv_first_rows(spark: SparkSession, folder: str, cap: int | None = TRIAL_RECORDS) -> DataFrame:

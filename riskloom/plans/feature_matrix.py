@@ -25,7 +25,7 @@ from riskloom.plans.catalog import (
     SCHEMAS,
     SOURCE_TABLES,
 )
-from riskloom.sources.tables import first_rows, read_tables, table_path, write_tables
+from riskloom.sources.tables import first_rows, read_tables, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -33,20 +33,19 @@ logger = logging.getLogger(__name__)
 LABELLED_TABLE = "features_labelled"
 UNLABELLED_TABLE = "features_unlabelled"
 
-_STATUS_COLUMNS = ("credit_active", "name_contract_status")
 _FORM_COLUMNS = {KEY, *applications.CODED_COLUMNS}.union(*applications.RATIOS.values())
 
 # What each source must hold. Further columns are picked up by their type.
 REQUIRED_COLUMNS = {
     "application_train": {LABEL, *_FORM_COLUMNS},
     "application_test": _FORM_COLUMNS,
-    "bureau": {KEY, CREDIT_KEY, "credit_active", *histories.BUREAU_SPEC}.difference(
+    "bureau": {KEY, CREDIT_KEY, histories.BUREAU_STATUS, *histories.BUREAU_SPEC}.difference(
         statistics(histories.CREDIT_MONTHS_SPEC)
     ),
     "bureau_balance": {CREDIT_KEY, *histories.CREDIT_MONTHS_SPEC},
     "previous_application": {
         KEY,
-        "name_contract_status",
+        histories.PREVIOUS_STATUS,
         *histories.PREVIOUS_DAY_COLUMNS,
         *histories.PREVIOUS_SPEC.keys() - {"app_credit_perc"},
     },
@@ -104,7 +103,7 @@ class FeatureTables:
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read the eight sources from Parquet or CSV, and stop if one lacks a required column."""
-    always_text = (*applications.CODED_COLUMNS, *_STATUS_COLUMNS)
+    always_text = (*applications.CODED_COLUMNS, histories.BUREAU_STATUS, histories.PREVIOUS_STATUS)
     sources = read_tables(spark, folder, SOURCE_TABLES, always_text)
     for name, frame in sources.items():
         require_columns(frame, name, REQUIRED_COLUMNS[name])
@@ -188,11 +187,6 @@ def build_feature_tables(
     return FeatureTables(*write_tables(tables, output_folder), layout)
 
 
-def read_feature_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the tables that ``build_feature_tables`` wrote to ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
-
-
 def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job in a scratch folder and show the written rows without their category columns."""
     tables = build_feature_tables(spark, folder, scratch_path(spark, "features"))

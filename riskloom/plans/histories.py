@@ -15,6 +15,7 @@ from riskloom.operators.rollup import (
     ROW_COUNT,
     Measures,
     category_statistics,
+    mark_segments,
     measure_name,
     roll_up,
     segment_statistics,
@@ -29,6 +30,7 @@ NO_CATEGORIES = Vocabulary()
 # The statistics taken of each history column, and the statuses that are also summarised apart.
 CREDIT_MONTHS_SPEC = {"months_balance": ("min", "max", "size")}
 
+BUREAU_STATUS = "credit_active"
 BUREAU_SEGMENTS = {"active": "Active", "closed": "Closed"}
 BUREAU_SPEC = {
     "days_credit": ("min", "max", "mean", "var"),
@@ -47,6 +49,7 @@ BUREAU_SPEC = {
     "months_balance_size": ("mean", "sum"),
 }
 
+PREVIOUS_STATUS = "name_contract_status"
 PREVIOUS_SEGMENTS = {"approved": "Approved", "refused": "Refused"}
 PREVIOUS_SPEC = {
     "amt_annuity": ("min", "max", "mean"),
@@ -91,11 +94,11 @@ PREVIOUS_DAY_COLUMNS = (
 
 BUREAU_MEASURES = {
     **statistics(BUREAU_SPEC, "buro"),
-    **segment_statistics(BUREAU_SPEC, "credit_active", BUREAU_SEGMENTS),
+    **segment_statistics(BUREAU_SPEC, BUREAU_SEGMENTS),
 }
 PREVIOUS_MEASURES = {
     **statistics(PREVIOUS_SPEC, "prev"),
-    **segment_statistics(PREVIOUS_SPEC, "name_contract_status", PREVIOUS_SEGMENTS),
+    **segment_statistics(PREVIOUS_SPEC, PREVIOUS_SEGMENTS),
 }
 POS_CASH_MEASURES = {**statistics(POS_CASH_SPEC, "pos"), "pos_count": ROW_COUNT}
 INSTALLMENT_MEASURES = {**statistics(INSTALLMENT_SPEC, "instal"), "instal_count": ROW_COUNT}
@@ -154,13 +157,15 @@ def bureau_block(
         | category_statistics(credit_categories, "buro")
         | statistics(report_shares, "buro")
     )
-    return roll_up(with_credit_months(credits, reports, report_categories), KEY, measures)
+    marked = mark_segments(credits, BUREAU_STATUS, BUREAU_SEGMENTS)
+    return roll_up(with_credit_months(marked, reports, report_categories), KEY, measures)
 
 
 def previous_block(previous: DataFrame, categories: Vocabulary = NO_CATEGORIES) -> DataFrame:
     """Summarise all, approved and refused earlier applications."""
     measures = PREVIOUS_MEASURES | category_statistics(categories, "prev")
-    return roll_up(clean_previous(previous), KEY, measures)
+    marked = mark_segments(previous, PREVIOUS_STATUS, PREVIOUS_SEGMENTS)
+    return roll_up(clean_previous(marked), KEY, measures)
 
 
 def pos_cash_block(statements: DataFrame, categories: Vocabulary = NO_CATEGORIES) -> DataFrame:

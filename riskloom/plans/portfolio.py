@@ -83,12 +83,12 @@ def score_applicant_range(
     first, last = (ids, ids) if isinstance(ids, int) else ids
     scorecard = load_scorecard(spark, folder)
     found = read_table(spark, folder, "application_train").where(F.col(KEY).between(first, last))
-    scored = score_applications(found, scorecard)
+    found = with_payment_rate(found)
     inputs = ", ".join(
-        f"{text_literal(name)}, {value}" for name, value in scorecard.scaled_inputs(scored).items()
+        f"{text_literal(name)}, {value}" for name, value in scorecard.scaled_inputs(found).items()
     )
     one_per_row = f"explode(CAST(map({inputs}) AS map<string, double>)) AS (feature, scaled_value)"
-    return scored.selectExpr(KEY, one_per_row, "predicted")
+    return scorecard.score(found).selectExpr(KEY, one_per_row, "predicted")
 
 
 def predicted_defaulters(spark: SparkSession, folder: str) -> DataFrame:

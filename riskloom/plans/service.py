@@ -10,7 +10,7 @@ from riskloom.operators.columns import fan_out
 from riskloom.plans.catalog import KEY
 from riskloom.plans.model_inputs import read_examples
 from riskloom.plans.portfolio import load_scorecard
-from riskloom.sources.tables import read_table, write_tables
+from riskloom.sources.tables import read_spread_out, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 RESPONSES_TABLE = "responses"
@@ -97,7 +97,7 @@ def write_responses(calls: DataFrame, scorecard: Scorecard, output_folder: str)
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged requests into a scratch folder."""
-    calls = read_table(spark, folder, "scoring_calls")
+    calls = read_spread_out(spark, folder, "scoring_calls")
     return write_responses(calls, load_scorecard(spark, folder), scratch_path(spark, "responses"))
 
 
@@ -115,7 +115,7 @@ def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The class and probabilities that the remote service gave for each call."""
-    decoded = read_responses(read_table(spark, folder, "scoring_calls")).selectExpr(
+    decoded = read_responses(read_spread_out(spark, folder, "scoring_calls")).selectExpr(
         "call_id",
         "succeeded",
         "remote_prediction AS prediction",
@@ -127,7 +127,7 @@ def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def remote_local_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Count calls by the remote service's class and the saved model's; -1 means no decision."""
-    calls = read_responses(read_table(spark, folder, "scoring_calls"))
+    calls = read_responses(read_spread_out(spark, folder, "scoring_calls"))
     decisions = answer_requests(calls, load_scorecard(spark, folder)).selectExpr(
         "call_id",
         "coalesce(remote_prediction, -1) AS remote_prediction",

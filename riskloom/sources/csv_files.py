@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from riskloom.functions import csv_fields
 from riskloom.functions.sql_text import aliased, quoted, text_literal
 from riskloom.operators import columns
+from riskloom.sources import storage
 
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {
@@ -41,6 +42,7 @@ def write_csv(
         for name in columns.text_columns(frame):
             encodable = f"regexp_replace({quoted(name)}, {text_literal(_OUTSIDE_WINDOWS)}, '?')"
             spelled[name] = _translated(encodable, _WINDOWS_SIGNS, _SIGNS_AS_LATIN_1)
+    storage.require_replaceable(frame.sparkSession, path)
     writer = columns.with_expressions(frame, spelled).write.options(**_DIALECT)
     writer.csv(path, mode="overwrite", encoding=_charset(encoding), lineSep="\n")
     may_break_lines = bool(columns.text_columns(frame))

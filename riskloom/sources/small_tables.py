@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import storage
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame from a few rows.
@@ -23,6 +25,7 @@ def save_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str, path:
     """Store a list of rows with their order, replacing an earlier list."""
     numbered = [(position, *row) for position, row in enumerate(rows)]
     table = small_table(spark, numbered, f"position int, {schema}")
+    storage.require_replaceable(spark, path)
     table.coalesce(1).write.parquet(path, mode="overwrite")
 
 

@@ -1,4 +1,4 @@
-"""Look at folders on any file system that Spark can read."""
+"""Look at files and folders on any file system that Spark can read."""
 
 import re
 
@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
+# Glob patterns for every name that is neither hidden nor starts with "part-".
+_NOT_WRITTEN_BY_SPARK = ("[^p_.]*", "p[^a]*", "pa[^r]*", "par[^t]*", "part[^-]*", "{p,pa,par,part}")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -20,6 +23,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or holds just the part files of an earlier write.
+
+    Spark's overwrite mode clears its target, so this keeps a mistyped path from costing other data.
+    """
+    file_system, location = _locate(spark, path)
+    strangers = (matching_paths(spark, path, pattern) for pattern in _NOT_WRITTEN_BY_SPARK)
+    if file_system.exists(location) and (file_system.isFile(location) or any(strangers)):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -40,6 +40,15 @@ def read_tables(
     return dict(zip(names, frames, strict=True))
 
 
+def read_spread_out(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of text that is costly to parse, on every core even if it has few row groups.
+
+    A table with more splits than there are cores is left as it is.
+    """
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
+
+
 def first_rows(table: DataFrame, count: int) -> DataFrame:
     """The first rows of a freshly read table in file order, for a trial run."""
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
@@ -54,6 +63,7 @@ def write_table(
     path = table_path(folder, name, file_format)
     if file_format == "csv":
         return write_csv(frame, path)
+    storage.require_replaceable(frame.sparkSession, path)
     frame.write.format(file_format).save(path, mode="overwrite")
     return frame.sparkSession.read.format(file_format).schema(frame.schema).load(path)
 

@@ -68,7 +68,7 @@ def test_search_across_cells_is_exact_with_ties_by_key(spark, kind):
 
 def test_a_tree_grown_in_several_waves_is_exact_too(spark, monkeypatch):
     monkeypatch.setattr("riskloom.operators.neighbours._CELLS_PER_SPLIT", 3)
-    points = cloud("uniform", 2000)
+    points = cloud("a third equal", 2000)
     assert search(spark, points, 2, cell_rows=120) == brute_force(points, 2)
 
 

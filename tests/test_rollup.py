@@ -5,7 +5,13 @@ import pytest
 from riskloom.functions.sql_text import aliased
 from riskloom.operators import incremental
 from riskloom.operators.encoding import Vocabulary
-from riskloom.operators.rollup import category_statistics, roll_up, segment_statistics, statistics
+from riskloom.operators.rollup import (
+    category_statistics,
+    mark_segments,
+    roll_up,
+    segment_statistics,
+    statistics,
+)
 from riskloom.sources.small_tables import small_table
 from tests.support import INF, NAN, assert_same_table, rows_of
 
@@ -28,8 +34,8 @@ def test_statistics_skip_missing_values_but_not_infinities(spark):
 def test_an_empty_segment_is_null_but_one_with_only_gaps_sums_to_zero(spark):
     rows = [(1, "Active", 100.0), (1, "Closed", 300.0), (2, "Active", None), (3, "active", 50.0)]
     table = small_table(spark, rows, "key int, state string, v double")
-    measures = segment_statistics({"v": ["sum", "size"]}, "state", {"a": "Active"})
-    block = roll_up(table, "key", measures)
+    marked = mark_segments(table, "state", {"a": "Active"})
+    block = roll_up(marked, "key", segment_statistics({"v": ["sum", "size"]}, ["a"]))
     assert block.columns == ["key", "a_v_sum", "a_v_size"]
     assert rows_of(block) == [(1, 100.0, 1), (2, 0.0, 1), (3, None, None)]
 

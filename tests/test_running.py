@@ -1,4 +1,4 @@
-"""The command line, the shared folder and concurrent jobs."""
+"""The command line, the shared folder, safe writes and concurrent jobs."""
 
 from types import SimpleNamespace
 
@@ -7,6 +7,7 @@ import pytest
 from riskloom import cli, workspace
 from riskloom.concurrency import map_concurrently
 from riskloom.plans import portfolio
+from riskloom.sources.tables import write_table
 from tests.support import read_arrow
 
 
@@ -31,6 +32,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         workspace.shared_folder(stand_in_session("yarn", {}))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+@pytest.mark.parametrize("theirs", ["", "/notes.txt", "/partners.csv"])
+def test_a_write_never_replaces_someone_elses_files(spark, tmp_path, file_format, theirs):
+    precious = tmp_path / f"table.{file_format}{theirs}"
+    precious.parent.mkdir(exist_ok=True)
+    precious.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), "table", file_format)
+    assert precious.read_text() == "keep me"
+
+
 def test_concurrent_jobs_keep_order_properties_and_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "risk")

@@ -11,8 +11,16 @@ from riskloom.models import families, importance, tuning
 from riskloom.models.fitting import DeployableModel, TrainingSet, classify
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.resampling import ClassCounts
-from riskloom.plans import classifiers, decisions, leaderboard, model_inputs_sql, selection
-from riskloom.plans.feature_matrix import UNLABELLED_TABLE, read_feature_table
+from riskloom.plans import (
+    classifiers,
+    decisions,
+    leaderboard,
+    model_inputs_sql,
+    profiles_sql,
+    selection,
+)
+from riskloom.plans.common_sql import FORM_NUMBERS
+from riskloom.plans.feature_matrix import UNLABELLED_TABLE
 from riskloom.plans.portfolio import load_scorecard
 from riskloom.sources.small_tables import small_table
 from riskloom.sources.tables import read_table, write_table
@@ -169,6 +177,8 @@ def test_fold_importances_keep_every_fold_of_the_best_features(spark, folder, mo
     means = features.mean().reset_index()
     np.testing.assert_allclose(means.importance, means.mean_importance)
     assert means.mean_importance.is_monotonic_decreasing
+    counted = run_sql(profiles_sql.VALUE_COUNTS, folder).to_pandas()
+    assert set(table.feature) <= {*FORM_NUMBERS, *(counted.column_name + "_" + counted.category)}
     assert (table.groupby("fold").importance.sum() <= 1 + 1e-9).all()
 
 
@@ -205,7 +215,7 @@ def test_the_leaderboard_measures_all_models_on_the_same_rows(spark, built_featu
 def test_decisions_cover_all_unlabelled_rows_and_resume_from_files(spark, folder, tmp_path):
     output = str(tmp_path)
     made = rows_of(decisions.decide(spark, folder, output))
-    unlabelled = read_feature_table(spark, output, UNLABELLED_TABLE)
+    unlabelled = read_table(spark, output, UNLABELLED_TABLE)
     assert [row[:2] for row in made] == rows_of(unlabelled.select("source", "sk_id_curr"))
     assert all(0 <= chance <= 1 and guess == (chance > 0.5) for *_, chance, guess in made)
     assert rows_of(decisions.decide(spark, "no sources needed", output, "train")) == made
