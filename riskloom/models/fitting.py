@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel, Classifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +53,23 @@ class TrainingSet:
         )
         return cls(rows, ClassCounts.of(rows))
 
-    def fit(self, learner: type[Classifier], parameters: Mapping[str, Any]) -> ClassificationModel:
-        """Fit one model. A ``weightCol`` among the parameters gives both classes equal weight."""
+    def fit(
+        self, learner: type[Classifier], parameters: Mapping[str, Any], keep_summary: bool = False
+    ) -> ClassificationModel:
+        """Fit one model. A ``weightCol`` among the parameters gives both classes equal weight.
+
+        The training summary is dropped by default. It holds the session, which cannot be sent to
+        executors along with the model once an ``Observation`` has been used in it.
+        """
         rows = self.rows
         if "weightCol" in parameters:
             class_size = f"IF(label = 1, {self.counts.ones}, {self.counts.zeros})"
             weight = F.expr(f"{self.counts.total} / 2 / {class_size}")
             rows = rows.withColumn(parameters["weightCol"], weight)
-        return learner(**parameters).fit(rows)
+        model = learner(**parameters).fit(rows)
+        if isinstance(model, HasTrainingSummary) and not keep_summary:
+            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return model
 
 
 def classify(classifier: ClassificationModel, examples: DataFrame) -> DataFrame:

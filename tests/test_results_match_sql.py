@@ -1,5 +1,6 @@
 """Every result that SQL can state must equal what DuckDB makes of the same tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans import (
@@ -21,7 +22,8 @@ from riskloom.plans import (
     service_sql,
 )
 from riskloom.streaming import calls, outcomes, payments, results_sql
-from tests.support import assert_matches_sql
+from tests.odd_rows import ODD_ROWS
+from tests.support import assert_matches_sql, read_arrow
 
 STATED_IN_SQL = {
     applications.application_features: applications_sql.APPLICATION_FEATURES,
@@ -81,3 +83,24 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_result_matches_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), STATED_IN_SQL[query], folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        applications.application_indicators,
+        histories.bureau_category_shares,
+        profiles.history_coverage,
+        profiles.history_vocabulary,
+        profiles.narrow_numeric_types,
+        model_inputs.preparation_statistics,
+        portfolio.saved_model_roc_auc,
+        outcomes.stream_outcome_tally,
+        rebalancing.tomek_links,
+    ],
+)
+def test_result_of_empty_tables_matches_sql(spark, folder, tmp_path, query):
+    for name in ODD_ROWS:
+        table = read_arrow(folder, name)
+        pq.write_table(table if name == "saved_model" else table[:0], tmp_path / f"{name}.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), STATED_IN_SQL[query], str(tmp_path))

@@ -5,7 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Row
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation, Row
+from pyspark.sql import functions as F
 
 from riskloom.models import families, importance, tuning
 from riskloom.models.fitting import DeployableModel, TrainingSet, classify
@@ -31,11 +33,10 @@ EXAMPLE_SCHEMA = "row_id long, label int, features array<double>"
 
 def few_trees(family: families.Family) -> families.Family:
     """A tree family cut down to two candidates of two trees, which exercises it quickly."""
-    for count in ("numTrees", "stepSize"):
-        if count in family.fixed:
-            smaller = family.with_fixed(**{"maxIter" if count == "stepSize" else count: 2})
-            return replace(smaller, grid=family.grid[:2])
-    return family
+    if family.learner is LogisticRegression:
+        return family
+    tree_count = "numTrees" if "numTrees" in family.fixed else "maxIter"
+    return replace(family.with_fixed(**{tree_count: 2}), grid=family.grid[:2])
 
 
 @pytest.fixture(scope="module")
@@ -163,6 +164,13 @@ def test_class_weights_raise_the_rare_class_and_are_skipped_at_parity(planted):
     assert alarms(weighted) > alarms(plain)
 
 
+@pytest.mark.parametrize("family", [families.BASELINE, few_trees(families.FOREST)])
+def test_models_score_in_a_session_that_has_observed_metrics(spark, planted, family):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    scored = classify(tuning.fit_untuned(planted, family), planted.repartition(2).cache())
+    assert scored.where("predicted = label").count() > 700
+
+
 def test_a_planted_feature_ranks_first_in_a_forest(planted):
     ranking = importance.forest_ranking(TrainingSet.of(planted), ["a", "b", "c"]).collect()
     assert (ranking[0].feature, ranking[0].feature_rank) == ("b", 1)
