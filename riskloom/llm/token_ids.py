@@ -58,7 +58,7 @@ class CachingTokenizer:
         text_ends = np.cumsum([len(text) for text in texts])
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = _LETTER.take(data[:-1]) & _OTHER_ASCII.take(data[1:])
-        cut[1:-1] |= (data[:-1] == 0x20) & _VISIBLE.take(data[1:])
+        cut[:-2] |= (data[:-1] == 0x20) & _VISIBLE.take(data[1:])
         cut[0] = cut[text_ends] = True
         offsets = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
