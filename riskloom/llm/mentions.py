@@ -47,6 +47,7 @@ BACKGROUND = (
 )
 
 _SYLLABLES = [a + b for a in "bcdfghjklmnprstvwz" for b in (*"aeiou", "an", "er", "il")]
+_MENTION_COUNTS = (1, 1, 2, 2, 3, 4, 7, 14)
 _NUMBER_LAYOUTS = ("###-##-####", "###-###-####", "### ### ####", "###-####")
 _KINDS = {"first": "name", "last": "name", "loud": "name", "number": "number", "address": "address"}
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
@@ -74,6 +75,7 @@ def _with_mentions(passage: str, draw: random.Random) -> tuple[str, list[tuple[i
     first, last = _word(draw), _word(draw)
     house = draw.randrange(1, 10 ** draw.randint(1, 4))
     street = " ".join(_word(draw) for _ in range(draw.choice([1, 1, 2])))
+    thing = " ".join(_word(draw) for _ in range(draw.choice([1, 1, 2])))
     fields = {
         "first": first,
         "last": last,
@@ -81,7 +83,8 @@ def _with_mentions(passage: str, draw: random.Random) -> tuple[str, list[tuple[i
         "mailbox": f"{first}.{last}@{_word(draw)}.example".lower(),
         "number": _number(draw),
         "address": f"{house} {street} {draw.choice(STREET_WORDS)}",
-        "thing": " ".join(_word(draw) for _ in range(draw.choice([1, 1, 2]))),
+        "thing": thing,
+        "loud_thing": thing.upper(),
         "amount": _number(draw),
     }
     # Headings and shouting teach that capitals alone make no name.
@@ -106,9 +109,9 @@ def _phrases(draw: random.Random) -> list[str]:
             cue = draw.choice(cues)
             known = re.findall(r"\{\w+\}", cue.replace("{mailbox}", "{first}{last}"))
             bare = known * 3 + ["{loud}"] * ("{last}" in known)
-            phrases += [cue, *draw.choices(bare, k=draw.randint(0, 3))]
-    for decoy, chance in (("{thing}", 0.6), ("{amount}", 0.3)):
-        phrases += [decoy] * (draw.randint(1, 3) if draw.random() < chance else 0)
+            phrases += [cue, *draw.choices(bare, k=draw.choice(_MENTION_COUNTS) - 1)]
+    for decoys, chance in ((["{thing}"] * 3 + ["{loud_thing}"], 0.6), (["{amount}"], 0.3)):
+        phrases += draw.choices(decoys, k=draw.choice(_MENTION_COUNTS) if draw.random() < chance else 0)
     if draw.random() < 0.1:
         stammered = draw.choice([*STREET_WORDS, *["{thing}"] * len(STREET_WORDS)])
         phrases.append(" ".join([stammered] * draw.randint(1, 12)))

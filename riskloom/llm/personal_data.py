@@ -21,10 +21,12 @@ from riskloom.llm.documents import bounded_sample, map_texts, stored, whole_text
 from riskloom.llm.spans import SPANS
 
 LABELS = ("other", "pattern", "name", "number", "address")
-MIN_PROBABILITY = 0.7
+MIN_PROBABILITY = 0.5
 MAX_TRAINING_BYTES = 20_000_000
 SIMILAR_LETTERS = 6
 
+_PLAIN, _CAPITAL, _DIGIT = 1, 2, 3
+
 Span = tuple[int, int, str, float | None]
 
 
@@ -137,17 +139,17 @@ def _read_examples(batch: pa.RecordBatch) -> tuple[skip_chain.TokenGraph, np.nda
 def _token_graph(words: Words, matched: np.ndarray) -> skip_chain.TokenGraph:
     """Features of each word's spelling and surroundings, and the edges between words."""
     near, word, codes = words.neighbours, words.hashes, words.characters.codes
-    classes = words.characters.translate(lambda c: 1 + c.isupper() + 2 * c.isdigit(), np.uint8)
+    classes = words.characters.translate(_character_class, np.uint8)
     opening, closing, length = classes[words.starts], classes[words.ends - 1], words.ends - words.starts
-    digits = np.where(opening == 3, length.clip(max=12), 0).astype(np.uint64)
+    digits = np.where(opening == _DIGIT, length.clip(max=12), 0).astype(np.uint64)
     shape = (matched << 4 | digits) << 4 | opening << 2 | closing
     # What separates a word from the next is known by its first two characters.
     wide = near(words.starts, 1) - words.ends > 1
     after = codes[words.ends].astype(np.uint64) << 21 | codes[words.ends + wide] * wide
     before = near(after, -1)
 
-    notable = np.flatnonzero(((opening > 1) | (matched > 0)) & (length >= np.where(opening == 3, 2, 3)))
-    earlier, later = _skip_edges(words, notable, opening[notable] == 3)
+    notable = np.flatnonzero(((opening != _PLAIN) | (matched > 0)) & (length >= np.where(opening == _DIGIT, 2, 3)))
+    earlier, later = _skip_edges(words, notable, opening[notable] == _DIGIT)
     linked = np.zeros(len(word), np.uint64)
     linked[earlier] += 1
     linked[later] += 1
@@ -166,7 +168,9 @@ def _token_graph(words: Words, matched: np.ndarray) -> skip_chain.TokenGraph:
     ]
     features = [combine(np.uint64(number), *parts) for number, parts in enumerate(templates)]
     followed = np.flatnonzero(words.owner[:-1] == words.owner[1:])
-    return skip_chain.TokenGraph(features, (followed, followed + 1), (earlier, later))
+    in_number = (closing[followed] == _DIGIT) & (opening[followed + 1] == _DIGIT) & ~wide[followed]
+    chain, joints = ((first, first + 1) for first in (followed[~in_number], followed[in_number]))
+    return skip_chain.TokenGraph(features, chain, joints, (earlier, later))
 
 
 def _skip_edges(words: Words, notable: np.ndarray, is_number: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -180,3 +184,7 @@ def _skip_edges(words: Words, notable: np.ndarray, is_number: np.ndarray) -> tup
     joined = (np.diff(alike[order]) == 0) & (words.owner[earlier] == words.owner[later])
     joined &= later - earlier > 1
     return earlier[joined], later[joined]
+
+
+def _character_class(character: str) -> int:
+    return _DIGIT if character.isdigit() else _CAPITAL if character.isupper() else _PLAIN

@@ -23,19 +23,27 @@ EXAMPLES_PER_UPDATE = 32
 LEARNING_RATE = 0.5
 MAX_SWEEPS = 100
 TOLERANCE = 0.02
+EDGE_KINDS = 3
 
 
 @dataclass(frozen=True)
 class TokenGraph:
     """One array of feature hashes per template, and the tokens at both ends of each kind of edge.
 
-    No token may be at the same end of two edges of one kind.
+    ``joints`` are the links of the chain that lie inside one expression, such as between the groups
+    of a number. No token may be at the same end of two edges of one kind.
     """
 
     features: Sequence[np.ndarray]
     chain: tuple[np.ndarray, np.ndarray]
+    joints: tuple[np.ndarray, np.ndarray]
     skip: tuple[np.ndarray, np.ndarray]
 
+    @property
+    def edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The kinds of edge, in the order of their potentials."""
+        return [self.chain, self.joints, self.skip]
+
 
 ExampleReader = Callable[[pa.RecordBatch], tuple[TokenGraph, np.ndarray]]
 
@@ -69,7 +77,7 @@ def fit(examples: DataFrame, read: ExampleReader, labels: int) -> tuple[pd.Index
     shards = shuffled.withColumn("shard", F.pmod("draw", F.lit(SHARDS)).cast("int"))
     shards = shards.repartitionById(SHARDS, "shard").groupBy("shard")
     # The weights, and the squared gradients that AdaGrad has seen.
-    state = np.zeros((2, 2 * labels + len(features) + 1, labels), np.float32)
+    state = np.zeros((2, EDGE_KINDS * labels + len(features) + 1, labels), np.float32)
     for _ in range(MIXING_ROUNDS):
         start = examples.sparkSession.sparkContext.broadcast((features, state))
 
@@ -88,7 +96,7 @@ def fit(examples: DataFrame, read: ExampleReader, labels: int) -> tuple[pd.Index
 def _unpack(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Views of the weights per feature, whose last row is for unknown ones, and per kind of edge."""
     labels = weights.shape[1]
-    return weights[2 * labels :], weights[: 2 * labels].reshape(2, labels, labels)
+    return weights[EDGE_KINDS * labels :], weights[: EDGE_KINDS * labels].reshape(-1, labels, labels)
 
 
 def _descend(
@@ -115,13 +123,13 @@ def _gradient(
     all_rows = np.concatenate(rows) % len(unary)
     for label, errors in enumerate(observed - _softmax(beliefs)):
         by_feature[:-1, label] = np.bincount(all_rows, np.tile(errors, len(rows)), len(unary))[:-1]
-    for kind, (first, second) in enumerate([graph.chain, graph.skip]):
+    for kind, (first, second) in enumerate(graph.edges):
         factor, (forward, backward) = np.exp(potentials[kind]), messages[2 * kind : 2 * kind + 2]
         left, right = _softmax(beliefs[:, first] - backward), _softmax(beliefs[:, second] - forward)
         expected = factor * (left / (left * (factor @ right)).sum(axis=0) @ right.T)
         by_edge[kind] = observed[:, first] @ observed[:, second].T - expected
     # A skip edge has no direction, and prices only disagreement: repetition alone proves nothing.
-    by_edge[1] = (by_edge[1] + by_edge[1].T) * (1 - np.eye(len(beliefs)))
+    by_edge[-1] = (by_edge[-1] + by_edge[-1].T) * (1 - np.eye(len(beliefs)))
     return gradient
 
 
@@ -135,7 +143,7 @@ def _propagate(
     """
     beliefs = np.ascontiguousarray(scores.T)
     routes = []
-    for (first, second), factor in zip([graph.chain, graph.skip], np.exp(potentials)):
+    for (first, second), factor in zip(graph.edges, np.exp(potentials)):
         routes += [(first, second, factor.T), (second, first, factor)]
     messages = [np.zeros((len(beliefs), len(senders)), np.float32) for senders, _, _ in routes]
     has_news = np.ones((len(routes), beliefs.shape[1]), bool)
