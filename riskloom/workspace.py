@@ -34,6 +34,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to the shared folder as Parquet and read it back.
+
+    Like a checkpoint this cuts the lineage, and later plans can also prune it and know its size.
+    """
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
