@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.block_naming import drop_exact_duplicates
 from riskloom.llm.decontamination import drop_contaminated
-from riskloom.llm.documents import stored
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.queries import learn_languages, with_checksums
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.sources.tables import read_spread_out, read_table
+from riskloom.workspace import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
