@@ -14,8 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import document_key, keep_documents, stored, whole_text
+from riskloom.llm.documents import document_key, keep_documents, whole_text
 from riskloom.llm.skew import with_group_totals
+from riskloom.workspace import stored
 
 BLOCK_BYTES = 1024
 BUCKETS = 1 << 16

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.characters import RollingHash, Words
-from riskloom.llm.documents import document_key, map_texts, stored
+from riskloom.llm.documents import document_key, map_texts
 from riskloom.llm.skew import join_narrow, salted_join, with_group_totals
 from riskloom.operators.joins import broadcast_if_small
+from riskloom.workspace import stored
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5

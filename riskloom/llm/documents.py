@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.workspace import scratch_path
-
 BYTES_PER_BATCH = 1 << 19
 
 
@@ -33,16 +31,6 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
-
-    Like a checkpoint this cuts the lineage, and it also gives later plans the table's true size.
-    """
-    path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def bounded_sample(docs: DataFrame, max_bytes: int, strata: Sequence[str] = ()) -> DataFrame:
     """A repeatable random sample with at most ``max_bytes`` of text in each stratum.
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import bounded_sample, stored, whole_text
+from riskloom.llm.documents import bounded_sample, whole_text
+from riskloom.workspace import stored
 
 SAMPLE_BYTES = 1_500_000
 MIN_EXAMPLES = 4_000

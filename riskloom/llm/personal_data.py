@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 
 from riskloom.llm import skip_chain
 from riskloom.llm.characters import Words, combine
-from riskloom.llm.documents import bounded_sample, map_texts, stored, whole_text
+from riskloom.llm.documents import bounded_sample, map_texts, whole_text
 from riskloom.llm.spans import SPANS
+from riskloom.workspace import stored
 
 LABELS = ("other", "pattern", "name", "number", "address")
 MIN_PROBABILITY = 0.5

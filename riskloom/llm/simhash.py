@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.documents import document_key, keep_documents, map_texts, stored
+from riskloom.llm.documents import document_key, keep_documents, map_texts
 from riskloom.llm.hamming_trie import MAX_LEAVES_PER_SLICE, hamming_links
 from riskloom.llm.skew import salted_join, with_group_totals
+from riskloom.workspace import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.llm.characters import Words, combine
-from riskloom.llm.documents import bounded_sample, map_texts, stored, text_batches, whole_text
+from riskloom.llm.documents import bounded_sample, map_texts, text_batches, whole_text
+from riskloom.workspace import stored
 
 SAMPLE_BYTES_PER_CLASS = 100_000_000
 STEM_LETTERS = 5
