@@ -117,8 +117,9 @@ def plan_steps(
         for window in windows:
             _fill(window, size, waiting)
         windows = list(_close_gaps(windows, size, waiting))
-        if waiting and not next_size:
-            windows.append(waiting)
+        if waiting and waiting[-1].length > next_size:
+            # What is left of a window that was given up fits no shorter tier.
+            windows.append(_fill([], size, waiting))
         windows.sort(key=_attention_cost, reverse=True)
         for first in range(0, len(windows), sequences_per_step):
             yield size, windows[first : first + sequences_per_step]
