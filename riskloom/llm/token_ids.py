@@ -1,31 +1,35 @@
 """Byte-level BPE ids for many texts, asking the tokenizer about each distinct word only once."""
 
 import json
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 600_000
+MAX_CACHE_BYTES = 32 << 20
 
 _BYTES = np.arange(256)
 _LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
 _OTHER_ASCII = ~_LETTER & (_BYTES < 0x80)
+# Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
+_ENDS_LETTER = np.array([bytes([0xC3, byte]).decode(errors="replace").isalpha() for byte in _BYTES])
 # First bytes of characters that cannot be white space: printable ASCII, and U+00C0 to U+0FFF.
 _VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F) | (_BYTES >= 0xC3) & (_BYTES <= 0xE0)
 # Byte-level vocabularies spell unprintable bytes with the code points from 256 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+_UNPRINTABLE = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in _BYTES])
+_SPELLING = np.where(_UNPRINTABLE, 255 + _UNPRINTABLE.cumsum(), _BYTES).astype("<u2")
+_ONE_PIECE = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+_IDS = pa.large_list(pa.uint32())
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    The standard byte-level splitter always ends a piece between an ASCII letter and any other ASCII
-    character, and before a space that leads a visible one. So texts can be cut there into words that
-    are encoded on their own. Other tokenizers, and texts that spell a special token, are not cut.
+    The standard byte-level splitter always ends a piece between a letter and an ASCII character that
+    is none, and before a space that leads a visible character. So texts can be cut there into words
+    that are encoded on their own. Other tokenizers, and texts that spell a special token, are not cut.
     """
 
     def __init__(self, definition: str):
@@ -36,56 +40,64 @@ class CachingTokenizer:
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         )
-        self._special = [token["content"] for token in settings.get("added_tokens", [])]
+        self._special = [token["content"].encode() for token in settings.get("added_tokens", [])]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of the texts, none of which may be null."""
-        whole = np.full(len(texts), not self._may_cut)
-        for token in self._special:
-            whole |= pc.match_substring_regex(texts, f"\\Q{token}\\E").to_numpy(zero_copy_only=False)
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        by_words = self._encode_by_words([b"" if w else text for text, w in zip(encoded, whole)])
+        may_cut = [self._may_cut and not any(mark in text for mark in self._special) for text in encoded]
+        by_words = self._encode_by_words([text if cut else b"" for text, cut in zip(encoded, may_cut)])
         return [
-            np.frombuffer(self._encode_one(text), "<u4") if is_whole else ids
-            for text, is_whole, ids in zip(encoded, whole, by_words)
+            ids if cut else np.array(self._encode_whole(text), np.uint32)
+            for text, cut, ids in zip(encoded, may_cut, by_words)
         ]
 
     def _encode_by_words(self, texts: list[bytes]) -> list[np.ndarray]:
         data = np.frombuffer(b"".join(texts), np.uint8)
-        text_ends = np.cumsum([len(text) for text in texts])
+        borders = np.cumsum([0, *map(len, texts)])
+        ends_letter = _LETTER.take(data)
+        ends_letter[1:] |= (data[:-1] == 0xC3) & _ENDS_LETTER.take(data[1:])
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = _LETTER.take(data[:-1]) & _OTHER_ASCII.take(data[1:])
+        cut[1:-1] = ends_letter[:-1] & _OTHER_ASCII.take(data[1:])
         cut[:-2] |= (data[:-1] == 0x20) & _VISIBLE.take(data[1:])
-        cut[0] = cut[text_ends] = True
+        cut[borders] = True
         offsets = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        words = words.dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        flat, id_borders = ids.values.to_numpy(), ids.offsets.to_numpy()[offsets.searchsorted(borders)]
+        return [flat[start:end] for start, end in pairwise(id_borders)]
 
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        known, learn = self._known.get, self._learn
-        distinct = [known(word) or learn(word) for word in words.dictionary.to_numpy(False)]
-        _, id_offsets, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
-        id_ends = np.frombuffer(id_offsets, np.int64)[offsets.searchsorted(text_ends)] // 4
-        all_ids = np.frombuffer(ids, "<u4", id_ends[-1])
-        return [all_ids[start:end] for start, end in zip(chain([0], id_ends), id_ends)]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the cache after the new ones have been added to it."""
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        places = pc.index_in(self._words, value_set=words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        return self._ids.take(rows)
 
-    def _learn(self, word: bytes) -> bytes:
-        letters = word.decode(errors="replace").removeprefix(" ")
-        if letters.isalpha() and max(letters) < "ɐ":
-            # Latin letters are one piece for certain, so the splitter can be left out.
-            tokens = self._tokenizer.model.tokenize(word.decode("latin-1").translate(_SPELLING))
-            ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
-        else:
-            ids = self._encode_one(word)
-        if len(word) <= 64:
-            self._known[word] = ids
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Latin letters are one piece for certain, so for them the splitter is left out."""
+        one_piece = pc.match_substring_regex(words.view(pa.large_string()), _ONE_PIECE).to_numpy(False)
+        raw, merge = words.to_numpy(False), self._tokenizer.model.tokenize
+        spelled = _SPELLING.take(np.frombuffer(b"".join(raw), np.uint8)).tobytes().decode("utf-16-le")
+        places = pairwise(np.cumsum([0, *map(len, raw)]).tolist())
+        ids = [
+            [token.id for token in merge(spelled[start:end])] if simple else self._encode_whole(word)
+            for word, simple, (start, end) in zip(raw, one_piece, places)
+        ]
+        return pa.array(ids, _IDS)
+
+    def _encode_whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-    def _encode_one(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
