@@ -9,7 +9,8 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 FIELD_TYPES = ("bigint", "double", "string")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 _NUMBER_PATTERNS = {
     "bigint": r"\A[+-]?[0-9]++\z",
     "double": r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf)\z",

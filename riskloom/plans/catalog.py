@@ -33,7 +33,7 @@ MODEL_FEATURES = (
     "flag_phone",
 )
 
-# Declared schemas of the tables that also arrive piece by piece.
+# Declared schemas, for tables that arrive as text or piece by piece.
 SCHEMAS = {
     "application_train": """
         sk_id_curr bigint, target bigint, code_gender string, flag_own_car string,
@@ -45,6 +45,27 @@ SCHEMAS = {
         ext_source_3 double, ext_source_retired double, obs_30_cnt_social_circle double,
         obs_60_cnt_social_circle double, amt_req_credit_bureau_year double
     """,
+    "bureau": """
+        sk_id_bureau bigint, sk_id_curr bigint, credit_active string, credit_currency string,
+        credit_type string, days_credit bigint, days_credit_enddate bigint, days_credit_update bigint,
+        credit_day_overdue bigint, cnt_credit_prolong bigint, amt_credit_max_overdue double,
+        amt_credit_sum double, amt_credit_sum_debt double, amt_credit_sum_limit double,
+        amt_credit_sum_overdue double, amt_annuity double
+    """,
+    "bureau_balance": "sk_id_bureau bigint, months_balance bigint, status string",
+    "previous_application": """
+        sk_id_prev bigint, sk_id_curr bigint, name_contract_status string, name_contract_type string,
+        code_reject_reason string, name_goods_category string, channel_type string,
+        hour_appr_process_start bigint, days_decision bigint, days_first_drawing bigint,
+        days_first_due bigint, days_last_due_1st_version bigint, days_last_due bigint,
+        days_termination bigint, amt_annuity double, amt_application double, amt_credit double,
+        amt_down_payment double, amt_goods_price double, rate_down_payment double, cnt_payment double
+    """,
+    "credit_card_balance": """
+        sk_id_curr bigint, sk_id_prev bigint, months_balance bigint, cnt_drawings bigint,
+        sk_dpd bigint, balance double, amt_credit_limit double, amt_drawings double,
+        amt_payment double, status string
+    """,
     "pos_cash_balance": """
         sk_id_curr bigint, sk_id_prev bigint, months_balance bigint, cnt_instalment_future bigint,
         sk_dpd bigint, sk_dpd_def bigint, status string
@@ -59,3 +80,4 @@ SCHEMAS = {
         response_body string
     """,
 }
+SCHEMAS["application_test"] = SCHEMAS["application_train"].replace(f" {LABEL} bigint,", "")

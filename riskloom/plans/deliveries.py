@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.applications import with_payment_rate
 from riskloom.sources import csv_lines
-from riskloom.sources.tables import read_spread_out, read_table, write_table, write_tables
+from riskloom.sources.csv_files import read_csv_columns, write_csv
+from riskloom.sources.tables import read_spread_out, read_table, table_path, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 ACCEPTED_TABLE = "applications_accepted"
@@ -86,5 +87,6 @@ def csv_first_rows(spark: SparkSession, folder: str, cap: int | None = TRIAL_REC
 def csv_export_and_select(spark: SparkSession, folder: str) -> DataFrame:
     """Export the training applications with their payment rate as CSV; read some columns back."""
     applications = with_payment_rate(read_table(spark, folder, "application_train"))
-    exported = write_table(applications, scratch_path(spark, "export"), "applications", "csv")
-    return exported.select(*REVIEW_COLUMNS)
+    path = table_path(scratch_path(spark, "export"), "applications", "csv")
+    write_csv(applications, path)
+    return read_csv_columns(spark, path, applications.select(*REVIEW_COLUMNS).schema, line_end="\n")

@@ -25,7 +25,7 @@ from riskloom.plans.catalog import (
     SCHEMAS,
     SOURCE_TABLES,
 )
-from riskloom.sources.tables import first_rows, read_tables, write_tables
+from riskloom.sources.tables import read_tables, write_tables
 from riskloom.workspace import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -74,6 +74,11 @@ class FeatureLayout:
     form: dict[str, str]
     blocks: dict[str, list[str]]
 
+    @property
+    def features(self) -> list[str]:
+        """All of them in order."""
+        return [*self.form, *(name for names in self.blocks.values() for name in names)]
+
     def compact(self, table: DataFrame, keep: Mapping[str, str]) -> DataFrame:
         """Show the ``keep`` expressions, the form features and one array per history block.
 
@@ -101,10 +106,10 @@ class FeatureTables:
     layout: FeatureLayout
 
 
-def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, folder: str, first_rows: int | None = None) -> dict[str, DataFrame]:
     """Read the eight sources from Parquet or CSV, and stop if one lacks a required column."""
     always_text = (*applications.CODED_COLUMNS, histories.BUREAU_STATUS, histories.PREVIOUS_STATUS)
-    sources = read_tables(spark, folder, SOURCE_TABLES, always_text)
+    sources = read_tables(spark, folder, SOURCE_TABLES, always_text, first_rows)
     for name, frame in sources.items():
         require_columns(frame, name, REQUIRED_COLUMNS[name])
     return sources
@@ -146,6 +151,15 @@ def plan_blocks(
     return {"application_features": vocabulary.encode(form), **named}, layout
 
 
+def join_blocks(blocks: Mapping[str, DataFrame]) -> PackedTable:
+    """Attach the history blocks to the first one, and store the result."""
+    root, *history_blocks = blocks.values()
+    matrix = PackedTable.of(root, KEY)
+    for block in history_blocks:
+        matrix = matrix.left_join(block, KEY)
+    return replace(matrix, frame=checkpoint(matrix.frame))
+
+
 def block_shapes(blocks: Mapping[str, DataFrame]) -> DataFrame:
     """The rows and columns of each block. Counting reads only the key column of its source."""
     return stack_tables(
@@ -169,17 +183,13 @@ def build_feature_tables(
     without rows in a history has nulls throughout that block, counts included. ``trial_rows`` reads
     only the start of each source, which cuts histories short: it is for trying the job out.
     """
-    sources = read_sources(spark, input_folder)
-    if trial_rows is not None:
-        sources = {name: first_rows(table, trial_rows) for name, table in sources.items()}
-    blocks, layout = plan_blocks(sources, indicate_missing)
-    matrix, shapes = run_concurrently(
-        spark, lambda: _join_blocks(blocks), lambda: block_shapes(blocks).collect()
-    )
-    for shape in shapes:
-        logger.info("Block %s has %d rows and %d columns", *shape)
+    blocks, layout = plan_blocks(read_sources(spark, input_folder, trial_rows), indicate_missing)
+    matrix = join_blocks(blocks)
+    types, sizes = run_concurrently(spark, lambda: narrowest_types(matrix), matrix.rows_by_block)
+    for (name, block), rows in zip(blocks.items(), sizes, strict=True):
+        logger.info("Block %s has %d rows and %d columns in the matrix", name, rows, len(block.columns))
 
-    narrowed = matrix.unpack(narrowest_types(matrix))
+    narrowed = matrix.unpack(types)
     tables = {
         LABELLED_TABLE: narrowed.where(f"{LABEL} IS NOT NULL"),
         UNLABELLED_TABLE: narrowed.where(f"{LABEL} IS NULL"),
@@ -210,11 +220,3 @@ def _declared_number_types() -> dict[str, str]:
     fields = T.StructType.fromDDL(SCHEMAS["application_train"])
     numbers = [field for field in fields if isinstance(field.dataType, T.NumericType)]
     return {field.name: field.dataType.simpleString() for field in numbers}
-
-
-def _join_blocks(blocks: Mapping[str, DataFrame]) -> PackedTable:
-    root, *history_blocks = blocks.values()
-    matrix = PackedTable.of(root, KEY)
-    for block in history_blocks:
-        matrix = matrix.left_join(block, KEY)
-    return replace(matrix, frame=checkpoint(matrix.frame))

@@ -1,12 +1,12 @@
-"""Headed CSV files: lossless export, and import with declared or inferred types."""
+"""Headed CSV files: lossless export, and reading exports back by column name."""
 
 import codecs
-from collections.abc import Collection
+import csv
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from riskloom.functions import csv_fields
 from riskloom.functions.sql_text import aliased, quoted, text_literal
 from riskloom.operators import columns
 from riskloom.sources import storage
@@ -54,44 +54,58 @@ def write_csv(
 def read_csv_columns(
     spark: SparkSession,
     path: str,
-    schema: str,
+    schema: str | T.StructType,
     encoding: str = "UTF-8",
     line_end: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read just the columns of ``schema``, by their header names. Only empty fields are missing.
+    """Read just the columns of ``schema`` from an export, by the header of each file.
 
-    Naming the files' ``line_end`` keeps other line breaks inside quoted text as they are.
+    Only empty fields are missing, and a value that does not fit stops the job. Naming the files'
+    ``line_end`` keeps other line breaks inside quoted text as they are. Without ``multi_line`` there
+    may be none, and a large file is shared among tasks.
     """
-    wanted = {field.name: field for field in T.StructType.fromDDL(schema)}
-    untyped = _scan(spark, path, encoding, None, multiLine=True, lineSep=line_end)
-    columns.require_columns(untyped, path, wanted)
-    typed = T.StructType([wanted.get(field.name, field) for field in untyped.schema])
-    table = _scan(spark, path, encoding, typed, multiLine=True, lineSep=line_end, mode="FAILFAST")
-    return table.selectExpr(*map(quoted, wanted))
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = {field.name: field for field in fields}
+    parts = []
+    for names, _, files in header_groups(spark, path, encoding, wanted):
+        typed = T.StructType([wanted.get(name, T.StructField(name, T.StringType())) for name in names])
+        table = _scan(spark, files, encoding, typed, multiLine=multi_line, lineSep=line_end, mode="FAILFAST")
+        parts.append(table.selectExpr(*map(quoted, wanted)))
+    return columns.stack_tables(parts)
 
 
-def read_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", text_columns: Collection[str] = ()
-) -> DataFrame:
-    """Read delivered CSV files, lower-casing the header and inferring types from all rows.
-
-    All of ``csv_fields.MISSING_SPELLINGS`` are missing, and ``text_columns`` always stay text.
-    """
-    raw = _scan(spark, path, encoding, None, multiLine=_has_quoted_line_breaks(spark, path))
-    cleared = {name.lower(): csv_fields.without_missing(quoted(name)) for name in raw.columns}
-    text = raw.selectExpr(*aliased(cleared))
-    unknown = [name for name in text.columns if name not in text_columns]
-    widest = [csv_fields.type_name(f"max({csv_fields.type_level(quoted(c))})") for c in unknown]
-    inferred = text.selectExpr(*widest).first() if unknown else ()
-    typed = {
-        name: csv_fields.parsed_as(quoted(name), field_type)
-        for name, field_type in zip(unknown, inferred, strict=True)
-    }
-    return columns.with_expressions(text, typed)
+def header_groups(
+    spark: SparkSession,
+    path: str,
+    encoding: str,
+    required: Iterable[str] = (),
+    rename: Callable[[str], str] = str,
+) -> list[tuple[list[str], str, list[str]]]:
+    """The column names, the header line and the files of each layout found at ``path``."""
+    groups = []
+    for header, files in storage.files_by_first_line(spark, path, encoding).items():
+        names = [rename(name) or f"_c{n}" for n, name in enumerate(next(csv.reader([header])))]
+        if absent := sorted(set(required) - set(names)):
+            raise columns.MissingColumnsError(f"{files[0]} lacks required columns: {', '.join(absent)}")
+        if len(set(names)) < len(names):
+            raise ValueError(f"{files[0]} has two columns of the same name")
+        groups.append((names, header, [storage.literal(name) for name in files]))
+    if not groups:
+        raise ValueError(f"No file at {path} has a header")
+    return groups
+
+
+def decoded(text: str, encoding: str) -> str:
+    """SQL that decodes a column which the text reader has filled with a file's bytes."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return text
+    text = f"decode(binary({text}), {text_literal(_charset(encoding))})"
+    return _translated(text, _SIGNS_AS_LATIN_1, _WINDOWS_SIGNS) if _is_windows(encoding) else text
 
 
 def _scan(
-    spark: SparkSession, path: str, encoding: str, schema: T.StructType | None, **options
+    spark: SparkSession, path: str | list[str], encoding: str, schema: T.StructType, **options
 ) -> DataFrame:
     reader = spark.read.options(**_DIALECT, positiveInf="inf", negativeInf="-inf")
     table = reader.csv(path, schema, encoding=_charset(encoding), **options)
@@ -104,12 +118,6 @@ def _scan(
     return columns.with_expressions(table, decoded)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Files with records that span lines cannot be shared among tasks, so it pays to find out."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
-
-
 def _is_windows(encoding: str) -> bool:
     return codecs.lookup(encoding).name == "cp1252"
 

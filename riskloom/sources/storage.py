@@ -1,9 +1,12 @@
 """Look at files and folders on any file system that Spark can read."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from riskloom.concurrency import map_concurrently
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 # Glob patterns for every name that is neither hidden nor starts with "part-".
@@ -16,10 +19,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+def files_by_first_line(spark: SparkSession, path: str, charset: str) -> dict[str, list[str]]:
+    """Group the text files at or below ``path`` by their first line that is not empty.
+
+    Only the start of each file is read, which costs far less than a scan. Empty files are left out.
+    """
+    java = spark._jvm.java
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def first_line(name: str) -> str | None:
+        file_system, location = _locate(spark, name)
+        stream = file_system.open(location)
+        try:
+            if codec := codecs.getCodec(location):
+                stream = codec.createInputStream(stream)
+            reader = java.io.BufferedReader(java.io.InputStreamReader(stream, charset))
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(None, lines), None)
+        finally:
+            stream.close()
+
+    names = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+    groups = {}
+    for name, line in zip(names, map_concurrently(spark, first_line, names), strict=True):
+        if line is not None:
+            groups.setdefault(line, []).append(name)
+    return groups
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below ``folder`` that match a glob pattern."""
-    literal_folder = _GLOB_CHARACTERS.sub(r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 

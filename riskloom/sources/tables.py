@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
 from riskloom.sources import storage
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_deliveries import PLACE_IN_FILES, read_csv
+from riskloom.sources.csv_files import write_csv
 from riskloom.workspace import checkpoint
 
 
@@ -16,26 +17,39 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, text_columns: Collection[str] = ()
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    text_columns: Collection[str] = (),
+    first_rows: int | None = None,
 ) -> DataFrame:
     """Read ``name.parquet`` or, failing that, ``name.csv`` in any letter case.
 
     CSV headers are lower-cased and types are inferred, except that ``text_columns`` stay text.
+    For a trial run, only the ``first_rows`` in file order are read.
     """
     if storage.exists(spark, table_path(folder, name)):
-        return spark.read.parquet(table_path(folder, name))
+        table = spark.read.parquet(table_path(folder, name))
+        if first_rows is None:
+            return table
+        in_order = table.selectExpr("*", f"{PLACE_IN_FILES} AS _place").orderBy("_place")
+        return checkpoint(in_order.limit(first_rows).drop("_place"))
     for path in storage.matching_paths(spark, folder, "*"):
         if path.lower().endswith(f"/{name}.csv"):
-            return read_csv(spark, path, text_columns=text_columns)
+            return read_csv(spark, path, text_columns=text_columns, first_rows=first_rows)
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Sequence[str], text_columns: Collection[str] = ()
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    text_columns: Collection[str] = (),
+    first_rows: int | None = None,
 ) -> dict[str, DataFrame]:
     """Read several tables, discovering their schemas at the same time."""
     frames = map_concurrently(
-        spark, lambda name: read_table(spark, folder, name, text_columns), names
+        spark, lambda name: read_table(spark, folder, name, text_columns, first_rows), names
     )
     return dict(zip(names, frames, strict=True))
 
@@ -49,13 +63,6 @@ def read_spread_out(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
 
 
-def first_rows(table: DataFrame, count: int) -> DataFrame:
-    """The first rows of a freshly read table in file order, for a trial run."""
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    earliest = table.selectExpr("*", f"{place} AS _place").orderBy("_place").limit(count)
-    return checkpoint(earliest.drop("_place"))
-
-
 def write_table(
     frame: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """CSV files in and out. The broken lines here are made up for the tests."""
 
 import csv
+import gzip
 
 import pytest
 
 from riskloom.operators.columns import MissingColumnsError
 from riskloom.plans import deliveries, dictionary
 from riskloom.sources import csv_lines
-from riskloom.sources.csv_files import read_csv, read_csv_columns, write_csv
+from riskloom.sources.csv_deliveries import MULTI_LINE_SETTING, BrokenCsvError, load_delivery, read_csv
+from riskloom.sources.csv_files import read_csv_columns, write_csv
 from riskloom.sources.small_tables import small_table
-from riskloom.sources.tables import first_rows, read_table
+from riskloom.sources.tables import read_table
 from tests.odd_rows import AWKWARD_TEXT
 from tests.support import INF, NAN, rows_of
 
@@ -23,6 +25,38 @@ def tiny_file_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture(params=[False, True], ids=["one line per record", "line breaks allowed"])
+def multi_line(spark, request):
+    spark.conf.set(MULTI_LINE_SETTING, request.param)
+    yield
+    spark.conf.unset(MULTI_LINE_SETTING)
+
+
+@pytest.mark.parametrize("broken", ['7,"unclosed,1', '7,str"ay,1', "7,long,1,more"])
+def test_a_broken_line_stops_the_reader_or_is_set_aside_alone(spark, tmp_path, multi_line, broken):
+    lines = [f"{n},plain,{n}" for n in range(3_000)]
+    path = tmp_path / "table.csv"
+    path.write_text("\n".join(["id,text,v", *lines[:20], broken, *lines[20:], '-1,"a,b",0']))
+    with pytest.raises(BrokenCsvError, match=f"table.csv.*{broken}"):
+        read_table(spark, str(tmp_path), "table")
+    table, rejected = load_delivery(spark, str(path), {})
+    assert rows_of(table) == [(-1, "a,b", 0), *((n, "plain", n) for n in range(3_000))]
+    assert [row.line for row in rejected.collect()] == [broken]
+
+
+def test_both_readers_match_each_files_columns_by_its_own_header(spark, tmp_path):
+    (tmp_path / "one [1].csv").write_text("\ufeffid,a,b\n1,10,20\n")
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"id,b,a\n2,21,11\n"))
+    (tmp_path / "void.csv").touch()
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, 10, 20), (2, 11, 21)]
+    assert rows_of(read_csv_columns(spark, str(tmp_path), "a int, id int")) == [(10, 1), (11, 2)]
+    (tmp_path / "three.csv").write_text("id,b\n3,many\n")
+    with pytest.raises(MissingColumnsError, match="three.csv.*: a"):
+        load_delivery(spark, str(tmp_path), {}, required=["a"])
+    _, rejected = load_delivery(spark, str(tmp_path), {"b": "bigint"})
+    assert [row[1:] for row in rejected.collect()] == [("3,many", "a value of b that is no bigint")]
+
+
 def test_an_export_replaces_the_last_and_reads_the_same_in_other_tools(spark, tmp_path):
     schema, path = "id int, `a, b` string, v double", tmp_path / "export"
     rows = [(1, ' x, "y" ', INF), (2, "nan", -INF), (3, None, NAN), (4, "#", 0.1 + 0.2)]
@@ -47,7 +81,8 @@ def test_awkward_text_survives_an_export(spark, tmp_path):
     assert rows_of(write_csv(table, str(tmp_path / "export"))) == rows
 
 
-def test_types_are_inferred_past_missing_spellings_and_line_breaks(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True], indirect=True)
+def test_types_are_inferred_past_missing_spellings_and_line_breaks(spark, tmp_path, multi_line):
     path = tmp_path / "delivery.csv"
     path.write_bytes(b'ID,Rate,Note,Void,Code\r\n1,inf,"a\nb",NA,01\r\nN/A,-1e3,7,,02\r\n')
     table = read_csv(spark, str(path), text_columns=["code"])
@@ -118,5 +153,5 @@ def test_records_keep_file_order_across_splits(spark, tmp_path, tiny_file_splits
 
 def test_a_trial_reads_the_start_of_a_table(spark, tmp_path, tiny_file_splits):
     (tmp_path / "Ids.CSV").write_text("\n".join(["id", *map(str, range(1500, 0, -1))]))
-    start = first_rows(read_table(spark, str(tmp_path), "ids"), 600)
+    start = read_table(spark, str(tmp_path), "ids", first_rows=600)
     assert rows_of(start) == [(n,) for n in range(901, 1501)]
