@@ -16,6 +16,7 @@ from riskloom.operators.columns import category_cells, with_expressions
 from riskloom.operators.ranking import number_rows
 from riskloom.sources.small_tables import load_rows, save_rows
 
+MAX_INDICATORS_SETTING = "spark.riskloom.maxIndicators"
 MAX_INDICATORS = 20_000
 MAX_INLINE_CODES = 200
 MISSING_SUFFIX = "nan"
@@ -63,14 +64,20 @@ class Vocabulary:
         frame: DataFrame,
         columns: Sequence[str],
         indicate_missing: bool = True,
-        max_indicators: int = MAX_INDICATORS,
+        max_indicators: int | None = None,
     ) -> "Vocabulary":
-        """Find every value of the columns in one pass. None is dropped for being rare."""
+        """Find every value of the columns in one pass. None is dropped for being rare.
+
+        Each becomes a column, so the fit stops beyond ``max_indicators``. Any job can raise that
+        limit through ``MAX_INDICATORS_SETTING`` in its session.
+        """
+        if max_indicators is None:
+            max_indicators = int(frame.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(MAX_INDICATORS)))
         found = category_counts(frame, columns).take(max_indicators + 1)
         if len(found) > max_indicators:
             raise TooManyCategoriesError(
                 f"{', '.join(columns)} hold over {max_indicators} values; "
-                "drop identifiers and free text, or code them with factorize()."
+                f"drop identifiers and free text, or raise {MAX_INDICATORS_SETTING}."
             )
         missing = [(column, None) for column in columns if indicate_missing]
         by_frequency = [row[:2] for row in sorted(found, key=lambda row: (-row.row_count, row[:2]))]
@@ -116,16 +123,7 @@ def appearance_codes(frame: DataFrame, columns: Sequence[str], order: Sequence[s
     Values are numbered from 0 as they first appear when the rows are sorted by ``order``. A column
     that holds a null also lists it, under ``MISSING_CODE``.
     """
-    firsts = _first_appearances(category_cells(frame, columns, order), order)
-    numbered = number_rows(
-        firsts.selectExpr("*", "category IS NULL AS missing"),
-        "position",
-        order=["first_seen"],
-        groups=["column_name", "missing"],
-    )
-    return numbered.selectExpr(
-        "column_name", f"int(IF(missing, {MISSING_CODE}, position - 1)) AS code", "category"
-    )
+    return _number_values(_first_appearances(category_cells(frame, columns, order), order))
 
 
 def factorize(
@@ -136,21 +134,22 @@ def factorize(
 ) -> DataFrame:
     """Replace text columns by their ``appearance_codes``.
 
-    A few codes become part of the plan, which needs no shuffle; more of them are joined.
+    The codes of each column's commonest values become part of the plan. Only a column with further
+    values is joined to its code table, and its common values take no part in that join.
     """
-    cells = category_cells(frame, columns, order).where("category IS NOT NULL")
-    earliest = _first_appearances(cells, order).orderBy("first_seen").take(max_inline_codes + 1)
-    if len(earliest) > max_inline_codes:
-        return _join_codes(frame, columns, appearance_codes(frame, columns, order))
-    coded = {}
+    firsts = _first_appearances(category_cells(frame, columns, order).where("category IS NOT NULL"), order)
+    rank = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, category) AS rank"
+    common = firsts.selectExpr("*", rank).where(f"rank <= {max_inline_codes + 1}")
+    common = common.orderBy("first_seen").take(len(columns) * (max_inline_codes + 1))
     for column in columns:
-        values = [row.category for row in earliest if row.column_name == column]
-        cases = " ".join(
-            f"WHEN {quoted(column)} <=> {text_literal(value)} THEN {code}"
-            for code, value in [*enumerate(values), (MISSING_CODE, None)]
-        )
-        coded[column] = f"CASE {cases} END"
-    return with_expressions(frame, coded)
+        values = [row.category for row in common if row.column_name == column]
+        if len(values) <= max_inline_codes:
+            frame = with_expressions(frame, {column: _inline_codes(column, enumerate(values))})
+        else:
+            codes = _number_values(firsts.where(F.col("column_name") == column)).drop("column_name")
+            inlined = _inline_codes(column, codes.where(F.col("category").isin(values)).collect())
+            frame = _join_codes(frame, column, codes, inlined, order)
+    return frame
 
 
 def _first_appearances(cells: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -158,19 +157,41 @@ def _first_appearances(cells: DataFrame, order: Sequence[str]) -> DataFrame:
     *leading, last = order
     return (
         cells.groupBy("column_name", "category", *leading)
-        .agg(F.min(last).alias(last))
+        .agg(F.min(last).alias(last), F.expr("count(1) AS row_count"))
         .groupBy("column_name", "category")
-        .agg(F.min(F.struct(*order)).alias("first_seen"))
+        .agg(F.min(F.struct(*order)).alias("first_seen"), F.expr("sum(row_count) AS row_count"))
     )
 
 
-def _join_codes(frame: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
-    for column in columns:
-        own = codes.where(F.col("column_name") == column)
-        lookup = own.selectExpr("category AS _category", "code AS _code")
-        joined = frame.join(lookup, F.expr(f"{quoted(column)} <=> _category"))
-        frame = with_expressions(joined, {column: "_code"}).drop("_category", "_code")
-    return frame
+def _number_values(firsts: DataFrame) -> DataFrame:
+    numbered = number_rows(
+        firsts.selectExpr("*", "category IS NULL AS missing"),
+        "position",
+        order=["first_seen"],
+        groups=["column_name", "missing"],
+    )
+    return numbered.selectExpr(
+        "column_name", f"int(IF(missing, {MISSING_CODE}, position - 1)) AS code", "category"
+    )
+
+
+def _inline_codes(column: str, codes: Iterable[tuple[int, str]]) -> str:
+    cases = " ".join(
+        f"WHEN {quoted(column)} <=> {text_literal(value)} THEN {code}"
+        for code, value in [*codes, (MISSING_CODE, None)]
+    )
+    return f"CASE {cases} END"
+
+
+def _join_codes(
+    frame: DataFrame, column: str, codes: DataFrame, inlined: str, order: Sequence[str]
+) -> DataFrame:
+    """Rows that have their code already get a lane that matches nothing and scatters them."""
+    lane = f"IF({inlined} IS NULL, 0, xxhash64({', '.join(map(quoted, order))}) | 1)"
+    lookup = codes.selectExpr("category AS _category", "0L AS _lane", "code AS _code")
+    condition = F.expr(f"({quoted(column)}, {lane}) = (_category, _lane)")
+    coded = with_expressions(frame.join(lookup, condition, "left"), {column: f"coalesce({inlined}, _code)"})
+    return coded.drop(*lookup.columns)
 
 
 def _indicator_names(

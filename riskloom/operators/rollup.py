@@ -31,7 +31,7 @@ _STATISTICS = {
 }
 
 # Every statistic of a 0/1 indicator follows from its number of ones, so one counter serves all.
-_INDICATOR_STATISTICS = {
+INDICATOR_STATISTICS = {
     "min": "int({ones} = {rows})",
     "max": "int({ones} > 0)",
     "mean": "{ones} / {rows}",
@@ -88,7 +88,7 @@ def category_statistics(
 ) -> Measures:
     """Measure the indicator of every category; its mean is the category's share of the rows."""
     return {
-        measure_name(prefix, indicator.name, statistic): _INDICATOR_STATISTICS[statistic].format(
+        measure_name(prefix, indicator.name, statistic): INDICATOR_STATISTICS[statistic].format(
             ones=_count_where(indicator.condition), rows=ROW_COUNT
         )
         for indicator in vocabulary.indicators

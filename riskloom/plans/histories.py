@@ -5,18 +5,18 @@ gets category columns for the indicators of the vocabulary it is given, and none
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
 from riskloom.functions.numeric import difference, excess, ratio, without_sentinel
-from riskloom.functions.sql_text import quoted, text_literal
-from riskloom.operators.columns import fan_out, numeric_columns, text_columns
+from riskloom.operators import tallies
+from riskloom.operators.columns import numeric_columns, text_columns
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.rollup import (
+    INDICATOR_STATISTICS,
     ROW_COUNT,
     Measures,
     category_statistics,
     mark_segments,
-    measure_name,
     roll_up,
     segment_statistics,
     segments_as_rows,
@@ -199,10 +199,20 @@ def bureau_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's mix of outside credit states, currencies, types and monthly statuses."""
-    tables = _read_bureau(spark, folder)
-    of_credits, of_reports = map_concurrently(spark, learn_categories, tables)
-    shares = _share_rows(of_credits, "buro", "mean") + _share_rows(of_reports, "buro", "mean_mean")
-    return fan_out(bureau_block(*tables, of_credits, of_reports), [KEY], shares)
+    credits, reports = _read_bureau(spark, folder)
+    of_credits = tallies.tally_categories(credits, KEY, text_columns(credits))
+    # Every credit that reports hands out a total of 1, so that all weigh the same.
+    fractions = tallies.count_categories(reports, CREDIT_KEY, ["status"]).selectExpr(
+        CREDIT_KEY, "category", f"amount / sum(amount) OVER (PARTITION BY {CREDIT_KEY}) AS amount"
+    )
+    reported = (
+        credits.select(CREDIT_KEY, KEY)
+        .join(fractions, CREDIT_KEY, "left")
+        .groupBy(KEY, F.expr("'status' AS column_name"), "category")
+        .agg(F.expr("sum(amount) AS amount"))
+    )
+    of_reports = tallies.with_absent_categories(reported, KEY, tallies.all_categories(reports, ["status"]))
+    return _shares(of_credits).union(_shares(of_reports))
 
 
 def previous_application_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,9 +230,7 @@ def previous_features(spark: SparkSession, folder: str) -> DataFrame:
 def previous_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's mix of decisions, loan types, refusal reasons, goods and channels."""
     previous = read_table(spark, folder, "previous_application")
-    categories = learn_categories(previous)
-    block = roll_up(previous, KEY, category_statistics(categories, "prev"))
-    return fan_out(block, [KEY], _share_rows(categories, "prev", "mean"))
+    return _shares(tallies.tally_categories(previous, KEY, text_columns(previous)))
 
 
 def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,9 +241,7 @@ def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
 def pos_cash_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each applicant's loan statements in every status."""
     statements = read_table(spark, folder, "pos_cash_balance")
-    statuses = Vocabulary.fit(statements, ["status"])
-    block = roll_up(statements, KEY, category_statistics(statuses, "pos"))
-    shares = fan_out(block, [KEY], _share_rows(statuses, "pos", "mean"))
+    shares = _shares(tallies.tally_categories(statements, KEY, ["status"]))
     return shares.selectExpr(KEY, "category AS status", "share")
 
 
@@ -260,29 +266,16 @@ def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:
 def credit_card_status_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The five card statistics of every status indicator, one row per applicant and status."""
     statements = read_table(spark, folder, "credit_card_balance")
-    statuses = Vocabulary.fit(statements, ["status"])
-    block = roll_up(statements, KEY, category_statistics(statuses, "cc", CARD_STATISTICS))
-    rows = [
-        {"status": text_literal(status.value)}
-        | {
-            f"indicator_{statistic}": quoted(measure_name("cc", status.name, statistic))
-            for statistic in CARD_STATISTICS
-        }
-        for status in statuses.indicators
+    measures = [
+        f"{INDICATOR_STATISTICS[name].format(ones='amount', rows='total')} AS indicator_{name}"
+        for name in CARD_STATISTICS
     ]
-    return fan_out(block, [KEY], rows)
+    return tallies.tally_categories(statements, KEY, ["status"]).selectExpr(KEY, "category AS status", *measures)
 
 
-def _read_bureau(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return list(read_tables(spark, folder, ["bureau", "bureau_balance"]).values())
+def _shares(tallied: DataFrame) -> DataFrame:
+    return tallied.selectExpr(KEY, "column_name", "category", "amount / total AS share")
 
 
-def _share_rows(categories: Vocabulary, prefix: str, statistic: str) -> list[dict[str, str]]:
-    return [
-        {
-            "column_name": text_literal(indicator.column),
-            "category": text_literal(indicator.value),
-            "share": quoted(measure_name(prefix, indicator.name, statistic)),
-        }
-        for indicator in categories.indicators
-    ]
+def _read_bureau(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return list(read_tables(spark, folder, ["bureau", "bureau_balance"]).values())
