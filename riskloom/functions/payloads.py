@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from riskloom.functions.sql_text import quoted, text_literal
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_JSON_STRING = r'("(?:[^"\\]++|\\.)*+)"'
+_MARK = "~"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PROBABILITY_PAIR = rf"\A\[ *+\[ *+({_NUMBER}) ++({_NUMBER}) *+\] *+\]\z"
 
@@ -41,19 +43,24 @@ def request_record(body: str) -> str:
 
 
 def record_members(record: str, features: Sequence[str]) -> str:
-    """A struct with each feature's JSON value, the last if repeated; null for a broken record."""
-    fields = ", ".join([*(f"{quoted(name)}: variant" for name in features), "_seal: string"])
-    return whole_object(record, f"struct<{fields}>")
-
-
-def member_numbers(members: str, features: Sequence[str]) -> str:
-    """An array of each feature's number, bare or in a one-entry object; null for all else."""
-    values = f"array({', '.join(f'{members}.{quoted(name)}' for name in features)})"
-    contents = "coalesce(map_values(try_cast(value AS map<string, variant>)), array(value))"
-    # The cast alone would also take a quoted number or a boolean.
-    is_number = "size(held) = 1 AND schema_of_variant(get(held, 0)) NOT IN ('STRING', 'BOOLEAN')"
-    number = f"IF({is_number}, try_cast(get(held, 0) AS double), NULL)"
-    return f"transform(transform({values}, value -> {contents}), held -> {number})"
+    """An array of each feature's value as JSON text, the last if repeated; null for a broken record.
+
+    Every string of the record, names included, first gets a mark at its end. That tells a quoted
+    number from a bare one once both are text.
+    """
+    marked = f"""regexp_replace({record}, {text_literal(_JSON_STRING)}, '$1{_MARK}"')"""
+    names = [quoted(name + _MARK) for name in features]
+    fields = ", ".join(f"{name}: string" for name in [*names, "_seal"])
+    values = f"CAST(array({', '.join(f'r.{name}' for name in names)}) AS array<string>)"
+    return f"transform(array({whole_object(marked, f'struct<{fields}>')}), r -> IF(r IS NULL, NULL, {values}))[0]"
+
+
+def member_numbers(members: str) -> str:
+    """An array of each member's number, bare or in an object with one name; null for all else."""
+    entries = f"array(from_json(value, 'map<string, string>', {_STRICT_JSON}))"
+    last = "IF(size(array_distinct(map_keys(held))) = 1, try_element_at(map_values(held), -1), NULL)"
+    number = f"IF(startswith(value, '{{'), transform({entries}, held -> {last})[0], value)"
+    return f"transform({members}, value -> IF(endswith(value, '{_MARK}'), NULL, try_cast({number} AS double)))"
 
 
 def request_bodies(key: str, features: Sequence[str]) -> dict[str, str]:

@@ -40,7 +40,7 @@ def answer_requests(calls: DataFrame, scorecard: Scorecard) -> DataFrame:
     parsed = (
         calls.selectExpr("*", f"{payloads.request_record('request_body')} AS _record")
         .selectExpr("*", f"{payloads.record_members('_record', scorecard.features)} AS _members")
-        .selectExpr("*", f"{payloads.member_numbers('_members', scorecard.features)} AS _inputs")
+        .selectExpr("*", f"{payloads.member_numbers('_members')} AS _inputs")
         .selectExpr("*", f"{error} AS error")
     )
     return scorecard.score_scaled(parsed, inputs).selectExpr(

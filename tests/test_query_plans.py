@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from riskloom.plans import histories, model_inputs, portfolio, profiles, rebalancing, service
+from riskloom.plans import feature_matrix, histories, model_inputs, portfolio, profiles, rebalancing, service
 
 
 @pytest.fixture
@@ -24,7 +24,6 @@ def count(operator: str, plan: str) -> int:
     "query",
     [
         histories.previous_features,
-        histories.previous_category_shares,
         histories.pos_cash_features,
         histories.credit_card_features,
     ],
@@ -35,6 +34,20 @@ def test_a_history_is_scanned_once_and_combined_before_its_one_shuffle(plan_of,
     assert "partial_count" in plan
 
 
+def test_category_shares_are_counted_before_any_shuffle_and_get_their_zeros_after(plan_of):
+    plan = plan_of(histories.previous_category_shares)
+    assert count("Scan parquet", plan) == count("BroadcastHashJoin", plan) == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange") and "partial_count" in plan
+
+
+def test_block_sizes_come_from_the_joined_matrix_and_not_from_the_histories(spark, folder, plan_of):
+    blocks, _ = feature_matrix.plan_blocks(feature_matrix.read_sources(spark, folder))
+    matrix = feature_matrix.join_blocks(blocks)
+    assert count("Scan parquet", plan_of(lambda *_: matrix.frame)) == 0
+    root, bureau, *_ = blocks.values()
+    assert matrix.rows_by_block()[:2] == [root.count(), root.join(bureau, "sk_id_curr", "semi").count()]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -66,7 +79,8 @@ def test_coverage_needs_no_join(plan_of):
 
 
 def test_each_body_is_parsed_once_per_level(plan_of):
-    assert plan_of(service.remote_local_agreement).count("from_json(") == 3
+    levels = ("request", "record", "keyed value", "response")
+    assert plan_of(service.remote_local_agreement).count("from_json(") == len(levels)
 
 
 def test_neighbour_search_neither_pairs_nor_broadcasts_rows(plan_of):

@@ -31,6 +31,12 @@ BODIES = [
     '{"a": NaN, "b.c": 1}',
     '{"a": [1], "b.c": 1}',
     '{"a": {"7": {"8": 1}}, "b.c": 1}',
+    '{"a": {"7": 1, "7": 0}, "b.c": 1}',
+    '{"a": {"7": 1, "7": 0}, "a": 3, "b.c": 1}',
+    '{"a": {"7": 1, "7": "1"}, "b.c": 1}',
+    '{"a": {"7": 1, "8": 1}, "b.c": 1}',
+    '{"a": "{\\"7\\": 1}", "b.c": 1}',
+    '{"a~": 1, "b.c": 1}',
     '{"A": 1, "b.c": 1}',
     '{"a": 1, "b.c": 1},{"_seal": "0"}]}',
     '{"a": 1, "b.c": 1}{}',
