@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.columns import stack_tables
 from riskloom.operators.rollup import measure_name, roll_up
 from riskloom.plans.catalog import KEY, SCHEMAS
 from riskloom.plans.histories import INSTALLMENT_MEASURES, with_lateness
 from riskloom.sources.tables import table_path
-from riskloom.streaming.runner import RunningJob, first_arrivals, read_stream, upsert_rows
+from riskloom.streaming.runner import RunningJob, read_stream, upsert_rows
 from riskloom.workspace import scratch_path
 
 _VERSION = "num_instalment_version"
@@ -24,17 +23,10 @@ def start_installment_features(
 ) -> RunningJob:
     """Start keeping the features of ``histories.installment_block`` in a stored table.
 
-    A stream cannot count distinct values. So every schedule version that is new for an applicant
-    adds one marker row, and markers and payments are counted apart.
+    A stream cannot count distinct values, so an applicant's few schedule versions are kept as a set.
     """
-    versions = payments.where(f"{_VERSION} IS NOT NULL").select(KEY, _VERSION)
-    markers = first_arrivals(versions, versions.columns).selectExpr(KEY, "true AS _marker")
-    rows = stack_tables([with_lateness(payments), markers])
-    counts = {
-        measure_name("instal", _VERSION, "nunique"): "count(_marker)",
-        "instal_count": "count_if(_marker IS NULL)",
-    }
-    features = roll_up(rows, KEY, INSTALLMENT_MEASURES | counts)
+    versions = {measure_name("instal", _VERSION, "nunique"): f"bigint(size(collect_set({_VERSION})))"}
+    features = roll_up(with_lateness(payments), KEY, INSTALLMENT_MEASURES | versions)
     return upsert_rows(features, [KEY], output_folder, interval)
 
 

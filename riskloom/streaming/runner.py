@@ -15,6 +15,9 @@ from riskloom.sources.keyed_table import KeyedTable
 
 MAX_BYTES_PER_BATCH = 1 << 40
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -71,6 +74,9 @@ def upsert_rows(
 
 
 def _writer(rows: DataFrame, output_folder: str, interval: str | None) -> DataStreamWriter:
+    # State grows with the number of calls or applicants, so by default it is kept off the heap.
+    settings = rows.sparkSession.conf
+    settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, ROCKSDB))
     writer = rows.writeStream.option("checkpointLocation", f"{output_folder}/progress")
     if interval is None:
         return writer.trigger(availableNow=True)
