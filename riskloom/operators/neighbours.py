@@ -7,11 +7,14 @@
 No nearer row can lie outside the radius, so the result is exact, yet rows are never paired up. Rows
 with equal vectors cannot be told apart by any cut. Where they crowd a cell, only the first few
 copies stay on offer, and the rows that search that cell are spread over many tasks.
+
+An approximate search of wide vectors cuts along their leading principal axes instead of single
+features, which keeps far more neighbours in one cell. Distances are always those of the full vectors.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from functools import cached_property
 
@@ -43,6 +46,7 @@ MAX_CELL_VALUES = 4_000_000
 MAX_CELLS = 1 << 20
 
 TRIAL_ROWS = 1_000
+PRINCIPAL_AXES = 32
 
 _CELLS_BEFORE_GROWING = 16
 _SAMPLES_PER_CELL = 64
@@ -75,7 +79,7 @@ def nearest_neighbours(
     Returns:
         The input with an array of ``(distance, *keys, *carry)``, nearest first.
     """
-    search = _Search(points, keys, carry, k + 1, cell_rows)
+    search = _Search(points, keys, carry, k + 1, cell_rows, exact=recall == 1)
     found = search.at_home()
     if search.cell_goal > 1:
         found = checkpoint(found)
@@ -106,6 +110,7 @@ class _Search:
         carry: Sequence[str],
         wanted: int,
         cell_rows: int | None,
+        exact: bool,
     ):
         self.spark = points.sparkSession
         self.keys, self.reported, self.wanted = list(keys), [*keys, *carry], wanted
@@ -115,6 +120,7 @@ class _Search:
         ).first()
         self.cell_rows = cell_rows or _regular_cell_rows(self.rows, self.width)
         self.cell_goal = self.rows / self.cell_rows
+        self.coordinates = self._coordinates(points, exact)
         self.tree = self._cut_space(points)
         self.placed = points.withColumn("_cell", self._cell_in(self.tree))
         self.crowded = self._busy_cells(self.placed)
@@ -162,19 +168,30 @@ class _Search:
         logger.info("A recall of %.2f takes %.2f of each search radius", recall, reach)
         return reach
 
+    def _coordinates(self, points: DataFrame, exact: bool) -> Callable[[pa.Array], np.ndarray]:
+        """How vectors map to the space that is cut. A projection never lengthens a distance."""
+        width = self.width
+        if exact or width <= PRINCIPAL_AXES or self.cell_goal <= 1:
+            return lambda vectors: as_matrix(vectors, width)
+        drawn = points.orderBy(F.expr(f"xxhash64({self.key_list})")).limit(TRIAL_ROWS)
+        sample = as_matrix(drawn.select("features").toArrow()["features"], width)
+        axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[:PRINCIPAL_AXES]
+        # Unlike a matrix product, this rounds a row the same way in every batch.
+        return lambda vectors: np.einsum("rf,af->ra", as_matrix(vectors, width), axes)
+
     def _cut_space(self, points: DataFrame) -> Broadcast | None:
         """Grow the tree in waves; in each, one task per cell divides it from a small sample."""
-        width, least, most = self.width, self.wanted, max(_SAMPLES_PER_CELL, 4 * self.wanted)
+        place, least, most = self.coordinates, self.wanted, max(_SAMPLES_PER_CELL, 4 * self.wanted)
 
         def divide(key: tuple, sample: pa.Table) -> pa.Table:
-            vectors = as_matrix(sample["features"], width)
+            vectors = place(sample["features"])
             subtree = SplitTree.grow(vectors[np.lexsort(vectors.T)], most, least)
             arrays = {name: [values] for name, values in vars(subtree).items()}
             return pa.table({"cell": [key[0].as_py()], **arrays})
 
         schema = "cell long, axis array<long>, cut array<double>, left array<long>"
         waves = math.ceil(math.log(max(self.cell_goal, 1), _CELLS_PER_SPLIT))
-        tree, shared = SplitTree.grow(np.empty((0, width)), most, least), None
+        tree, shared = SplitTree.grow(np.empty((0, self.width)), most, least), None
         for wave in range(1, waves + 1):
             sample_rows = self.cell_goal ** (wave / waves) * most
             sample = points.where(self._sampled(sample_rows / self.rows)).select("features")
@@ -187,22 +204,22 @@ class _Search:
         return shared
 
     def _cell_in(self, tree: Broadcast | None) -> Column:
-        width = self.width
+        place = self.coordinates
 
         def cell_of(vectors: pa.Array) -> pa.Array:
             nodes, _ = tree.value
-            return pa.array(SplitTree(*nodes).cell_of(as_matrix(vectors, width)))
+            return pa.array(SplitTree(*nodes).cell_of(place(vectors)))
 
         return F.expr("0L") if tree is None else F.arrow_udf(cell_of, "long")("features")
 
     def _visits(self, home: DataFrame, reach: float) -> DataFrame:
         """One row per point and other ``_cell`` in reach; ``_reach`` is how far out that lies."""
-        shared, width = self.tree, self.width
+        shared, place = self.tree, self.coordinates
 
         @F.arrow_udf("array<struct<cell: long, away: double>>")
         def cells_within(vectors: pa.Array, radius: pa.Array) -> pa.Array:
             nodes, extent = shared.value
-            points = as_matrix(vectors, width)
+            points = place(vectors)
             rows, cell, away = SplitTree(*nodes).cells_within(points, radius.to_numpy(), extent)
             order = np.argsort(rows, kind="stable")
             return as_lists(rows[order], len(vectors), {"cell": cell[order], "away": away[order]})
