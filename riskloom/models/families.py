@@ -1,26 +1,21 @@
-"""The kinds of classifier on offer: their tuning grids, and what each setting means in MLlib."""
+"""The kinds of classifier on offer: their tuning grids, and what each setting means to a learner."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import Any
 
-from pyspark.ml.classification import (
-    Classifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
-
 from riskloom.functions.draws import DEFAULT_SEED
+from riskloom.models.boosting import BoostedTrees
+from riskloom.models.fitting import Classifier, TrainingSet
+from riskloom.models.forest import Forest
+from riskloom.models.linear import LogisticModel
 from riskloom.operators.resampling import ClassCounts
 
 Settings = Mapping[str, Any]
 
 TREES = 100
 
-# Under log loss a row weighs p * (1 - p), so it takes at least four rows to weigh 1.
-_ROWS_PER_LEAF_WEIGHT = 4
 _ROW_SAMPLE = 0.3
 
 
@@ -30,26 +25,34 @@ class Family:
 
     Attributes:
         name: What its saved models are called.
-        learner: The MLlib estimator.
+        title: What reports call it.
+        learner: The class of its models.
         grid: The candidate settings. Among equally good ones the first wins.
-        fixed: The estimator parameters that all candidates share.
+        fixed: The learner's parameters that all candidates share.
         translate: Gives the other parameters for some settings and the rows to be fitted.
+        while_searching: Parameters that differ for fits that only serve to compare candidates.
     """
 
     name: str
+    title: str
     learner: type[Classifier]
     grid: tuple[Settings, ...]
     fixed: Mapping[str, Any]
-    translate: Callable[[Settings, ClassCounts], dict[str, Any]]
+    translate: Callable[[Settings, ClassCounts], Mapping[str, Any]]
+    while_searching: Mapping[str, Any] = field(default_factory=dict)
 
     def parameters(self, settings: Settings, counts: ClassCounts) -> dict[str, Any]:
-        """All estimator parameters for fitting ``settings`` to rows with these class counts."""
+        """All the learner's parameters for fitting ``settings`` to rows with these class counts."""
         if not counts.total:
             raise ValueError(f"There are no labelled rows to fit the {self.name} model to")
         return {**self.fixed, **self.translate(settings, counts)}
 
+    def fit(self, training: TrainingSet, settings: Settings) -> Classifier:
+        """Fit one candidate."""
+        return self.learner.fit_all([(training, self.parameters(settings, training.counts))])[0]
+
     def with_fixed(self, **parameters: Any) -> "Family":
-        """The same family with some shared estimator parameters changed."""
+        """The same family with some shared parameters changed."""
         return replace(self, fixed={**self.fixed, **parameters})
 
 
@@ -58,6 +61,10 @@ def grid(**choices: Sequence[Any]) -> tuple[Settings, ...]:
     return tuple(dict(zip(choices, values, strict=True)) for values in product(*choices.values()))
 
 
+def _as_given(settings: Settings, _: ClassCounts) -> Settings:
+    return settings
+
+
 def _penalty(settings: Settings, counts: ClassCounts) -> dict[str, Any]:
     # The inverse strength c multiplies the summed loss, whereas MLlib penalises the mean loss.
     return {
@@ -66,59 +73,51 @@ def _penalty(settings: Settings, counts: ClassCounts) -> dict[str, Any]:
     }
 
 
-def _depth_and_leaf_weight(settings: Settings, _: ClassCounts) -> dict[str, Any]:
-    return {
-        "maxDepth": settings["max_depth"],
-        "minInstancesPerNode": settings["min_leaf_weight"] * _ROWS_PER_LEAF_WEIGHT,
-    }
-
-
 def _weighting_and_sampling(settings: Settings, counts: ClassCounts) -> dict[str, Any]:
-    parameters = {"subsamplingRate": _ROW_SAMPLE if settings["row_sampled"] else 1.0}
-    if settings["class_weighted"] and counts.zeros != counts.ones:
-        parameters["weightCol"] = "class_weight"
-    return parameters
-
-
-def _smallest_split(settings: Settings, _: ClassCounts) -> dict[str, Any]:
-    # MLlib limits the size of the two children rather than that of the node being split.
-    return {"minInstancesPerNode": settings["min_split_rows"] // 2}
+    weights = (1.0, 1.0)
+    if settings["class_weighted"] and counts.rare:
+        weights = (counts.total / 2 / counts.zeros, counts.total / 2 / counts.ones)
+    return {"row_share": _ROW_SAMPLE if settings["row_sampled"] else 1.0, "class_weights": weights}
 
 
+# A model that is kept iterates until nothing improves. Decisions settle long before the weights of
+# correlated features do, so candidates are compared sooner.
 LOGISTIC = Family(
     name="logistic",
-    learner=LogisticRegression,
+    title="Logistic Regression",
+    learner=LogisticModel,
     grid=grid(penalty=("l1", "l2"), c=(10.0, 1.0, 0.1)),
-    fixed={"standardization": False, "maxIter": 500, "tol": 1e-4},
+    fixed={"standardization": False, "maxIter": 1000, "tol": 1e-9},
     translate=_penalty,
+    while_searching={"tol": 1e-4},
 )
-
-# For weights that are reported or stored untuned: iterate until nothing improves any more.
-CONVERGED_LOGISTIC = LOGISTIC.with_fixed(tol=1e-9)
-BASELINE = replace(CONVERGED_LOGISTIC, grid=grid(penalty=["l2"], c=[1.0]))
+BASELINE = replace(LOGISTIC, grid=grid(penalty=["l2"], c=[1.0]))
 
 BOOSTED_BY_DEPTH = Family(
     name="boosted_depth",
-    learner=GBTClassifier,
+    title="xgb",
+    learner=BoostedTrees,
     grid=grid(max_depth=(4, 5, 6), min_leaf_weight=(1, 3)),
-    fixed={"maxIter": TREES, "stepSize": 0.3, "seed": DEFAULT_SEED},
-    translate=_depth_and_leaf_weight,
+    fixed={"trees": TREES, "learning_rate": 0.3},
+    translate=_as_given,
 )
 
 BOOSTED_BY_WEIGHTING = Family(
     name="boosted_weighting",
-    learner=GBTClassifier,
+    title="LGBM",
+    learner=BoostedTrees,
     grid=grid(class_weighted=(True, False), row_sampled=(True, False)),
-    fixed={"maxIter": TREES, "stepSize": 0.1, "maxDepth": 5, "seed": DEFAULT_SEED},
+    fixed={"trees": TREES, "learning_rate": 0.1, "max_depth": 5},
     translate=_weighting_and_sampling,
 )
 
-# The depth limit keeps the size of a forest bounded, however many rows it is fitted to.
-# Remembering the node that each row has reached saves walking all trees again at every level.
 FOREST = Family(
     name="forest",
-    learner=RandomForestClassifier,
+    title="rfc",
+    learner=Forest,
     grid=grid(min_split_rows=(2, 4)),
-    fixed={"numTrees": TREES, "maxDepth": 16, "cacheNodeIds": True, "seed": DEFAULT_SEED},
-    translate=_smallest_split,
+    fixed={"trees": TREES, "seed": DEFAULT_SEED},
+    translate=_as_given,
 )
+
+TUNED = {each.name: each for each in (LOGISTIC, BOOSTED_BY_DEPTH, BOOSTED_BY_WEIGHTING, FOREST)}

@@ -1,18 +1,15 @@
-"""Fit MLlib classifiers to examples, apply them, and store them with their preparation."""
+"""Examples laid out for fitting, and what every kind of classifier can do with them."""
 
 import math
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar, Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ClassificationModel, Classifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.preparation import Preparation
 from riskloom.operators.resampling import ROW_KEY, ClassCounts
 from riskloom.workspace import checkpoint
 
@@ -23,83 +20,75 @@ MAX_VALUES_PER_TASK = 16_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def task_count(examples: DataFrame) -> int:
-    """Partitions for fitting to about these examples.
+def task_count(values: int) -> int:
+    """Partitions for fitting to this many feature values.
 
     A fit is hundreds of passes, and in each every task sends statistics of the model's size. So
     tasks grow in size as well as in number. The cluster plays no part: it must not affect a model.
     """
-    values = examples.selectExpr("coalesce(sum(size(features)), 0)").first()[0]
     return math.ceil(max(math.sqrt(values / MIN_VALUES_PER_TASK), values / MAX_VALUES_PER_TASK, 1))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Examples stored in the form that MLlib reads, ready for any number of fits."""
+    """Examples of ``width`` features, stored in the form that MLlib reads for any number of fits."""
 
     rows: DataFrame
     counts: ClassCounts
+    width: int
 
     @classmethod
-    def of(cls, examples: DataFrame, tasks: int | None = None) -> "TrainingSet":
-        """Store the examples. Tree learners sample by position, so ids alone fix the layout."""
+    def of(cls, examples: DataFrame, values: int | None = None) -> "TrainingSet":
+        """Store the examples; knowing about how many feature ``values`` they hold saves a pass.
+
+        Tree learners sample by position, so ids alone fix the layout.
+        """
+        if values is None:
+            values = examples.selectExpr("coalesce(sum(size(features)), 0)").first()[0]
         order = [name for name in ROW_KEY if name in examples.columns]
-        laid_out = examples.repartition(tasks or task_count(examples), *order)
+        laid_out = examples.repartition(task_count(values), *order).sortWithinPartitions(*order)
         rows = checkpoint(
-            laid_out.sortWithinPartitions(*order).select(
+            laid_out.select(
                 F.expr("double(label)").alias("label", metadata=_TWO_CLASSES),
                 array_to_vector("features").alias("features"),
+                F.size("features").alias("width"),
             )
         )
-        return cls(rows, ClassCounts.of(rows))
+        *counts, width = rows.selectExpr(
+            "count_if(label = 0)", "count_if(label = 1)", "coalesce(max(width), 0)"
+        ).first()
+        return cls(rows.drop("width"), ClassCounts(*counts), width)
 
-    def fit(
-        self, learner: type[Classifier], parameters: Mapping[str, Any], keep_summary: bool = False
-    ) -> ClassificationModel:
-        """Fit one model. A ``weightCol`` among the parameters gives both classes equal weight.
 
-        The training summary is dropped by default. It holds the session, which cannot be sent to
-        executors along with the model once an ``Observation`` has been used in it.
-        """
-        rows = self.rows
-        if "weightCol" in parameters:
-            class_size = f"IF(label = 1, {self.counts.ones}, {self.counts.zeros})"
-            weight = F.expr(f"{self.counts.total} / 2 / {class_size}")
-            rows = rows.withColumn(parameters["weightCol"], weight)
-        model = learner(**parameters).fit(rows)
-        if isinstance(model, HasTrainingSummary) and not keep_summary:
-            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-        return model
-
-
-def classify(classifier: ClassificationModel, examples: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``probability`` of class 1 and the ``predicted`` class."""
-    scored = classifier.transform(examples.withColumn("features", array_to_vector("features")))
-    return (
-        scored.drop("features", "rawPrediction", "prediction")
-        .withColumn("probability", vector_to_array("probability")[1])
-        .selectExpr("*", "int(probability > 0.5) AS predicted")
-    )
+Fit = tuple[TrainingSet, Mapping[str, Any]]
 
 
-@dataclass(frozen=True)
-class DeployableModel:
-    """A classifier together with the feature order, medians and ranges that it was trained on."""
+class Classifier(ABC):
+    """A fitted two-class model."""
 
-    preparation: Preparation
-    classifier: ClassificationModel
+    # Whether several fits together cost hardly more passes over the rows than one.
+    shares_passes: ClassVar[bool] = False
 
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to rows that hold the features unprepared."""
-        return classify(self.classifier, frame.withColumn("features", self.preparation.vector()))
+    @classmethod
+    @abstractmethod
+    def fit_all(cls, fits: Sequence[Fit]) -> list[Self]:
+        """Fit one model for each pair of training set and parameters."""
 
+    @abstractmethod
+    def with_probability(self, examples: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1, given ``features``."""
+
+    @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.preparation.save(spark, f"{path}/preparation")
-        PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
+        """Store the model, replacing an earlier one of its kind."""
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DeployableModel":
-        """Read a model of any family stored by ``save``."""
-        (classifier,) = PipelineModel.load(f"{path}/classifier").stages
-        return cls(Preparation.load(spark, f"{path}/preparation"), classifier)
+    @abstractmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model stored by ``save``."""
+
+
+def classify(classifier: Classifier, examples: DataFrame) -> DataFrame:
+    """Replace ``features`` by the ``probability`` of class 1 and the ``predicted`` class."""
+    scored = classifier.with_probability(examples).drop("features")
+    return scored.selectExpr("*", "int(probability > 0.5) AS predicted")

@@ -6,7 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql_text import double_literal
-from riskloom.models.fitting import DeployableModel
+from riskloom.models.deployable import DeployableModel
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.preparation import filled, rescaled
 from riskloom.sources.small_tables import small_table
@@ -47,10 +47,9 @@ class Scorecard:
     @classmethod
     def from_model(cls, model: DeployableModel) -> "Scorecard":
         """Restate a trained logistic model, with its preparation, as a scorecard."""
-        weights = model.classifier.coefficients.toArray().tolist()
         terms = [
             Term(feature.name, feature.median, feature.minimum, feature.maximum, weight)
-            for feature, weight in zip(model.preparation.features, weights, strict=True)
+            for feature, weight in zip(model.preparation.features, model.classifier.weights, strict=True)
             if feature.value_count
         ]
         return cls(model.classifier.intercept, tuple(sorted(terms)))

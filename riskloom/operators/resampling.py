@@ -91,9 +91,8 @@ def oversample(
     rare = examples.where(f"label = {counts.rare_label}").selectExpr(
         "row_id AS base_id", "label", "features"
     )
-    bases = nearest_neighbours(
-        rare, ["base_id"], SMOTE_NEIGHBOURS, carry=["features"], recall=recall
-    )
+    bases = nearest_neighbours(rare, ["base_id"], SMOTE_NEIGHBOURS, recall=recall)
+    partners = rare.selectExpr("base_id AS neighbour_id", "features AS partner")
     new_ids = examples.sparkSession.range(1, needed + 1, 1, -(-needed // _DRAWS_PER_TASK))
     draws = new_ids.select(
         "id",
@@ -102,19 +101,20 @@ def oversample(
         uniform_fraction("id", "gap", seed),
     ).toDF("row_id", "position", "pick", "gap")
     positions = number_rows(rare.select("base_id"), "position", ["base_id"])
-    # Spark underrates tables that come from arrays, so it is kept from broadcasting either one.
+    # Spark underrates tables that come from arrays, so it is kept from broadcasting any.
     synthetic = (
         draws.join(positions.hint("merge"), "position")
         .join(bases.hint("merge"), "base_id")
-        .selectExpr("*", "neighbours[int(pick * size(neighbours))] AS partner")
+        .selectExpr("*", "neighbours[int(pick * size(neighbours))].base_id AS neighbour_id")
+        .join(partners.hint("merge"), "neighbour_id")
         .selectExpr(
             "true AS synthetic",
             "row_id",
             "label",
             "base_id",
-            "partner.base_id AS neighbour_id",
+            "neighbour_id",
             "gap",
-            "zip_with(features, partner.features, (a, b) -> a + gap * (b - a)) AS features",
+            "zip_with(features, partner, (a, b) -> a + gap * (b - a)) AS features",
         )
     )
     return originals.unionByName(synthetic)
@@ -161,30 +161,30 @@ def edit_by_neighbours(examples: DataFrame, keys: Sequence[str], recall: float =
 
 
 def oversample_and_undersample(
-    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0
+    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0, counts: ClassCounts | None = None
 ) -> DataFrame:
     """Oversample the rarer class to half of the other, and keep only as many rows of the other."""
-    counts = ClassCounts.of(examples)
+    counts = counts or ClassCounts.of(examples)
     rows = oversample(examples, PARTIAL_RATIO, seed, recall, counts)
     size = counts.rare + counts.shortfall(PARTIAL_RATIO)
     return rows.withColumn("kept", _survivors(examples, counts, size, seed))
 
 
 def oversample_and_unlink(
-    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0
+    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0, counts: ClassCounts | None = None
 ) -> DataFrame:
     """Oversample to parity, and keep the rows that are not part of a Tomek link."""
-    rows = checkpoint(oversample(examples, 1.0, seed, recall))
+    rows = checkpoint(oversample(examples, 1.0, seed, recall, counts))
     links = tomek_links(rows, ROW_KEY, recall)
     linked = links.selectExpr("inline(array(one, zero))", "false AS kept")
     return rows.join(linked, list(ROW_KEY), "left").fillna({"kept": True})
 
 
 def oversample_and_edit(
-    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0
+    examples: DataFrame, seed: int = DEFAULT_SEED, recall: float = 1.0, counts: ClassCounts | None = None
 ) -> DataFrame:
     """Oversample to parity, and keep the rows whose nearest neighbours all share their label."""
-    rows = checkpoint(oversample(examples, 1.0, seed, recall))
+    rows = checkpoint(oversample(examples, 1.0, seed, recall, counts))
     return edit_by_neighbours(rows, ROW_KEY, recall).drop("agreeing")
 
 
@@ -197,15 +197,26 @@ SAMPLERS: dict[str, Callable[..., DataFrame]] = {
 
 
 def rebalance(
-    examples: DataFrame, sampler: str, seed: int = DEFAULT_SEED, recall: float = 1.0
+    examples: DataFrame,
+    sampler: str,
+    seed: int = DEFAULT_SEED,
+    recall: float = 1.0,
+    counts: ClassCounts | None = None,
 ) -> DataFrame:
     """Apply one of the ``SAMPLERS`` by name and return only the rows it keeps."""
     if sampler not in SAMPLERS:
         raise ValueError(f"Unknown sampler {sampler!r}; choose from {', '.join(SAMPLERS)}")
-    marked = SAMPLERS[sampler](examples, seed, recall)
+    marked = SAMPLERS[sampler](examples, seed, recall, counts)
     return marked.where("kept").select(*ROW_KEY, "label", "features")
 
 
+def most_rows_after(sampler: str, counts: ClassCounts) -> int:
+    """How many rows ``rebalance`` can leave of examples with these class counts."""
+    if sampler == "SMOTE":
+        return 2 * (counts.rare + counts.shortfall(PARTIAL_RATIO))
+    return counts.total + counts.shortfall(1.0)
+
+
 def _survivors(examples: DataFrame, counts: ClassCounts, size: int, seed: int) -> Column:
     """A condition that holds for the rarer class and for ``size`` random rows of the other."""
     is_rare = F.expr(f"label = {counts.rare_label}")
