@@ -6,20 +6,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models import families
 from riskloom.models.scorecard import Scorecard
+from riskloom.operators.resampling import SAMPLERS
 from riskloom.plans import (
     cleaning,
     decisions,
     deliveries,
     dictionary,
+    explanations,
     feature_matrix,
+    handover,
     leaderboard,
+    loading,
+    model_reports,
     portfolio,
     selection,
     service,
 )
 from riskloom.plans.refresh import StoredPosCashBlock
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, write_table
 from riskloom.streaming import calls, outcomes, payments
 
 logger = logging.getLogger(__name__)
@@ -27,10 +33,6 @@ logger = logging.getLogger(__name__)
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the number of calls or applicants, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 SHOWN_ROWS = 20
@@ -38,6 +40,12 @@ SHOWN_ROWS = 20
 Arguments = argparse.Namespace
 
 
+def load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load CSV deliveries of the eight sources in INPUT as typed tables, setting bad lines aside."""
+    report = loading.load_sources(spark, args.input, args.output)
+    return report.select("table_name", "loaded_rows", "rejected_lines").distinct()
+
+
 def build_features(spark: SparkSession, args: Arguments) -> None:
     """Build the labelled and unlabelled feature tables from the eight sources in INPUT."""
     feature_matrix.build_feature_tables(spark, args.input, args.output, trial_rows=args.trial_rows)
@@ -48,14 +56,30 @@ def clean(spark: SparkSession, args: Arguments) -> None:
     cleaning.write_cleaned_table(spark, args.input, args.output)
 
 
+def drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure how far the unlabelled feature table in INPUT has moved from the labelled one."""
+    return handover.write_drift_report(spark, args.input, args.output).orderBy("drift", ascending=False)
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Export the feature tables in INPUT, and the labelled one scaled, as headed CSV."""
+    handover.export_tables(spark, args.input, args.output)
+
+
 def rank(spark: SparkSession, args: Arguments) -> DataFrame:
     """Scale the labelled feature table in INPUT and rank its features."""
-    return selection.rank_features(spark, args.input, args.output)
+    return selection.rank_features(spark, args.input, args.output, args.recall)
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Select ten features of the labelled feature table in INPUT and compare seven classifiers."""
-    return leaderboard.train_models(spark, args.input, args.output)
+    return leaderboard.train_models(spark, args.input, args.output, recall=args.recall)
+
+
+def train_one(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tune one family with one sampler on the output of the rank job in INPUT, and save it there."""
+    scored = leaderboard.train_one(spark, args.input, args.family, args.sampler)
+    return scored.select("model", "train_score", "test_score").limit(1)
 
 
 def decide(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -65,9 +89,22 @@ def decide(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score the labelled applications in INPUT and break the outcomes down."""
-    applications = read_table(spark, args.input, args.table)
-    return portfolio.write_portfolio_report(applications, _scorecard(spark, args), args.output)
+    """Score the labelled applications in INPUT with saved models and break the outcomes down."""
+    paths = args.models or [args.input]
+    named = {path.rstrip("/").rpartition("/")[2]: path for path in paths}
+    if len(named) < len(paths):
+        raise ValueError("Reports are named after the models' folders, so those names must differ")
+    return model_reports.write_model_reports(read_table(spark, args.input, args.table), named, args.output)
+
+
+def explain(spark: SparkSession, args: Arguments) -> None:
+    """Write what each feature adds to the saved model's score of the test applications in INPUT."""
+    write_table(explanations.explain_new_decisions(spark, args.input), args.output, "decision_reasons")
+
+
+def threshold(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the cut-off at which the saved model has its best F2 on the applications in INPUT."""
+    return portfolio.choose_decision_threshold(spark, args.input)
 
 
 def answer(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -124,18 +161,28 @@ _ARGUMENTS = {
     "--trial-rows": {"type": int, "help": "read only this many rows of each input"},
     "--from-stage": {"choices": decisions.STAGES, "default": "build", "help": "resume here"},
     "--model": {"help": "folder that holds the saved model (default: INPUT)"},
+    "--models": {"nargs": "+", "help": "folders of saved models of any family (default: INPUT)"},
+    "--family": {"choices": families.TUNED, "required": True, "help": "kind of classifier"},
+    "--sampler": {"choices": SAMPLERS, "default": "SMOTE", "help": "how to rebalance the classes"},
+    "--recall": {"type": float, "default": selection.WIDE_RECALL, "help": "share of true neighbours to find"},
     "--table": {"default": "application_train", "help": "table to score (default: %(default)s)"},
     "--delivery": {"type": int, "required": True, "help": "number of this delivery, from 0"},
     "--every": {"help": "keep running, looking for files this often, such as '1 minute'"},
 }
 
 _JOBS: dict[Callable, Sequence[str]] = {
+    load: ["output"],
     build_features: ["output", "--trial-rows"],
     clean: ["output"],
-    rank: ["output"],
-    train: ["output"],
+    drift: ["output"],
+    export: ["output"],
+    rank: ["output", "--recall"],
+    train: ["output", "--recall"],
+    train_one: ["--family", "--sampler"],
     decide: ["output", "--from-stage"],
-    report: ["output", "--model", "--table"],
+    report: ["output", "--models", "--table"],
+    explain: ["output"],
+    threshold: [],
     answer: ["output", "--model"],
     ingest: ["output", "--trial-rows"],
     refresh: ["output", "--delivery"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import magnitude_bucket, quoted
-from riskloom.operators.ranking import ROWS_PER_RANGE, running_total
+from riskloom.operators.ranking import ROWS_PER_RANGE, running_total, running_totals
 from riskloom.sources.small_tables import small_table
 
 RECALL_WEIGHT = 2
@@ -31,9 +31,23 @@ def confusion(
         F.expr(f"count_if({quoted(label)} = {truth} AND {quoted(predicted)} = {guess}) AS {name}")
         for name, (truth, guess) in _OUTCOME_COUNTS.items()
     ]
-    hits = f"{1 + beta**2}D * tp"
-    f_beta = f"coalesce(try_divide({hits}, {hits} + {beta**2}D * fn + fp), 0D) AS f_beta"
-    return scored.groupBy(*groups).agg(*counts).selectExpr("*", f_beta)
+    return scored.groupBy(*groups).agg(*counts).selectExpr("*", _f_beta(beta))
+
+
+def best_cut_off(
+    scored: DataFrame,
+    label: str,
+    score: str,
+    beta: float = RECALL_WEIGHT,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """The ``confusion`` row of the best score ``level`` from which to flag rows; of ties, the highest."""
+    levels = scored.groupBy(F.expr(f"{quoted(score)} AS level")).agg(*_class_counts(label))
+    flagged = {"tp": F.col("positive"), "fp": F.col("negative")}
+    ranked = running_totals(levels, flagged, [F.desc("level")], rows_per_range=rows_per_range)
+    positives, negatives = ranked.selectExpr("coalesce(max(tp), 0)", "coalesce(max(fp), 0)").first()
+    outcomes = ranked.selectExpr("level", "tp", "fp", f"{positives} - tp AS fn", f"{negatives} - fp AS tn")
+    return outcomes.selectExpr("*", _f_beta(beta)).orderBy(F.desc("f_beta"), F.desc("level")).limit(1)
 
 
 def roc_auc(
@@ -70,6 +84,11 @@ def approximate_roc_auc(
     )
 
 
+def _f_beta(beta: float) -> str:
+    hits = f"{1 + beta**2}D * tp"
+    return f"coalesce(try_divide({hits}, {hits} + {beta**2}D * fn + fp), 0D) AS f_beta"
+
+
 def _class_counts(label: str):
     return (
         F.expr(f"count_if({quoted(label)} = 1) AS positive"),

@@ -4,7 +4,7 @@ A window gives each group to one task. Here a large table is cut into sorted ran
 range is totalled on its own and then shifted by the totals of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +14,14 @@ from riskloom.workspace import checkpoint
 ROWS_PER_RANGE = 500_000
 
 
-def running_total(
+def running_totals(
     frame: DataFrame,
-    weight: Column,
-    name: str,
+    weights: Mapping[str, Column],
     order: Sequence[Column | str],
     groups: Sequence[str] = (),
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Add ``name``, the sum of ``weight`` over a row and those before it in its group.
+    """For each ``{name: weight}``, add the sum of the weight over a row and those before it in its group.
 
     ``order`` must not tie within a group.
     """
@@ -30,7 +29,8 @@ def running_total(
     ranges = -(-stored.count() // rows_per_range)
     grouped = stored.withColumn("_group", F.struct(*groups))
     if ranges <= 1:
-        return grouped.withColumn(name, _so_far(weight, ["_group"], order)).drop("_group")
+        sums = {name: _so_far(weight, ["_group"], order) for name, weight in weights.items()}
+        return grouped.withColumns(sums).drop("_group")
 
     # Range boundaries come from a sample, so they are stored before being used twice.
     ranged = checkpoint(
@@ -39,17 +39,23 @@ def running_total(
         )
     )
     piece = ["_group", "_range"]
-    total = F.col("_total")
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*piece, (_so_far(total, ["_group"], ["_range"]) - total).alias("_offset"))
-    )
-    return (
-        ranged.join(offsets, piece)
-        .withColumn(name, F.col("_offset") + _so_far(weight, piece, order))
-        .drop(*piece, "_offset")
-    )
+    totals = ranged.groupBy(*piece).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    before = ((_so_far(F.col(name), ["_group"], ["_range"]) - F.col(name)).alias(name) for name in weights)
+    offsets = totals.select(*piece, F.struct(*before).alias("_offset"))
+    sums = {name: F.col("_offset")[name] + _so_far(weight, piece, order) for name, weight in weights.items()}
+    return ranged.join(offsets, piece).withColumns(sums).drop(*piece, "_offset")
+
+
+def running_total(
+    frame: DataFrame,
+    weight: Column,
+    name: str,
+    order: Sequence[Column | str],
+    groups: Sequence[str] = (),
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add just one of the ``running_totals``."""
+    return running_totals(frame, {name: weight}, order, groups, rows_per_range)
 
 
 def number_rows(

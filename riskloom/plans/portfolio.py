@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.outcomes import outcome_columns
 from riskloom.functions.sql_text import text_literal
+from riskloom.models.deployable import DeployableModel
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators import metrics
 from riskloom.plans.applications import with_known_outcome, with_payment_rate
@@ -30,14 +31,14 @@ def save_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> Da
     return write_table(scorecard.to_table(spark).coalesce(1), folder, SCORECARD_TABLE)
 
 
-def score_applications(applications: DataFrame, scorecard: Scorecard) -> DataFrame:
+def score_applications(applications: DataFrame, model: Scorecard | DeployableModel) -> DataFrame:
     """Score application forms as they were submitted, or rows of a feature table."""
-    return scorecard.score(with_payment_rate(applications))
+    return model.score(with_payment_rate(applications))
 
 
-def judge_outcomes(applications: DataFrame, scorecard: Scorecard) -> DataFrame:
+def judge_outcomes(applications: DataFrame, model: Scorecard | DeployableModel) -> DataFrame:
     """Score the applications whose outcome is known, and name each hit or miss."""
-    scored = score_applications(with_known_outcome(applications), scorecard)
+    scored = score_applications(with_known_outcome(applications), model)
     return scored.withColumns(outcome_columns(LABEL, "predicted"))
 
 
@@ -55,10 +56,10 @@ def outcome_breakdown(judged: DataFrame) -> DataFrame:
 
 
 def write_portfolio_report(
-    applications: DataFrame, scorecard: Scorecard, output_folder: str
+    applications: DataFrame, model: Scorecard | DeployableModel, output_folder: str
 ) -> DataFrame:
     """Write the scored portfolio and its predicted defaulters; return the outcome breakdown."""
-    portfolio = write_table(judge_outcomes(applications, scorecard), output_folder, SCORED_TABLE)
+    portfolio = write_table(judge_outcomes(applications, model), output_folder, SCORED_TABLE)
     write_table(expected_defaults(portfolio), output_folder, DEFAULTERS_TABLE)
     return outcome_breakdown(portfolio)
 
@@ -118,6 +119,18 @@ def saved_model_f2(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumnRenamed("f_beta", "f2")
 
 
+def choose_decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The cut-off at which the saved model has its best F2, and what flagging from there would do."""
+    best = metrics.best_cut_off(_judged(spark, folder), LABEL, "log_odds")
+    return best.selectExpr(
+        "level AS threshold_z",
+        "1 / (1 + exp(-level)) AS threshold_probability",
+        *("tp", "fp", "fn", "tn"),
+        "f_beta AS f2",
+        "(tp + fp) / (tp + fp + fn + tn) AS flagged_share",
+    )
+
+
 def saved_model_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact chance that the saved model scores a default above a repaid loan."""
     return metrics.roc_auc(_judged(spark, folder), LABEL, "log_odds")

@@ -83,3 +83,37 @@ SELECT count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) A
         AS roc_auc
 FROM ranked
 """
+
+BEST_CUT_OFF = f"""
+{_LABELLED}
+SELECT level AS threshold_z, 1 / (1 + exp(-level)) AS threshold_probability,
+    count(*) FILTER (z >= level AND target = 1) AS tp, count(*) FILTER (z >= level AND target = 0) AS fp,
+    count(*) FILTER (z < level AND target = 1) AS fn, count(*) FILTER (z < level AND target = 0) AS tn,
+    5 * tp / (5 * tp + 4 * fn + fp) AS f2, (tp + fp) / count(*) AS flagged_share
+FROM (SELECT DISTINCT z AS level FROM scored), scored
+GROUP BY level ORDER BY f2 DESC, level DESC LIMIT 1
+"""
+
+
+def _feature_values(applications: str) -> str:
+    return f"""
+    SELECT sk_id_curr, target, feature, CASE feature {_VALUE_OF_FEATURE} END AS given,
+        coalesce(given, fill_value) AS feature_value,
+        weight * (feature_value - fill_value) / coalesce(nullif(high - low, 0), 1) AS contribution
+    FROM ({applications}), saved_model WHERE feature != 'intercept'"""
+
+
+def _share_below(target: int) -> str:
+    return f"""(SELECT avg((known.feature_value < asked.feature_value)::INTEGER) FROM known
+        WHERE known.feature = asked.feature AND known.target = {target})"""
+
+
+DECISION_REASONS = f"""
+{_NEW}, known AS ({_feature_values(LABELLED)}),
+asked AS ({_feature_values(f"SELECT *, NULL AS target, {PAYMENT_RATE} FROM application_test")})
+SELECT sk_id_curr, feature, feature_value, given IS NULL AS filled, contribution,
+    row_number() OVER (PARTITION BY sk_id_curr ORDER BY round(contribution, 9) DESC, feature)::INTEGER
+        AS reason_rank,
+    predicted, {_share_below(0)} AS repaid_below, {_share_below(1)} AS defaulted_below
+FROM asked JOIN scored USING (sk_id_curr)
+"""

@@ -8,6 +8,7 @@ from riskloom.plans import (
     applications_sql,
     deliveries,
     deliveries_sql,
+    explanations,
     histories,
     histories_sql,
     model_inputs,
@@ -68,6 +69,8 @@ STATED_IN_SQL = {
     portfolio.first_rows_per_prediction: portfolio_sql.FIRST_ROWS_PER_PREDICTION,
     portfolio.saved_model_f2: portfolio_sql.F2,
     portfolio.saved_model_roc_auc: portfolio_sql.ROC_AUC,
+    portfolio.choose_decision_threshold: portfolio_sql.BEST_CUT_OFF,
+    explanations.explain_new_decisions: portfolio_sql.DECISION_REASONS,
     service.decode_responses: service_sql.DECODED_RESPONSES,
     service.remote_local_agreement: service_sql.DECISION_AGREEMENT,
     calls.stream_score_requests: service_sql.REQUEST_SCORES,
@@ -95,6 +98,8 @@ def test_result_matches_sql(spark, folder, query):
         profiles.narrow_numeric_types,
         model_inputs.preparation_statistics,
         portfolio.saved_model_roc_auc,
+        portfolio.choose_decision_threshold,
+        explanations.explain_new_decisions,
         outcomes.stream_outcome_tally,
         rebalancing.tomek_links,
     ],

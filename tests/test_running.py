@@ -1,5 +1,6 @@
 """The command line, the shared folder, safe writes and concurrent jobs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -54,11 +55,12 @@ def test_concurrent_jobs_keep_order_properties_and_errors(spark):
 
 def test_the_report_command_writes_the_portfolio_and_its_defaulters(spark, folder, tmp_path):
     args = cli.parse_arguments(["report", folder, str(tmp_path)])
+    output = str(tmp_path / Path(folder).name)
     breakdown = {row.result: row.applications for row in args.job(spark, args).collect()}
-    scored = read_arrow(str(tmp_path), portfolio.SCORED_TABLE)
+    scored = read_arrow(output, portfolio.SCORED_TABLE)
     assert len(scored) == sum(breakdown.values())
     assert {"predicted", "result", "ext_source_2"} <= set(scored.column_names)
-    defaulters = read_arrow(str(tmp_path), portfolio.DEFAULTERS_TABLE)
+    defaulters = read_arrow(output, portfolio.DEFAULTERS_TABLE)
     assert len(defaulters) == breakdown["TP"] + breakdown["FP"]
 
 

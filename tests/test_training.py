@@ -1,16 +1,16 @@
 """Fitting, tuning and the training jobs."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import quoted
 from riskloom.models import families, importance, tuning
-from riskloom.models.fitting import DeployableModel, TrainingSet, classify
+from riskloom.models.deployable import DeployableModel
+from riskloom.models.fitting import TrainingSet, classify
+from riskloom.models.forest import Forest
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.resampling import ClassCounts
 from riskloom.plans import (
@@ -18,6 +18,7 @@ from riskloom.plans import (
     decisions,
     leaderboard,
     model_inputs_sql,
+    model_reports,
     profiles_sql,
     selection,
 )
@@ -31,14 +32,6 @@ from tests.support import pairwise_auc, rows_of, run_sql
 EXAMPLE_SCHEMA = "row_id long, label int, features array<double>"
 
 
-def few_trees(family: families.Family) -> families.Family:
-    """A tree family cut down to two candidates of two trees, which exercises it quickly."""
-    if family.learner is LogisticRegression:
-        return family
-    tree_count = "numTrees" if "numTrees" in family.fixed else "maxIter"
-    return replace(family.with_fixed(**{tree_count: 2}), grid=family.grid[:2])
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     """Examples whose rare class depends on the second of three features."""
@@ -135,6 +128,7 @@ def test_the_published_scorecard_takes_low_ratings_for_risk(spark, larger_folder
         classifiers.random_forest_tuned,
         classifiers.logistic_penalty_fits,
         classifiers.model_save_and_reload,
+        model_reports.report_with_saved_models,
     ],
 )
 def test_nothing_is_trained_on_a_single_class(spark, folder, tmp_path, query):
@@ -151,20 +145,35 @@ def test_tuning_copes_with_folds_that_lack_a_class(spark):
     assert all(0 < row.probability < 1 for row in classify(tuned.classifier, examples).collect())
 
 
+def test_fitting_without_resampling_is_reported(spark, caplog):
+    examples = small_table(spark, [(n, n % 2, [float(n)]) for n in range(8)], EXAMPLE_SCHEMA)
+    assert tuning.resampled_whole(examples, "SMOTEENN").counts == ClassCounts(4, 4)
+    assert "SMOTEENN leaves no row" in caplog.text
+
+
+def test_forests_grow_until_their_leaves_are_pure_on_a_bounded_sample(spark):
+    points = np.random.default_rng(0).random((2_000, 4)).tolist()
+    noise = small_table(spark, [(n, n % 2, point) for n, point in enumerate(points)], EXAMPLE_SCHEMA)
+    training = TrainingSet.of(noise)
+    full, bounded = (Forest.fit(training, 15, 0, max_rows_per_tree=rows) for rows in (2_000, 100))
+    assert max(tree.depth for tree in full.model.trees) > 16
+    assert classify(full, noise).where("predicted = label").count() > 1_950
+    assert bounded.model.totalNumNodes < 15 * 2 * 100
+
+
 def test_class_weights_raise_the_rare_class_and_are_skipped_at_parity(planted):
-    family, training = few_trees(families.BOOSTED_BY_WEIGHTING), TrainingSet.of(planted)
+    family, training = families.BOOSTED_BY_WEIGHTING.with_fixed(trees=2), TrainingSet.of(planted)
     weighted, plain = ({"class_weighted": flag, "row_sampled": False} for flag in (True, False))
     even = ClassCounts(5, 5)
     assert family.parameters(weighted, even) == family.parameters(plain, even)
 
     def alarms(settings) -> int:
-        model = training.fit(family.learner, family.parameters(settings, training.counts))
-        return classify(model, planted).where("predicted = 1").count()
+        return classify(family.fit(training, settings), planted).where("predicted = 1").count()
 
     assert alarms(weighted) > alarms(plain)
 
 
-@pytest.mark.parametrize("family", [families.BASELINE, few_trees(families.FOREST)])
+@pytest.mark.parametrize("family", [families.BASELINE, families.FOREST.with_fixed(trees=2)])
 def test_models_score_in_a_session_that_has_observed_metrics(spark, planted, family):
     spark.range(1).observe(Observation(), F.count("id")).collect()
     scored = classify(tuning.fit_untuned(planted, family), planted.repartition(2).cache())
@@ -177,8 +186,7 @@ def test_a_planted_feature_ranks_first_in_a_forest(planted):
     assert sum(row.importance for row in ranking) == pytest.approx(1)
 
 
-def test_fold_importances_keep_every_fold_of_the_best_features(spark, folder, monkeypatch):
-    monkeypatch.setitem(importance.RANKING_BOOSTER, "maxIter", 3)
+def test_fold_importances_keep_every_fold_of_the_best_features(spark, folder):
     table = selection.fold_importance_top40(spark, folder).toPandas()
     features = table.groupby(["feature_rank", "feature", "mean_importance"]).importance
     assert features.size().tolist() == [4] * 40
@@ -197,10 +205,10 @@ def test_the_forest_shortlist_is_ordered_and_not_rescaled(spark, folder):
     np.testing.assert_allclose(table.importance_rounded, table.importance.round(2))
 
 
-def test_the_leaderboard_measures_all_models_on_the_same_rows(spark, built_features, tmp_path):
-    feature_folder, tables = built_features
-    contenders = [replace(each, family=few_trees(each.family)) for each in leaderboard.CONTENDERS]
-    leaderboard.train_models(spark, feature_folder, str(tmp_path), contenders)
+def test_the_leaderboard_measures_all_models_on_the_same_rows(spark, folder, built_features, tmp_path, monkeypatch):
+    _, tables = built_features
+    monkeypatch.setattr(leaderboard, "scratch_path", lambda *_: str(tmp_path))
+    assert leaderboard.train_model_leaderboard(spark, folder).count() == 7
 
     (board,) = map(pd.read_csv, (tmp_path / "leaderboard.csv").glob("*.csv"))
     assert board.model.tolist() == [each.label for each in leaderboard.CONTENDERS]
@@ -219,6 +227,11 @@ def test_the_leaderboard_measures_all_models_on_the_same_rows(spark, built_featu
     assert forest.preparation.names == ranking[ranking.selected].feature.tolist()
     assert forest.score(tables.unlabelled).where("probability IS NULL").isEmpty()
 
+    paths = {path.name: str(path) for path in (tmp_path / "models").iterdir()}
+    inputs = tables.labelled.select("sk_id_curr", "target", *map(quoted, forest.preparation.names))
+    reported = model_reports.write_model_reports(inputs, paths, f"{tmp_path}/reports").toPandas()
+    assert reported.groupby("model").share.sum().to_dict() == pytest.approx(dict.fromkeys(paths, 1))
+
 
 def test_decisions_cover_all_unlabelled_rows_and_resume_from_files(spark, folder, tmp_path):
     output = str(tmp_path)
