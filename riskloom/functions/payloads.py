@@ -52,15 +52,17 @@ def record_members(record: str, features: Sequence[str]) -> str:
     names = [quoted(name + _MARK) for name in features]
     fields = ", ".join(f"{name}: string" for name in [*names, "_seal"])
     values = f"CAST(array({', '.join(f'r.{name}' for name in names)}) AS array<string>)"
-    return f"transform(array({whole_object(marked, f'struct<{fields}>')}), r -> IF(r IS NULL, NULL, {values}))[0]"
+    parsed = whole_object(marked, f"struct<{fields}>")
+    return f"transform(array({parsed}), r -> IF(r IS NULL, NULL, {values}))[0]"
 
 
 def member_numbers(members: str) -> str:
     """An array of each member's number, bare or in an object with one name; null for all else."""
     entries = f"array(from_json(value, 'map<string, string>', {_STRICT_JSON}))"
     last = "IF(size(array_distinct(map_keys(held))) = 1, try_element_at(map_values(held), -1), NULL)"
-    number = f"IF(startswith(value, '{{'), transform({entries}, held -> {last})[0], value)"
-    return f"transform({members}, value -> IF(endswith(value, '{_MARK}'), NULL, try_cast({number} AS double)))"
+    text = f"IF(startswith(value, '{{'), transform({entries}, held -> {last})[0], value)"
+    number = f"IF(endswith(value, '{_MARK}'), NULL, try_cast({text} AS double))"
+    return f"transform({members}, value -> {number})"
 
 
 def request_bodies(key: str, features: Sequence[str]) -> dict[str, str]:

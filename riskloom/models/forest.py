@@ -16,7 +16,7 @@ from riskloom.models.fitting import Classifier, Fit, TrainingSet
 
 DEEPEST_TREE = 30
 
-# A full tree grows with the rows that it sees, and the driver holds all trees of a forest.
+# A full tree grows with the rows that it sees, and MLlib keeps a whole forest in one process.
 MAX_ROWS_PER_TREE = 100_000
 
 

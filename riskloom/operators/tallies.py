@@ -48,7 +48,8 @@ def with_absent_categories(amounts: DataFrame, key: str, categories: DataFrame)
         totals = held.groupBy(key, "column_name").agg(F.expr("sum(total) AS total"))
         every_block = totals.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
         held = every_block.join(held.drop("total").hint("merge"), [key, "column_name", "block"], "left")
-    lookup = categories.select("*", block).hint("broadcast" if sum(lengths) <= MAX_BROADCAST_BYTES else "merge")
+    strategy = "broadcast" if sum(lengths) <= MAX_BROADCAST_BYTES else "merge"
+    lookup = categories.select("*", block).hint(strategy)
     return held.join(lookup, ["column_name", "block"]).selectExpr(
         key, "column_name", "category", "coalesce(held[array(category)], 0) AS amount", "total"
     )

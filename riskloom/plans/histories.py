@@ -270,7 +270,8 @@ def credit_card_status_statistics(spark: SparkSession, folder: str) -> DataFrame
         f"{INDICATOR_STATISTICS[name].format(ones='amount', rows='total')} AS indicator_{name}"
         for name in CARD_STATISTICS
     ]
-    return tallies.tally_categories(statements, KEY, ["status"]).selectExpr(KEY, "category AS status", *measures)
+    tallied = tallies.tally_categories(statements, KEY, ["status"])
+    return tallied.selectExpr(KEY, "category AS status", *measures)
 
 
 def _shares(tallied: DataFrame) -> DataFrame:

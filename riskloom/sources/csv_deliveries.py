@@ -80,7 +80,8 @@ def load_delivery(
     only_broken = [f"IF(_reason IS NULL, NULL, {name}) AS {name}" for name in REJECTION_COLUMNS]
     staged = stored(judged.selectExpr(*only_broken, *map(quoted, names)), "delivery")
     rejected = staged.where("_reason IS NOT NULL").select(*REJECTION_COLUMNS)
-    return staged.where("_reason IS NULL").drop(*REJECTION_COLUMNS), rejected.toDF("file_name", "line", "reason")
+    sound = staged.where("_reason IS NULL").drop(*REJECTION_COLUMNS)
+    return sound, rejected.toDF("file_name", "line", "reason")
 
 
 def _records(spark: SparkSession, path: str, required: Iterable[str], encoding: str) -> DataFrame:

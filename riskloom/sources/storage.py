@@ -29,8 +29,8 @@ def files_by_first_line(spark: SparkSession, path: str, charset: str) -> dict[st
 
     Only the start of each file is read, which costs far less than a scan. Empty files are left out.
     """
-    java = spark._jvm.java
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
 
     def first_line(name: str) -> str | None:
         file_system, location = _locate(spark, name)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.encoding import MAX_INDICATORS_SETTING, TooManyCategoriesError, Vocabulary, factorize
-from riskloom.plans import applications, histories
+from riskloom.plans import applications, feature_matrix, histories
 from riskloom.sources.small_tables import small_table
 from riskloom.sources.tables import write_table, write_tables
 from tests.support import rows_of
@@ -28,7 +28,8 @@ def settings(spark):
 
 def test_shares_of_25000_categories(spark, tmp_path):
     statements = spark.range(25_004).selectExpr(
-        "IF(id < 25000, 1L, 2L) AS sk_id_curr", "IF(id < 25000, string(id), IF(id > 25000, '7', NULL)) AS status"
+        "IF(id < 25000, 1L, 2L) AS sk_id_curr",
+        "IF(id < 25000, string(id), IF(id > 25000, '7', NULL)) AS status",
     )
     write_table(statements, str(tmp_path), "pos_cash_balance")
     shares = {row[:2]: row.share for row in histories.pos_cash_status_shares(spark, str(tmp_path)).collect()}
@@ -41,7 +42,7 @@ def test_credits_weigh_the_same_and_those_without_reports_have_null_counts(spark
     reports = [(10, -1, "late"), (11, -1, "ok"), (11, -2, "ok"), (11, -3, "ok"), (99, -1, "stray")]
     tables = {
         "bureau": small_table(spark, credits, "sk_id_bureau long, sk_id_curr long, credit_active string"),
-        "bureau_balance": small_table(spark, reports, "sk_id_bureau long, months_balance long, status string"),
+        "bureau_balance": small_table(spark, reports, "sk_id_bureau long, months_balance int, status string"),
     }
     write_tables(tables, str(tmp_path))
     shares = histories.bureau_category_shares(spark, str(tmp_path)).where("column_name = 'status'")
@@ -53,6 +54,13 @@ def test_credits_weigh_the_same_and_those_without_reports_have_null_counts(spark
     assert [row[-1] for row in rows_of(months)] == [1, 3, None, None]
 
 
+def test_an_application_without_card_statements_has_no_count_rather_than_zero(spark):
+    forms = small_table(spark, [(1,), (2,)], "sk_id_curr long")
+    cards = small_table(spark, [(1, 5), (1, 5)], "sk_id_curr long, sk_id_prev long")
+    matrix = feature_matrix.join_blocks({"forms": forms, "cards": histories.credit_card_block(cards)})
+    assert rows_of(matrix.unpack({"sk_id_curr": "long", "cc_count": "long"})) == [(1, 2), (2, None)]
+
+
 def test_only_the_unknown_gender_is_dropped(spark):
     forms = small_table(spark, [("M",), ("XNA",), ("xna",), (None,)], "code_gender string")
     assert rows_of(applications.without_unknown_gender(forms)) == [("M",), ("xna",), (None,)]

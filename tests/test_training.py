@@ -205,7 +205,9 @@ def test_the_forest_shortlist_is_ordered_and_not_rescaled(spark, folder):
     np.testing.assert_allclose(table.importance_rounded, table.importance.round(2))
 
 
-def test_the_leaderboard_measures_all_models_on_the_same_rows(spark, folder, built_features, tmp_path, monkeypatch):
+def test_the_leaderboard_measures_all_models_on_the_same_rows(
+    spark, folder, built_features, tmp_path, monkeypatch
+):
     _, tables = built_features
     monkeypatch.setattr(leaderboard, "scratch_path", lambda *_: str(tmp_path))
     assert leaderboard.train_model_leaderboard(spark, folder).count() == 7
