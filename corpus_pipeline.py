@@ -5,6 +5,8 @@ tables. All but the last return rows of their input unchanged, with whatever col
 text is an empty one, a null in any other column is carried along, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.block_naming import drop_exact_duplicates
@@ -60,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
