@@ -32,7 +32,7 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def bounded_sample(docs: DataFrame, max_bytes: int, strata: Sequence[str] = ()) -> DataFrame:
-    """A repeatable random sample with at most ``max_bytes`` of text in each stratum.
+    """A repeatable random sample of at most ``max_bytes`` per stratum, counting one more for each row.
 
     Rows are dealt to a few thousand lots whose sizes grow geometrically, and lots are taken from
     the smallest up while they fit. So the bound is exact, and a stratum within it is taken whole.
@@ -56,6 +56,11 @@ def bounded_sample(docs: DataFrame, max_bytes: int, strata: Sequence[str] = ())
     return docs.where(wanted)
 
 
+def bounded_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """A repeatable random sample of at most ``max_rows`` rows of a table with ``doc_id`` and no text."""
+    return bounded_sample(rows.withColumn("text", F.lit("")), max_rows).drop("text")
+
+
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut Arrow batches to a size that fits the CPU cache; yield the other columns and the texts."""
     for batch in batches:

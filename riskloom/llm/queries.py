@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import personal_data, secret_scan, spans
 from riskloom.llm.block_naming import exact_duplicate_groups, lower_ascii
 from riskloom.llm.decontamination import contamination_report
-from riskloom.llm.documents import document_key, whole_text
+from riskloom.llm.documents import bounded_rows, document_key, whole_text
 from riskloom.llm.language import LanguageProfiles
 from riskloom.llm.line_templates import remove_recurring_lines
 from riskloom.llm.mentions import invented_mentions
@@ -16,19 +16,22 @@ from riskloom.llm.packing import pack_documents
 from riskloom.llm.sharding import ShardTable
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.toxicity import ToxicityModel
-from riskloom.operators.joins import broadcast_if_small
 from riskloom.sources.tables import read_spread_out, read_table
 from riskloom.workspace import scratch_path
 
 SHARDS = 64
+MAX_LABELS = 1_000_000
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for toxicity, learning from the labels of four fifths of them."""
+def toxicity_scores(spark: SparkSession, folder: str, max_labels: int = MAX_LABELS) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them.
+
+    The training sample is drawn from at most ``max_labels`` of those, so no text is shuffled for it.
+    """
     docs, held_out = read_spread_out(spark, folder, "documents"), _in_fold(0, folds=5)
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = ToxicityModel.fit(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
-    scored = model.score(docs)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_rows(labels, max_labels)), "doc_id")
+    scored = ToxicityModel.fit(labelled).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
 
