@@ -149,7 +149,8 @@ def _token_graph(words: Words, matched: np.ndarray) -> skip_chain.TokenGraph:
     after = codes[words.ends].astype(np.uint64) << 21 | codes[words.ends + wide] * wide
     before = near(after, -1)
 
-    notable = np.flatnonzero(((opening != _PLAIN) | (matched > 0)) & (length >= np.where(opening == _DIGIT, 2, 3)))
+    long_enough = length >= np.where(opening == _DIGIT, 2, 3)
+    notable = np.flatnonzero(((opening != _PLAIN) | (matched > 0)) & long_enough)
     earlier, later = _skip_edges(words, notable, opening[notable] == _DIGIT)
     linked = np.zeros(len(word), np.uint64)
     linked[earlier] += 1
