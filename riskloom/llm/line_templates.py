@@ -7,7 +7,7 @@ template. Counting takes the place of reading lines one by one, so the result do
 their order. Everything runs in the JVM, and only lines of well-visited leaves are taken apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_key, whole_text
@@ -18,6 +18,7 @@ MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 MIN_CONSTANT_SHARE = 0.7
 WILDCARD = "<*>"
+CROWDED_LEAF_LINES = 1_000
 
 _LINE = ["leaf", "wording"]
 
@@ -60,7 +61,8 @@ def recurring_lines(
     counts once per template, however often it has the line and however often its row is repeated.
     """
     lines = _parse_lines(docs, leading_tokens)
-    visited = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    visited = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
+    visited = visited.select("leaf", (F.col("count") > CROWDED_LEAF_LINES).alias("crowded"))
     candidates = stored(join_narrow(lines, visited, ["leaf"], "key"), "lines")
     templates = _templates(candidates, min_documents, min_constant_share)
     matched = join_narrow(candidates.drop("masked"), templates, _LINE, "key")
@@ -95,25 +97,36 @@ def _templates(lines: DataFrame, min_documents: int, min_constant_share: float)
     A token's support is the number of uses of its leaf with that token at its position. A template
     takes tokens in falling order of support until it has its share, and all that tie with the last.
     """
-    wordings = lines.groupBy(*_LINE).agg(
-        F.count_distinct("key").alias("uses"), F.split(F.first("masked"), " ").alias("tokens")
+    wordings = lines.groupBy(*_LINE, "crowded").agg(
+        F.count_distinct("key").alias("uses"), F.first("masked").alias("masked")
     )
-    plain = F.size(F.array_remove("tokens", WILDCARD))
-    needed = F.greatest(F.ceil(F.round(plain * min_constant_share, 9)), F.lit(1)).cast("int")
-    tokens = (
-        stored(wordings.withColumn("needed", needed), "wordings")
-        .select(*_LINE, "uses", "needed", F.posexplode("tokens").alias("index", "token"))
-        .where(F.col("token") != WILDCARD)
-        .select(*_LINE, "uses", "needed", F.xxhash64("leaf", "index", "token").alias("slot"))
-    )
-    supports = tokens.groupBy("slot").agg(F.sum("uses").alias("support"))
-    common = supports.where(F.col("support") >= min_documents)
-    ranked = (
-        join_narrow(tokens.drop("uses"), common, ["slot"], "wording")
-        .groupBy(*_LINE, "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False).alias("slots"))
-        .where(F.size("slots") >= F.col("needed"))
-    )
-    lowest = F.col("slots")[F.col("needed") - 1]["support"]
-    constants = F.filter("slots", lambda token: token["support"] >= lowest)
-    return ranked.select(*_LINE, F.xxhash64(constants).alias("template"))
+    wordings = stored(wordings, "wordings")
+
+    def tokens(rows: DataFrame) -> DataFrame:
+        plain = F.size(F.array_remove("tokens", WILDCARD))
+        needed = F.greatest(F.ceil(F.round(plain * min_constant_share, 9)), F.lit(1)).cast("int")
+        return (
+            rows.withColumn("tokens", F.split("masked", " "))
+            .withColumn("needed", needed)
+            .select(*_LINE, "uses", "needed", F.posexplode("tokens").alias("index", "token"))
+            .where(F.col("token") != WILDCARD)
+            .select(*_LINE, "uses", "needed", F.xxhash64("leaf", "index", "token").alias("slot"))
+        )
+
+    def templates(supported: DataFrame) -> DataFrame:
+        ranked = (
+            supported.where(F.col("support") >= min_documents)
+            .groupBy(*_LINE, "needed")
+            .agg(F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False).alias("slots"))
+            .where(F.size("slots") >= F.col("needed"))
+        )
+        lowest = F.col("slots")[F.col("needed") - 1]["support"]
+        constants = F.filter("slots", lambda token: token["support"] >= lowest)
+        return ranked.select(*_LINE, F.xxhash64(constants).alias("template"))
+
+    # An ordinary leaf is counted within one task, so its tokens are never shuffled.
+    whole = tokens(wordings.where("NOT crowded").repartition("leaf"))
+    whole = whole.withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "slot")))
+    split = tokens(wordings.where("crowded"))
+    split = with_group_totals(split, ["slot"], "wording", {"support": (F.sum, "uses")})
+    return templates(whole).union(templates(split))
