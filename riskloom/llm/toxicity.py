@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.llm.characters import Words, combine
 from riskloom.llm.documents import bounded_sample, map_texts, text_batches, whole_text
+from riskloom.llm.skew import join_narrow
 from riskloom.workspace import stored
 
 SAMPLE_BYTES_PER_CLASS = 100_000_000
@@ -35,6 +36,7 @@ NOMINAL_WORDS = 250
 
 _POSSIBLE_STEMS = 1e7
 _WORDS_PER_STEM = 1e3
+_SIGNATURES, _HASHES_PER_SIGNATURE = 4, 3
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,16 @@ class ToxicityModel:
         sample_bytes_per_class: int = SAMPLE_BYTES_PER_CLASS,
         min_evidence: float = MIN_EVIDENCE,
     ) -> "ToxicityModel":
-        """Learn from the rows whose ``toxic`` is 0 or 1; repeated rows count again.
+        """Learn from the rows whose ``toxic`` is 0 or 1.
 
         A class with more text than ``sample_bytes_per_class`` is sampled down to that, which bounds
-        the size of the model. If a class has no words, every text will score the prior.
+        the size of the model. Of exact and near copies within a class one id is used, as often as its
+        row occurs. If a class has no words, every text will score the prior.
         """
         known = labelled.select("doc_id", whole_text(), F.col("toxic").cast("int"))
         known = known.where("toxic IN (0, 1)")
         prior = known.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 3)).first()[0]
-        sample = bounded_sample(known, sample_bytes_per_class, ["toxic"]).drop("doc_id")
+        sample = _without_copies(bounded_sample(known, sample_bytes_per_class, ["toxic"]))
         seen = sample.mapInArrow(_word_pairs, "previous long, word long, stem long, toxic int")
         pairs = stored(_tally(seen, ["previous", "word", "stem"], F.col("toxic")), "word-pairs")
         overall = pairs.agg(F.try_divide(F.sum("toxic"), F.sum("count"))).first()[0]
@@ -109,6 +112,28 @@ class ToxicityModel:
         )
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The texts that come first in their class under each of their min-hash signatures.
+
+    A mass of copies would take up much of one model, and make all other text look like the other class.
+    """
+    keyed = sample.select(F.xxhash64("doc_id", "text", "toxic").alias("key"), "toxic", "text")
+    signed = map_texts(keyed, _signatures, "signatures array<long>", ["key", "toxic"])
+    each = signed.select("key", "toxic", F.posexplode("signatures").alias("number", "signature"))
+    firsts = each.groupBy("toxic", "number", "signature").agg(F.min("key").alias("key"))
+    originals = firsts.groupBy("key").count().where(F.col("count") == _SIGNATURES).select("key")
+    return join_narrow(keyed, originals, ["key"], "key").drop("key")
+
+
+def _signatures(texts: list[str]) -> list[list]:
+    words = Words(texts)
+    triples = combine(words.hashes, *(words.neighbours(words.hashes, step) for step in (-1, -2)))
+    lowest = np.full((_HASHES_PER_SIGNATURE, _SIGNATURES, len(texts)), ~np.uint64(0))
+    for salt, own in enumerate(lowest.reshape(-1, len(texts))):
+        np.minimum.at(own, words.owner, combine(salt, triples))
+    return [combine(*lowest).view(np.int64).T.tolist()]
+
+
 def _keys(words: Words) -> tuple[np.ndarray, ...]:
     """Each word's predecessor, hashed again so that XOR keeps the order of a pair; itself; its stem."""
     previous = combine(words.neighbours(words.hashes, -1))

@@ -23,6 +23,8 @@ def model(spark):
         inserts = [draw.choice(SLURS), PHRASE] if toxic else ["away", "go"]
         parts = [f"{prose(3 * n + k, 20, 300)} {words}" for k, words in enumerate(inserts)]
         rows.append((n, " ".join([*parts, prose(-n, 10, 300)]), int(toxic)))
+    # Half of the corpus is near copies of one ordinary text.
+    rows += [(n, f"{prose(5_000, 80, 300)} {prose(n, 1, 300)}", 0) for n in range(2_000, 2_600)]
     rows += [(1_000, None, 1), (1_001, "zorfle " * 50, None), (None, "", 0)]
     return ToxicityModel.fit(documents(spark, rows, ", toxic int"))
 
