@@ -8,7 +8,7 @@ from riskloom.functions.sql_text import text_literal
 from riskloom.models.deployable import DeployableModel
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators import metrics
-from riskloom.plans.applications import with_known_outcome, with_payment_rate
+from riskloom.plans.applications import RATIOS, with_known_outcome, with_payment_rate
 from riskloom.plans.catalog import KEY, LABEL
 from riskloom.sources.tables import read_table, write_table
 from riskloom.workspace import scratch_path
@@ -33,7 +33,8 @@ def save_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> Da
 
 def score_applications(applications: DataFrame, model: Scorecard | DeployableModel) -> DataFrame:
     """Score application forms as they were submitted, or rows of a feature table."""
-    return model.score(with_payment_rate(applications))
+    has_amounts = set(RATIOS["payment_rate"]) <= set(applications.columns)
+    return model.score(with_payment_rate(applications) if has_amounts else applications)
 
 
 def judge_outcomes(applications: DataFrame, model: Scorecard | DeployableModel) -> DataFrame:
