@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from riskloom.functions.sql_text import quoted, text_literal
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
-_JSON_STRING = r'("(?:[^"\\]++|\\.)*+)"'
-_MARK = "~"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PROBABILITY_PAIR = rf"\A\[ *+\[ *+({_NUMBER}) ++({_NUMBER}) *+\] *+\]\z"
 
@@ -45,24 +43,29 @@ def request_record(body: str) -> str:
 def record_members(record: str, features: Sequence[str]) -> str:
     """An array of each feature's value as JSON text, the last if repeated; null for a broken record.
 
-    Every string of the record, names included, first gets a mark at its end. That tells a quoted
-    number from a bare one once both are text.
+    A space is first put after every quote. Between tokens it means nothing, but every string, names
+    included, then starts with one, which tells a quoted number from a bare one once both are text.
     """
-    marked = f"""regexp_replace({record}, {text_literal(_JSON_STRING)}, '$1{_MARK}"')"""
-    names = [quoted(name + _MARK) for name in features]
+    names = [quoted(f" {name}") for name in features]
     fields = ", ".join(f"{name}: string" for name in [*names, "_seal"])
     values = f"CAST(array({', '.join(f'r.{name}' for name in names)}) AS array<string>)"
-    parsed = whole_object(marked, f"struct<{fields}>")
-    return f"transform(array({parsed}), r -> IF(r IS NULL, NULL, {values}))[0]"
+    parsed = whole_object("spaced", f"struct<{fields}>")
+    records = f"""transform(array(replace({record}, '"', '" ')), spaced -> {parsed})"""
+    return f"transform({records}, r -> IF(r IS NULL, NULL, {values}))[0]"
 
 
 def member_numbers(members: str) -> str:
     """An array of each member's number, bare or in an object with one name; null for all else."""
     entries = f"array(from_json(value, 'map<string, string>', {_STRICT_JSON}))"
     last = "IF(size(array_distinct(map_keys(held))) = 1, try_element_at(map_values(held), -1), NULL)"
-    text = f"IF(startswith(value, '{{'), transform({entries}, held -> {last})[0], value)"
-    number = f"IF(endswith(value, '{_MARK}'), NULL, try_cast({text} AS double))"
-    return f"transform({members}, value -> {number})"
+    # An object with a single colon has one plain entry, and needs no parser.
+    text = f"""CASE
+        WHEN startswith(value, ' ') THEN NULL
+        WHEN NOT startswith(value, '{{') THEN value
+        WHEN substring_index(value, ':', 2) = value THEN rtrim('}}', substring_index(value, ':', -1))
+        ELSE transform({entries}, held -> IF(startswith({last}, ' '), NULL, {last}))[0]
+    END"""
+    return f"transform({members}, value -> try_cast({text} AS double))"
 
 
 def request_bodies(key: str, features: Sequence[str]) -> dict[str, str]:
