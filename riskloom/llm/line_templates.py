@@ -18,9 +18,10 @@ MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 MIN_CONSTANT_SHARE = 0.7
 WILDCARD = "<*>"
-CROWDED_LEAF_LINES = 1_000
+LINES_PER_LANE = 1_000
 
 _LINE = ["leaf", "wording"]
+_LANE = ["leaf", "lane"]
 
 
 def remove_recurring_lines(
@@ -62,7 +63,6 @@ def recurring_lines(
     """
     lines = _parse_lines(docs, leading_tokens)
     visited = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
-    visited = visited.select("leaf", (F.col("count") > CROWDED_LEAF_LINES).alias("crowded"))
     candidates = stored(join_narrow(lines, visited, ["leaf"], "key"), "lines")
     templates = _templates(candidates, min_documents, min_constant_share)
     matched = join_narrow(candidates.drop("masked"), templates, _LINE, "key")
@@ -96,37 +96,41 @@ def _templates(lines: DataFrame, min_documents: int, min_constant_share: float)
 
     A token's support is the number of uses of its leaf with that token at its position. A template
     takes tokens in falling order of support until it has its share, and all that tie with the last.
+
+    A leaf's wordings are dealt into lanes of bounded size. Tokens are counted within their lane, and
+    only those counts are added up across lanes and handed back.
     """
-    wordings = lines.groupBy(*_LINE, "crowded").agg(
-        F.count_distinct("key").alias("uses"), F.first("masked").alias("masked")
+    wordings = stored(_wordings(lines, min_constant_share), "wordings")
+    slot = F.explode("slots").alias("slot")
+    in_lane = wordings.repartition(*_LANE).select(*_LANE, "uses", slot).groupBy(*_LANE, "slot")
+    support = F.sum("uses").over(Window.partitionBy("slot")).alias("support")
+    common = (
+        in_lane.agg(F.sum("uses").alias("uses"))
+        .select(*_LANE, F.array("slot").alias("slots"), support)
+        .where(F.col("support") >= min_documents)
+    )
+    ranked = (
+        wordings.unionByName(common, allowMissingColumns=True)
+        .repartition(*_LANE)
+        .select(*_LANE, "wording", "needed", "support", slot)
+        .withColumn("support", F.max("support").over(Window.partitionBy(*_LANE, "slot")))
+        .dropna(subset=["wording", "support"])
+        .groupBy(*_LANE, "wording", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False).alias("slots"))
+        .where(F.size("slots") >= F.col("needed"))
+    )
+    lowest = F.col("slots")[F.col("needed") - 1]["support"]
+    constants = F.filter("slots", lambda token: token["support"] >= lowest)
+    return ranked.select(*_LINE, F.xxhash64(constants).alias("template"))
+
+
+def _wordings(lines: DataFrame, min_constant_share: float) -> DataFrame:
+    """Each distinct line with its ``uses``, its plain tokens as ``slots`` and how many are ``needed``."""
+    lane = F.pmod("wording", F.ceil(F.col("count") / LINES_PER_LANE)).alias("lane")
+    distinct = lines.groupBy(*_LINE, lane).agg(
+        F.count_distinct("key").alias("uses"), F.split(F.first("masked"), " ").alias("tokens")
     )
-    wordings = stored(wordings, "wordings")
-
-    def tokens(rows: DataFrame) -> DataFrame:
-        plain = F.size(F.array_remove("tokens", WILDCARD))
-        needed = F.greatest(F.ceil(F.round(plain * min_constant_share, 9)), F.lit(1)).cast("int")
-        return (
-            rows.withColumn("tokens", F.split("masked", " "))
-            .withColumn("needed", needed)
-            .select(*_LINE, "uses", "needed", F.posexplode("tokens").alias("index", "token"))
-            .where(F.col("token") != WILDCARD)
-            .select(*_LINE, "uses", "needed", F.xxhash64("leaf", "index", "token").alias("slot"))
-        )
-
-    def templates(supported: DataFrame) -> DataFrame:
-        ranked = (
-            supported.where(F.col("support") >= min_documents)
-            .groupBy(*_LINE, "needed")
-            .agg(F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False).alias("slots"))
-            .where(F.size("slots") >= F.col("needed"))
-        )
-        lowest = F.col("slots")[F.col("needed") - 1]["support"]
-        constants = F.filter("slots", lambda token: token["support"] >= lowest)
-        return ranked.select(*_LINE, F.xxhash64(constants).alias("template"))
-
-    # An ordinary leaf is counted within one task, so its tokens are never shuffled.
-    whole = tokens(wordings.where("NOT crowded").repartition("leaf"))
-    whole = whole.withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "slot")))
-    split = tokens(wordings.where("crowded"))
-    split = with_group_totals(split, ["slot"], "wording", {"support": (F.sum, "uses")})
-    return templates(whole).union(templates(split))
+    plain = F.size(F.array_remove("tokens", WILDCARD))
+    needed = F.greatest(F.ceil(F.round(plain * min_constant_share, 9)), F.lit(1)).cast("int")
+    slots = F.transform("tokens", lambda token, n: F.when(token != WILDCARD, F.xxhash64("leaf", n, token)))
+    return distinct.withColumns({"needed": needed, "slots": F.array_compact(slots)}).drop("tokens")

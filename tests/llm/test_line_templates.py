@@ -37,7 +37,7 @@ def test_templates_go_and_everything_else_stays(spark):
 
 def test_crowded_leaves_and_lookups_too_large_to_broadcast_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr("riskloom.llm.skew.MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr("riskloom.llm.line_templates.CROWDED_LEAF_LINES", 100)
+    monkeypatch.setattr("riskloom.llm.line_templates.LINES_PER_LANE", 2)
     rows = [(n, f"Sent from the desk of {prose(n, 1)}\n{prose(-n, 9)}") for n in range(1, 300)]
     found = remove_recurring_lines(documents(spark, rows)).select("doc_id", "text").collect()
     assert dict(found) == {n: prose(-n, 9) for n, _ in rows}
