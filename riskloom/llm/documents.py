@@ -26,7 +26,9 @@ def document_key() -> Column:
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have a ``key`` in ``keys``, unchanged; repeated rows come once."""
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    # With one type on both sides the join adds no cast, and its partitioning also serves what follows.
+    key = document_key().cast(keys.schema["key"].dataType).alias("key")
+    keyed = docs.select(key, F.struct("*").alias("row"))
     kept = keyed.join(keys.select("key"), "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")
 

@@ -1,9 +1,10 @@
 """The pipeline from documents to pieces, with one planted case per stage."""
 
 import corpus_pipeline
+from riskloom.llm.documents import document_key, keep_documents
 from riskloom.sources.small_tables import small_table
 from riskloom.workspace import stored
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose
 
 ITEM = prose(500, 30)
 
@@ -36,6 +37,12 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, tmp_path):
     assert pieces.where("start = 0").count() == len(left)
 
 
+def test_kept_documents_are_shuffled_once(spark):
+    docs = stored(documents(spark, ODD_ROWS[:3]), "documents")
+    keys = stored(docs.select(document_key()), "keys").hint("merge")
+    assert plan_of(keep_documents(docs, keys)).count("Exchange") == len([docs, keys])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
