@@ -77,6 +77,8 @@ def pack_documents(
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         end = np.array([END_OF_DOCUMENT], "<u4")
         ids = [np.append(own, end) for own in tokenizer[0].encode(table["text"].combine_chunks())]
+        # Workers outlive their tasks, and Arrow would keep every outgrown copy of the cache.
+        pa.default_memory_pool().release_unused()
         first_id = table["pool"][0].as_py() * _IDS_PER_POOL
         rows = np.array(list(_lay_out([*map(len, ids)], tiers, sequences_per_step, first_id)))
         contents = [ids[n][start : start + length].tobytes() for n, start, length in rows[:, :3]]
