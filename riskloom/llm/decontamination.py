@@ -7,7 +7,8 @@ leaked even if its sentences were shuffled, scattered or lightly edited.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,13 +92,18 @@ def find_leaks(
     meetings = join_narrow(seeds, _telling_seeds(items, min_match), ["seed"], "key")
     pairs = meetings.select("key", "item").distinct()
     pairs = salted_join(pairs, items.select("item", "words", "needed"), ["item"], "key")
-    pairs = pairs.join(excerpts.drop("seeds"), "key").withColumn("length", F.size("words"))
-    kept = pairs.select("key", "item", "needed", "length").schema
+    # An excerpt travels once, ahead of its items. A join would copy it for each of them, and a page
+    # that quotes a whole benchmark would cost the square of its length.
+    rows = pairs.withColumn("length", F.size("words")).unionByName(
+        excerpts.drop("seeds"), allowMissingColumns=True
+    )
+    rows = rows.repartition("key").sortWithinPartitions("key", F.col("excerpt").isNull())
+    kept = rows.select("key", "item", "needed", "length").schema
     tiles = "tiles array<struct<start: int, end: int, item_word: int, words: int>>"
     tile = partial(_tile_pairs, carried=kept.names, min_match=min_match)
     covered = F.aggregate("tiles.words", F.lit(0), lambda total, words: total + words)
     return (
-        pairs.mapInArrow(tile, f"{kept.toDDL()}, {tiles}")
+        rows.mapInArrow(tile, f"{kept.toDDL()}, {tiles}")
         .where(covered >= F.col("needed"))
         .select(
             "key",
@@ -207,16 +213,55 @@ def _excerpts(texts: list[str], seed_filter: Broadcast, min_match: int) -> list[
     return [hits, *(_lists(column, chosen.searchsorted(words.first)) for column in columns)]
 
 
+@dataclass(frozen=True)
+class _Excerpt:
+    """The hashes of a document's words that may lie in a tile, and where those start and end."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    min_match: int
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, ...]]:
+        """Tile an item with just the words of the seeds that it shares; zeros keep their runs apart."""
+        seeds, firsts = self._index
+        wanted = np.unique(self._seeds_of(item))
+        ranges = zip(seeds.searchsorted(wanted), seeds.searchsorted(wanted, "right"))
+        shared = np.concatenate([firsts[low:high] for low, high in ranges])
+        inside = np.unique(shared[:, None] + np.arange(self.min_match))
+        gaps = np.flatnonzero(np.diff(inside) > 1) + 1
+        words, places = np.insert(self.words[inside], gaps, 0), np.insert(inside, gaps, 0)
+        return [
+            (self.starts[places[at]], self.ends[places[at + size - 1]], own, size)
+            for own, at, size in greedy_tiles(item.view(np.uint64), words.view(np.uint64), self.min_match)
+        ]
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds in sorted order, and the first word of each."""
+        seeds = self._seeds_of(self.words)
+        firsts = seeds.argsort()
+        return seeds[firsts], firsts
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        firsts = np.arange(len(words) - self.min_match + 1)
+        return RollingHash(words.view(np.uint64)).of(firsts, firsts + self.min_match)
+
+
 def _tile_pairs(
     batches: Iterator[pa.RecordBatch], carried: list[str], min_match: int
 ) -> Iterator[pa.RecordBatch]:
+    """Tile each item with the last excerpt before it, which may lie in an earlier batch."""
+    excerpt = None
     for batch in batches:
         tilings = []
-        for lists in zip(*(batch[name] for name in ("words", "excerpt", "starts", "ends"))):
-            item, text, starts, ends = (cell.values.to_numpy() for cell in lists)
-            tiles = greedy_tiles(item.view(np.uint64), text.view(np.uint64), min_match)
-            tilings.append([(starts[at], ends[at + size - 1], own, size) for own, at, size in tiles])
-        yield batch.select(carried).append_column("tiles", pa.array(tilings, pa.list_(_TILE)))
+        for item, *own in zip(*(batch[name] for name in ("words", "excerpt", "starts", "ends"))):
+            if item.is_valid:
+                tilings.append(excerpt.tiles(item.values.to_numpy()))
+            else:
+                excerpt = _Excerpt(*(cell.values.to_numpy() for cell in own), min_match)
+        items = batch.select(carried).filter(batch["words"].is_valid())
+        yield items.append_column("tiles", pa.array(tilings, pa.list_(_TILE)))
 
 
 def _seeds(words: Words, min_match: int) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,14 @@ def test_reordered_and_edited_passages_are_caught_among_odd_rows(spark):
     assert (leak.item_id, *map(tuple, leak.tiles)) == (7, (2, 2 + len(item), 0, 40))
 
 
+def test_a_page_that_quotes_the_whole_benchmark_is_tiled_item_by_item(spark):
+    items = [(n, prose(n, 12)) for n in range(12_000)]
+    page = "\n".join(text for _, text in items)
+    leaks = find_leaks(documents(spark, [(1, page), (2, prose(-1, 3))]), benchmark(spark, items)).collect()
+    quoted = [(row.item_id, page[tile.start : tile.end]) for row in leaks for tile in row.tiles]
+    assert sorted(quoted) == items and {row.key.doc_id for row in leaks} == {1}
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, prose(1, 9))]), benchmark(spark, [(1, prose(1, 9))])
     assert [row.contaminated for row in contamination_report(docs, items.limit(0)).collect()] == [False]
