@@ -6,7 +6,8 @@ are filled from the shorter tiers. The sequences of a tier are then dealt into s
 attention cost, so that no replica waits long for another.
 
 Documents are dealt at random into pools of a few megabytes, which are packed independently. That is
-the only shuffle, it mixes the sources, and the result does not depend on the input's partitioning.
+the only shuffle of all text, it mixes the sources, and the result does not depend on the input's
+partitioning.
 """
 
 import os
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import whole_text
 from riskloom.llm.token_ids import CachingTokenizer
+from riskloom.operators.joins import broadcast_if_small
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TIERS = (512, 1024, 2048)
@@ -30,6 +32,7 @@ SEQUENCES_PER_STEP = 8
 BYTES_PER_POOL = 2_000_000
 POOLS_PER_TASK = 32
 
+_BYTES_PER_ROW = 16
 _IDS_PER_POOL = 1 << 32
 _LAYOUT = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id")
 
@@ -62,12 +65,8 @@ def pack_documents(
     if not tiers or min(*tiers, sequences_per_step, bytes_per_pool) < 1:
         raise ValueError("tiers, sequences_per_step and bytes_per_pool must be positive")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(path.read_text(encoding="utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     texts = docs.select("doc_id", whole_text())
-    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    pools = -(-size // bytes_per_pool)
-    tasks = min(pools, max(context.defaultParallelism, pools // POOLS_PER_TASK))
     # Filled once per task, so that its pools share the cache of words.
     tokenizer = []
 
@@ -85,10 +84,32 @@ def pack_documents(
         columns = [table["doc_id"].take(rows[:, 0]), *rows.T[1:], pa.array(contents, pa.binary())]
         return pa.table(columns, names=["doc_id", *_LAYOUT, "ids"])
 
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
     layout = ", ".join(f"{name} long" for name in _LAYOUT)
     schema = f"doc_id {texts.dtypes[0][1]}, {layout}, ids binary"
-    return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    return deal_to_pools(texts, bytes_per_pool).groupBy("pool").applyInArrow(pack_pool, schema)
+
+
+def deal_to_pools(texts: DataFrame, bytes_per_pool: int) -> DataFrame:
+    """Give each row of ``doc_id`` and ``text`` a ``pool`` by its hash, and bring each pool together.
+
+    Repeats of one row share a hash. Where they would overflow a pool they are counted instead, and
+    made anew in many tasks with numbers that send them round the pools.
+    """
+    hashed = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
+    totals = hashed.groupBy("hash").agg(
+        F.count("*").alias("count"), F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("size")
+    )
+    overflows = (F.col("count") > 1) & (F.col("size") > bytes_per_pool)
+    size, overflowing = totals.agg(F.sum("size"), F.count_if(overflows)).first()
+    pools = -(-(size or 1) // bytes_per_pool)
+    tasks = min(pools, max(texts.sparkSession.sparkContext.defaultParallelism, pools // POOLS_PER_TASK))
+    numbered = hashed.withColumn("repeat", F.lit(0))
+    if overflowing:
+        hot = broadcast_if_small(totals.where(overflows).select("hash"))
+        repeats = _number_repeats(hashed.join(hot, "hash", "left_semi"), tasks)
+        numbered = numbered.join(hot, "hash", "left_anti").unionByName(repeats)
+    pool = (F.pmod("hash", F.lit(pools)) + F.col("repeat")) % pools
+    return numbered.select("doc_id", "text", pool.alias("pool")).repartition(tasks, "pool")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -127,6 +148,15 @@ def plan_steps(
             yield size, windows[first : first + sequences_per_step]
 
 
+def _number_repeats(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, where equal ones are told apart by a ``repeat`` from 0."""
+    last = F.col("count") - 1
+    firsts = F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))
+    strands = rows.groupBy(*rows.columns).count().withColumn("first", F.explode(firsts))
+    repeat = F.explode(F.sequence("first", last, F.lit(tasks))).alias("repeat")
+    return strands.repartition(tasks, "hash", "first").select(*rows.columns, repeat)
+
+
 def _fill(window: list[Piece], size: int, waiting: list[Piece]) -> list[Piece]:
     """Move the longest waiting piece that fits into the window, until none does."""
     gap = size - _filled(window)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskloom.llm import queries
-from riskloom.llm.packing import TOKENIZER_FILE, assemble_sequences, pack_documents, plan_steps
+from riskloom.llm.packing import TOKENIZER_FILE, assemble_sequences, deal_to_pools, pack_documents, plan_steps
 from riskloom.llm.token_ids import CachingTokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import data_folder, read_arrow, rows_of
@@ -80,6 +80,15 @@ def test_odd_rows_are_packed_whole_whatever_the_partitioning(spark):
     assert pack_documents(documents(spark, [(1, None)])).first().ids == b"\1\0\0\0"
 
 
+def test_masses_of_one_repeated_row_are_dealt_evenly_and_all_kept(spark):
+    rows = [(n, prose(n, 20)) for n in range(3_000)]
+    rows += [(7, prose(7, 20))] * 2_000 + [(None, "")] * 5_000 + [(8, prose(8, 3_000))] * 2
+    pooled = deal_to_pools(documents(spark, rows).select("doc_id", "text"), 20_000).collect()
+    assert Counter((row.doc_id, row.text) for row in pooled) == Counter(rows)
+    sizes = Counter(row.pool for row in pooled)
+    assert len(sizes) > 30 and max(sizes.values()) < 1.5 * len(rows) / len(sizes)
+
+
 def test_the_query_tiles_documents_and_sequences_with_little_padding(spark):
     folder = data_folder("sf0.01")
     docs = read_arrow(folder, "documents").to_pydict()
