@@ -86,7 +86,7 @@ class RandomnessModel:
         Each pattern is matched leftmost and without overlap on its own, so spans of different kinds
         may overlap; those that start together are in the order of ``PATTERNS``. A random-looking
         token is added unless a pattern's span holds it. Rows with the same id and text are one
-        document. Only positions are shuffled, never text.
+        document, and are combined before the shuffle. Only positions are shuffled, never text.
         """
         found = self._matches(docs).dropDuplicates(["key", "rank", "index"])
         in_order = Window.partitionBy("key").orderBy("rank", "index")
@@ -139,7 +139,7 @@ class RandomnessModel:
             match.isNull().alias("is_last"),
             is_valid.otherwise(False).alias("is_valid"),
             F.when(rank == len(PATTERNS), self.log_ratio(match)).alias("score"),
-        ).repartition("key")
+        )
 
 
 def labelled_samples(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
