@@ -29,8 +29,8 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     # With one type on both sides the join adds no cast, and its partitioning also serves what follows.
     key = document_key().cast(keys.schema["key"].dataType).alias("key")
     keyed = docs.select(key, F.struct("*").alias("row"))
-    kept = keyed.join(keys.select("key"), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    # Repeats go first, before the shuffle, or masses of one row would meet in one task of the join.
+    return keyed.dropDuplicates(["key"]).join(keys.select("key"), "key", "left_semi").select("row.*")
 
 
 def bounded_sample(docs: DataFrame, max_bytes: int, strata: Sequence[str] = ()) -> DataFrame:

@@ -37,10 +37,13 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, tmp_path):
     assert pieces.where("start = 0").count() == len(left)
 
 
-def test_kept_documents_are_shuffled_once(spark):
+def test_kept_documents_are_shuffled_once_and_without_their_repeats(spark):
     docs = stored(documents(spark, ODD_ROWS[:3]), "documents")
-    keys = stored(docs.select(document_key()), "keys").hint("merge")
-    assert plan_of(keep_documents(docs, keys)).count("Exchange") == len([docs, keys])
+    # Never run; its size only rules a broadcast out.
+    keys = spark.range(10**12).selectExpr("id AS doc_id", "'' AS text").select(document_key())
+    keys = keys.union(stored(docs.select(document_key()), "keys"))
+    _, below_documents, _ = plan_of(keep_documents(docs, keys)).split("Exchange")
+    assert "partial_first" in below_documents
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
