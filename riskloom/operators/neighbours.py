@@ -7,10 +7,14 @@
 No nearer row can lie outside the radius, so the result is exact, yet rows are never paired up. Rows
 with equal vectors cannot be told apart by any cut. Where they crowd a cell, only the first few
 copies stay on offer, and the rows that search that cell are spread over many tasks.
+
+An exact search cuts along axes, which rules out the most cells among few features. A search with a
+target recall uses cells around cluster centres, which keep the most neighbours at home among many.
 """
 
 import logging
 import math
+import pickle
 from collections.abc import Sequence
 from dataclasses import astuple
 from functools import cached_property
@@ -24,8 +28,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions.sql_text import quoted
-from riskloom.operators import cells
+from riskloom.operators import cells, centres
 from riskloom.operators.cells import SplitTree, as_lists, as_matrix, nearest
+from riskloom.operators.centres import CentreTree
 from riskloom.operators.columns import stack_tables
 from riskloom.sources.small_tables import small_table
 from riskloom.workspace import checkpoint
@@ -34,6 +39,7 @@ logger = logging.getLogger(__name__)
 
 # The geometry travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(cells)
+cloudpickle.register_pickle_by_value(centres)
 
 MIN_CELL_ROWS = 4_096
 MAX_CELL_ROWS = 65_536
@@ -41,6 +47,8 @@ MAX_CELL_VALUES = 4_000_000
 
 # This bounds the broadcast tree at about 100 MB. Past it, cells grow instead of multiplying.
 MAX_CELLS = 1 << 20
+# The same bound for centres. Past it, axis cuts reach the same recall with more visits.
+MAX_CENTRE_VALUES = 12_000_000
 
 TRIAL_ROWS = 1_000
 
@@ -75,7 +83,7 @@ def nearest_neighbours(
     Returns:
         The input with an array of ``(distance, *keys, *carry)``, nearest first.
     """
-    search = _Search(points, keys, carry, k + 1, cell_rows)
+    search = _Search(points, keys, carry, k + 1, cell_rows, around_centres=recall < 1)
     found = search.at_home()
     if search.cell_goal > 1:
         found = checkpoint(found)
@@ -106,6 +114,7 @@ class _Search:
         carry: Sequence[str],
         wanted: int,
         cell_rows: int | None,
+        around_centres: bool,
     ):
         self.spark = points.sparkSession
         self.keys, self.reported, self.wanted = list(keys), [*keys, *carry], wanted
@@ -115,6 +124,8 @@ class _Search:
         ).first()
         self.cell_rows = cell_rows or _regular_cell_rows(self.rows, self.width)
         self.cell_goal = self.rows / self.cell_rows
+        centres_fit = self.cell_goal * self.width <= MAX_CENTRE_VALUES
+        self.kind = CentreTree if around_centres and centres_fit else SplitTree
         self.tree = self._cut_space(points)
         self.placed = points.withColumn("_cell", self._cell_in(self.tree))
         self.crowded = self._busy_cells(self.placed)
@@ -164,46 +175,46 @@ class _Search:
 
     def _cut_space(self, points: DataFrame) -> Broadcast | None:
         """Grow the tree in waves; in each, one task per cell divides it from a small sample."""
-        width, least, most = self.width, self.wanted, max(_SAMPLES_PER_CELL, 4 * self.wanted)
+        kind, width = self.kind, self.width
+        least, most = self.wanted, max(_SAMPLES_PER_CELL, 4 * self.wanted)
 
         def divide(key: tuple, sample: pa.Table) -> pa.Table:
             vectors = as_matrix(sample["features"], width)
-            subtree = SplitTree.grow(vectors[np.lexsort(vectors.T)], most, least)
-            arrays = {name: [values] for name, values in vars(subtree).items()}
-            return pa.table({"cell": [key[0].as_py()], **arrays})
+            subtree = kind.grow(vectors[np.lexsort(vectors.T)], most, least)
+            return pa.table({"cell": [key[0].as_py()], "nodes": [pickle.dumps(astuple(subtree))]})
 
-        schema = "cell long, axis array<long>, cut array<double>, left array<long>"
         waves = math.ceil(math.log(max(self.cell_goal, 1), _CELLS_PER_SPLIT))
-        tree, shared = SplitTree.grow(np.empty((0, width)), most, least), None
+        tree, shared = kind.grow(np.empty((0, width)), most, least), None
         for wave in range(1, waves + 1):
             sample_rows = self.cell_goal ** (wave / waves) * most
             sample = points.where(self._sampled(sample_rows / self.rows)).select("features")
             # Later samples grow with the table, and the copies of a vector would meet in one task.
             sample = sample if wave == 1 else sample.distinct()
             by_cell = sample.withColumn("_cell", self._cell_in(shared)).groupBy("_cell")
-            subtrees = sorted(by_cell.applyInArrow(divide, schema).collect())
-            tree = tree.graft({cell: SplitTree(*map(np.array, rest)) for cell, *rest in subtrees})
-            shared = self.spark.sparkContext.broadcast((astuple(tree), tree.extent()))
+            subtrees = sorted(by_cell.applyInArrow(divide, "cell long, nodes binary").collect())
+            tree = tree.graft({cell: kind(*pickle.loads(nodes)) for cell, nodes in subtrees})
+            bounds = [tree.extent()] if kind is SplitTree else []
+            shared = self.spark.sparkContext.broadcast((astuple(tree), bounds))
         return shared
 
     def _cell_in(self, tree: Broadcast | None) -> Column:
-        width = self.width
+        kind, width = self.kind, self.width
 
         def cell_of(vectors: pa.Array) -> pa.Array:
             nodes, _ = tree.value
-            return pa.array(SplitTree(*nodes).cell_of(as_matrix(vectors, width)))
+            return pa.array(kind(*nodes).cell_of(as_matrix(vectors, width)))
 
         return F.expr("0L") if tree is None else F.arrow_udf(cell_of, "long")("features")
 
     def _visits(self, home: DataFrame, reach: float) -> DataFrame:
         """One row per point and other ``_cell`` in reach; ``_reach`` is how far out that lies."""
-        shared, width = self.tree, self.width
+        kind, shared, width = self.kind, self.tree, self.width
 
         @F.arrow_udf("array<struct<cell: long, away: double>>")
         def cells_within(vectors: pa.Array, radius: pa.Array) -> pa.Array:
-            nodes, extent = shared.value
+            nodes, bounds = shared.value
             points = as_matrix(vectors, width)
-            rows, cell, away = SplitTree(*nodes).cells_within(points, radius.to_numpy(), extent)
+            rows, cell, away = kind(*nodes).cells_within(points, radius.to_numpy(), *bounds)
             order = np.argsort(rows, kind="stable")
             return as_lists(rows[order], len(vectors), {"cell": cell[order], "away": away[order]})
 

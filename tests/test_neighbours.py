@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.operators import cells
+from riskloom.operators.centres import CentreTree
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.plans import model_inputs_sql, rebalancing
 from riskloom.plans.common_sql import FORM_NUMBERS
@@ -78,7 +79,44 @@ def test_few_rows_get_all_the_others(spark, size):
     assert search(spark, points, 5) == brute_force(points, 5)
 
 
-def test_approximate_search_reaches_its_recall_and_does_skip_cells(spark):
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.sampled_from(KINDS), st.integers(1, 700), st.integers(0, 99))
+def test_cells_around_centres_are_bounded_and_none_in_reach_is_missed(kind, size, seed):
+    points = cloud(kind, size, seed)
+    tree = CentreTree.grow(points, 30, 6)
+    home = tree.cell_of(points)
+    for cell in set(home):
+        assert (home == cell).sum() >= min(6, size) and len(np.unique(points[home == cell], axis=0)) <= 60
+    assert [tree.cell_of(point[None])[0] for point in points[:20]] == home[:20].tolist()
+    apart = distances(points, points)
+    radius = np.quantile(apart, 0.05, axis=1)
+    reached = set(zip(*tree.cells_within(points, radius)[:2], strict=True))
+    assert {(row, home[other]) for row, other in np.argwhere(apart < radius[:, None])} <= reached
+
+
+@pytest.mark.parametrize("size", [500, 5_000])
+def test_centres_keep_wide_rows_with_their_nearest_as_the_table_grows(size):
+    random = np.random.default_rng(size)
+    origins = random.random((size // 10, 300)) < 0.1
+    one, other = (origins[random.integers(len(origins), size=size)] for _ in range(2))
+    points = one + 0.4 * random.random((size, 1)) * other
+    squared = np.square(points).sum(axis=1) - 2 * points @ points.T
+    np.fill_diagonal(squared, np.inf)
+    home = CentreTree.grow(points[::2], 64, 2).cell_of(points)
+    assert (home[squared.argmin(axis=1)] == home).mean() > 0.9
+
+
+@pytest.mark.parametrize("kind", ["a third equal", "all equal", "outliers"])
+def test_approximate_search_in_several_waves_leaves_no_row_short(spark, monkeypatch, kind):
+    monkeypatch.setattr("riskloom.operators.neighbours._CELLS_PER_SPLIT", 5)
+    points = cloud(kind, 2000)
+    found = np.array(search(spark, points, 3, cell_rows=120, recall=0.95))
+    assert (found[:, :, 0] <= np.array(brute_force(points, 3))[:, -1:, 0]).mean() > 0.93
+
+
+@pytest.mark.parametrize("room_for_centres", [0, 1_000])
+def test_approximate_search_reaches_its_recall_and_does_skip_cells(spark, monkeypatch, room_for_centres):
+    monkeypatch.setattr("riskloom.operators.neighbours.MAX_CENTRE_VALUES", room_for_centres)
     points = np.random.default_rng(1).random((3000, 12))
     found, exact = search(spark, points, 5, cell_rows=200, recall=0.9), brute_force(points, 5)
     hits = [pair in truth for row, truth in zip(found, exact, strict=True) for pair in row]
