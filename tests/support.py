@@ -2,13 +2,17 @@
 
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 NAN, INF = math.nan, math.inf
 
@@ -37,6 +41,25 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count a block's ``jobs``, and the bytes that their tasks have ``shuffled`` and ``returned``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    work["jobs"] = len(jobs)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            work.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+
+
 def distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The Euclidean distance of every row to every other, by brute force."""
     squares = (np.square(rows[:, [axis]] - others[:, axis]) for axis in range(rows.shape[1]))
