@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from riskloom.operators import resampling
+from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.plans import rebalancing
 from riskloom.sources.small_tables import small_table
-from tests.support import distances, rows_of
+from tests.support import distances, rows_of, spark_work
 
 SCHEMA = "row_id long, label int, features array<double>"
 
@@ -97,3 +98,24 @@ def test_cleaning_on_a_line(spark):
 def test_an_unknown_sampler_is_refused(spark):
     with pytest.raises(ValueError, match="SMOTETOMEK"):
         resampling.rebalance(examples(spark, 2, 2), "smote")
+
+
+@pytest.mark.parametrize("recall, scanning_rows", [(1.0, 0), (1.0, 5_000), (0.9, 5_000)])
+def test_links_across_cells_are_those_of_a_search_by_every_row(spark, monkeypatch, recall, scanning_rows):
+    monkeypatch.setattr("riskloom.operators.neighbours.MIN_CELL_ROWS", 250)
+    monkeypatch.setattr("riskloom.operators.neighbours.MAX_SCANNING_ROWS", scanning_rows)
+    table = examples(spark, 700, 300)
+    found = nearest_neighbours(table, ["row_id"], 1, recall=recall).collect()
+    nearest = {row.row_id: row.neighbours[0].row_id for row in found}
+    wanted = [(n, nearest[n]) for n in range(700) if nearest[n] >= 700 and nearest[nearest[n]] == n]
+    links = resampling.tomek_links(table, ["row_id"], recall)
+    assert wanted and rows_of(links.select("zero.row_id", "one.row_id")) == wanted
+
+
+def test_the_search_for_links_shuffles_wide_rows_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.neighbours.MIN_CELL_ROWS", 200)
+    points = np.random.default_rng(0).random((2_000, 100))
+    table = small_table(spark, [(n, int(n < 100), p) for n, p in enumerate(points.tolist())], SCHEMA)
+    with spark_work(spark) as work:
+        assert resampling.tomek_links(table, ["row_id"], 0.9).count()
+    assert work["shuffled"] < 4 * points.nbytes
