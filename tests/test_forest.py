@@ -62,3 +62,11 @@ def test_bootstrap_counts_are_poisson_and_differ_by_tree(rate):
     one, other = (deep_trees.bootstrap_counts(tickets, 0, tree, rate) for tree in (0, 1))
     assert (one.mean(), one.var()) == pytest.approx((rate, rate), rel=0.03)
     assert abs(np.corrcoef(one, other)[0, 1]) < 0.01
+
+
+def test_rows_used_in_place_are_not_shuffled_and_their_order_plays_no_part(spark, noise):
+    with spark_work(spark) as work:
+        training = TrainingSet.in_place(noise, 4)
+    assert training.counts.total == 3_000 and work["shuffled"] < 3_000
+    reordered = TrainingSet.in_place(noise.repartition(7), 4)
+    assert Forest.fit(training, 3, 0).model.trees == Forest.fit(reordered, 3, 0).model.trees
