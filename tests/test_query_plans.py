@@ -86,3 +86,8 @@ def test_each_body_is_parsed_once_per_level(plan_of):
 def test_neighbour_search_neither_pairs_nor_broadcasts_rows(plan_of):
     plan = plan_of(rebalancing.smote_oversample)
     assert "Cartesian" not in plan and "Broadcast" not in plan
+
+
+def test_a_few_linked_rows_are_marked_without_shuffling_the_others(plan_of):
+    plan = plan_of(rebalancing.smote_tomek)
+    assert (count("Exchange", plan), count("BroadcastHashJoin", plan)) == (0, 1)
