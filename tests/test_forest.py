@@ -64,6 +64,15 @@ def test_bootstrap_counts_are_poisson_and_differ_by_tree(rate):
     assert abs(np.corrcoef(one, other)[0, 1]) < 0.01
 
 
+def test_a_saved_forest_takes_a_few_bytes_a_node_and_scores_as_before(spark, noise, tmp_path):
+    forest = Forest.fit(TrainingSet.of(noise), 20, 0)
+    forest.save(spark, f"{tmp_path}/model")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 4 * forest.model.totalNumNodes
+    loaded = Forest.load(spark, f"{tmp_path}/model")
+    assert loaded.importances == forest.importances
+    assert rows_of(classify(loaded, noise)) == rows_of(classify(forest, noise))
+
+
 def test_rows_used_in_place_are_not_shuffled_and_their_order_plays_no_part(spark, noise):
     with spark_work(spark) as work:
         training = TrainingSet.in_place(noise, 4)
