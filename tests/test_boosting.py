@@ -6,6 +6,7 @@ import pytest
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.fitting import TrainingSet, classify
 from riskloom.sources.small_tables import small_table
+from tests.support import spark_work
 
 _RANDOM = np.random.default_rng(5)
 POINTS = _RANDOM.integers(0, 30, (600, 3)) / 6
@@ -74,3 +75,19 @@ def test_a_model_does_not_depend_on_how_many_tasks_hold_its_rows(examples, monke
     (in_many,) = BoostedTrees.fit_all([fit])
     assert probabilities(in_many, examples) == probabilities(in_one, examples)
     assert classify(in_many, examples).where("predicted = label").count() > 500
+
+
+@pytest.fixture(scope="module")
+def wide_examples(spark):
+    points = np.random.default_rng(0).random((2_000, 60)).tolist()
+    rows = [(n, n % 2, point) for n, point in enumerate(points)]
+    return small_table(spark, rows, "row_id long, label int, features array<double>")
+
+
+def test_histograms_stay_on_the_executors(spark, wide_examples, monkeypatch):
+    fit = (TrainingSet.of(wide_examples), {"trees": 3, "learning_rate": 0.3, "max_depth": 6})
+    monkeypatch.setattr("riskloom.models.fitting.MIN_VALUES_PER_TASK", 8_000)
+    with spark_work(spark) as work:
+        BoostedTrees.fit_all([fit])
+    histograms_of_one_task = 3 * 63 * 60 * 32 * 16
+    assert work["returned"] < histograms_of_one_task / 2
