@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from riskloom.models import boosting
 from riskloom.models.boosting import BoostedTrees
-from riskloom.models.fitting import TrainingSet, classify
+from riskloom.models.fitting import TrainingSet, bin_edges, classify
 from riskloom.sources.small_tables import small_table
 from tests.support import spark_work
 
@@ -91,3 +92,11 @@ def test_histograms_stay_on_the_executors(spark, wide_examples, monkeypatch):
         BoostedTrees.fit_all([fit])
     histograms_of_one_task = 3 * 63 * 60 * 32 * 16
     assert work["returned"] < histograms_of_one_task / 2
+
+
+def test_a_task_sends_histograms_of_only_one_training_set(spark, wide_examples, monkeypatch):
+    sets = [TrainingSet.of(wide_examples) for _ in range(4)]
+    monkeypatch.setattr("riskloom.models.fitting.MIN_VALUES_PER_TASK", 8_000)
+    blocks = boosting._binned_blocks([(each, {}) for each in sets], {each: bin_edges(each) for each in sets})
+    fits = blocks.mapPartitions(lambda own: [{fit for *_, margins in own for fit in margins}])
+    assert fits.collect() == [{fit} for fit in range(4) for _ in range(2)]
