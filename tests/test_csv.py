@@ -155,3 +155,17 @@ def test_a_trial_reads_the_start_of_a_table(spark, tmp_path, tiny_file_splits):
     (tmp_path / "Ids.CSV").write_text("\n".join(["id", *map(str, range(1500, 0, -1))]))
     start = read_table(spark, str(tmp_path), "ids", first_rows=600)
     assert rows_of(start) == [(n,) for n in range(901, 1501)]
+
+
+def test_a_table_of_numbers_is_converted_in_batches_without_loss(spark, tmp_path, capsys):
+    values = [1.0, -3.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 1e15, float("inf"), float("-inf"), None]
+    rows = [(2**62 + n, value) for n, value in enumerate(values)]
+    table = small_table(spark, [(0, float("nan")), *rows], "id long, value double")
+    table = table.toDF("id", 'a.`b`, "é" \\ ')
+    stored = write_csv(table.coalesce(1), str(tmp_path))
+    assert stored.dtypes == table.dtypes and rows_of(stored) == [(0, None), *rows]
+    (lines,) = (part.read_text().splitlines() for part in tmp_path.glob("*.csv"))
+    assert lines[:3] == ['id,"a.`b`, ""é"" \\ "', "0,", f"{2**62},1.0"]
+    assert [line.split(",")[1] for line in lines[-3:]] == ["inf", "-inf", ""]
+    stored.explain()
+    assert "MapInArrow" in capsys.readouterr().out
