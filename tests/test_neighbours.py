@@ -1,5 +1,7 @@
 """Neighbour search against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -131,3 +133,15 @@ def test_neighbours_over_all_features_are_nearly_all_nearest(spark, larger_folde
     pairs = rebalancing.approximate_nearest_neighbours(spark, larger_folder).toPandas()
     assert len(pairs) == 5 * len(fifth)
     assert (pairs.distance <= pairs.sk_id_curr.map(fifth) + 1e-12).mean() >= 0.9
+
+
+def test_many_visitors_at_one_corner_of_a_cell_take_little_memory():
+    random = np.random.default_rng(0)
+    points, queries = random.random((4_096, 10)), random.random((40_000, 10)) * 0.05
+    tracemalloc.start()
+    try:
+        query, _, _ = cells.nearest(queries, np.full(len(queries), np.inf), points, 4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(query) == 4 * len(queries) and peak < 100e6
