@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.models import deep_trees
+from riskloom.models import deep_trees, families
 from riskloom.models.fitting import TrainingSet, classify
 from riskloom.models.forest import Forest
 from riskloom.sources.small_tables import small_table
@@ -79,3 +79,12 @@ def test_rows_used_in_place_are_not_shuffled_and_their_order_plays_no_part(spark
     assert training.counts.total == 3_000 and work["shuffled"] < 3_000
     reordered = TrainingSet.in_place(noise.repartition(7), 4)
     assert Forest.fit(training, 3, 0).model.trees == Forest.fit(reordered, 3, 0).model.trees
+
+
+def test_the_whole_grid_of_full_forests_takes_a_few_jobs(spark, noise):
+    family, training = families.FOREST, TrainingSet.of(noise)
+    fits = [(training, family.parameters(settings, training.counts)) for settings in family.grid]
+    with spark_work(spark) as work:
+        fine, coarse = Forest.fit_all(fits)
+    assert len(fine.model.trees) == len(coarse.model.trees) == 100
+    assert fine.model.totalNumNodes > coarse.model.totalNumNodes and work["jobs"] <= 10
