@@ -100,3 +100,12 @@ def test_a_task_sends_histograms_of_only_one_training_set(spark, wide_examples,
     blocks = boosting._binned_blocks([(each, {}) for each in sets], {each: bin_edges(each) for each in sets})
     fits = blocks.mapPartitions(lambda own: [{fit for *_, margins in own for fit in margins}])
     assert fits.collect() == [{fit} for fit in range(4) for _ in range(2)]
+
+
+def test_what_comes_back_stays_small_for_weighted_and_sampled_fits(spark, wide_examples, monkeypatch):
+    training, shared = TrainingSet.of(wide_examples), {"trees": 3, "learning_rate": 0.1, "max_depth": 5}
+    fits = [(training, shared | {"row_share": 0.3}), (training, shared | {"class_weights": (1, 3)})]
+    monkeypatch.setattr("riskloom.models.fitting.MIN_VALUES_PER_TASK", 5_000)
+    with spark_work(spark) as work:
+        models = BoostedTrees.fit_all(fits)
+    assert [len(model.trees) for model in models] == [3, 3] and work["returned"] < 3e6
