@@ -88,3 +88,12 @@ def test_the_whole_grid_of_full_forests_takes_a_few_jobs(spark, noise):
         fine, coarse = Forest.fit_all(fits)
     assert len(fine.model.trees) == len(coarse.model.trees) == 100
     assert fine.model.totalNumNodes > coarse.model.totalNumNodes and work["jobs"] <= 10
+
+
+def test_hundreds_of_features_take_no_more_jobs_and_the_telling_one_leads(spark):
+    points = np.random.default_rng(1).random((1_000, 400)).tolist()
+    rows = [(n, int(point[300] > 0.7), point) for n, point in enumerate(points)]
+    training = TrainingSet.of(small_table(spark, rows, "row_id long, label int, features array<double>"))
+    with spark_work(spark) as work:
+        shares = Forest.fit(training, 10, 0).importances
+    assert np.argmax(shares) == 300 and sum(shares) == pytest.approx(1) and work["jobs"] <= 5
