@@ -145,3 +145,16 @@ def test_many_visitors_at_one_corner_of_a_cell_take_little_memory():
     finally:
         tracemalloc.stop()
     assert len(query) == 4 * len(queries) and peak < 100e6
+
+
+def test_many_visitors_with_a_wide_radius_take_little_memory():
+    random = np.random.default_rng(1)
+    points, queries = random.random((500, 10)), random.random((40_000, 10))
+    tracemalloc.start()
+    try:
+        _, _, found = cells.nearest(queries, np.full(len(queries), 2.0), points, 4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(found[-400:], np.sort(distances(queries[-100:], points))[:, :4].ravel())
+    assert peak < 100e6
