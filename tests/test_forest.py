@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.models import deep_trees, families
-from riskloom.models.fitting import TrainingSet, classify
+from riskloom.models.fitting import TrainingSet, bin_edges, classify
 from riskloom.models.forest import Forest
 from riskloom.sources.small_tables import small_table
 from tests.support import rows_of, spark_work
@@ -97,3 +97,13 @@ def test_hundreds_of_features_take_no_more_jobs_and_the_telling_one_leads(spark)
     with spark_work(spark) as work:
         shares = Forest.fit(training, 10, 0).importances
     assert np.argmax(shares) == 300 and sum(shares) == pytest.approx(1) and work["jobs"] <= 5
+
+
+def test_bin_edges_come_back_without_their_sample(spark):
+    points = np.random.default_rng(2).random((5_000, 20))
+    rows = [(n, n % 2, point) for n, point in enumerate(points.tolist())]
+    training = TrainingSet.of(small_table(spark, rows, "row_id long, label int, features array<double>"))
+    with spark_work(spark) as work:
+        edges = bin_edges(training)
+    np.testing.assert_array_equal(edges[:, :-1], np.quantile(points, np.arange(1, 32) / 32, axis=0).T)
+    assert np.isinf(edges[:, -1]).all() and work["returned"] < points.nbytes / 20
