@@ -158,3 +158,16 @@ def test_many_visitors_with_a_wide_radius_take_little_memory():
         tracemalloc.stop()
     np.testing.assert_allclose(found[-400:], np.sort(distances(queries[-100:], points))[:, :4].ravel())
     assert peak < 100e6
+
+
+@pytest.mark.parametrize("kind", ["copies", "equally far apart"])
+def test_tied_neighbours_take_little_memory_and_the_first_ones_win(kind):
+    points = np.random.default_rng(2).random((10, 10)).repeat(300, 0) if kind == "copies" else np.eye(250)
+    tracemalloc.start()
+    try:
+        _, found, _ = cells.nearest(points, np.full(len(points), np.inf), points, 4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(found, distances(points, points).argsort(kind="stable")[:, :4].ravel())
+    assert peak < 30e6
