@@ -1,5 +1,7 @@
 """Random forests: their splits, and what fitting and storing them costs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -107,3 +109,17 @@ def test_bin_edges_come_back_without_their_sample(spark):
         edges = bin_edges(training)
     np.testing.assert_array_equal(edges[:, :-1], np.quantile(points, np.arange(1, 32) / 32, axis=0).T)
     assert np.isinf(edges[:, -1]).all() and work["returned"] < points.nbytes / 20
+
+
+def test_a_tree_grows_on_a_sample_stored_by_feature_without_copying_it():
+    binned = np.random.default_rng(4).integers(0, 32, (900, 10_000), np.uint8).T
+    labels, counts = (binned[:, ::9].mean(axis=1) > 15.5).astype(np.uint8), np.arange(10_000) % 3
+    tracemalloc.start()
+    try:
+        tree, _ = deep_trees.grow(binned, labels, counts, np.random.default_rng(0), 2, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    drawn = (np.ascontiguousarray(part[counts > 0]) for part in (binned, labels, counts))
+    assert tree == deep_trees.grow(*drawn, np.random.default_rng(0), 2, 2)[0]
+    assert tree.size == 7 and peak < binned.nbytes / 3
