@@ -123,3 +123,12 @@ def test_a_tree_grows_on_a_sample_stored_by_feature_without_copying_it():
     drawn = (np.ascontiguousarray(part[counts > 0]) for part in (binned, labels, counts))
     assert tree == deep_trees.grow(*drawn, np.random.default_rng(0), 2, 2)[0]
     assert tree.size == 7 and peak < binned.nbytes / 3
+
+
+def test_bins_lie_by_feature_and_a_value_on_an_edge_stays_below_it():
+    values = np.random.default_rng(5).integers(-2, 70, (500, 3)) / 2
+    edges = np.full((3, 32), np.inf)
+    edges[0, :31], edges[1, :2] = np.arange(31), (0, 1)
+    binned = deep_trees.bins_by_feature(values, edges)
+    np.testing.assert_array_equal(binned, list(map(np.searchsorted, edges, values.T)))
+    assert binned.flags.c_contiguous and binned.dtype == np.uint8
